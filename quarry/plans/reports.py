@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.catalog import DEFAULT_AS_OF, REVENUE_CONCEPT
-from quarry.operators import reports
+from quarry.operators import reports, reports_model
 from quarry.plans import marts
 from quarry.schemas import EXPECTED_RAW_COLUMNS
 from quarry.sources.tables import path_exists, read_table, table_path
@@ -165,3 +165,32 @@ SELECT 'company_financials' AS table_name, true AS "exists", CAST([] AS VARCHAR[
 UNION ALL
 SELECT 'weather_hourly', true, CAST([] AS VARCHAR[]), count(*), CAST(max("time") AS VARCHAR), 'ok' FROM weather_hourly
 """
+
+
+def format_company_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports_model.format_company_stats(latest_financials(spark, data_dir))
+
+
+def format_weather_stats(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return reports_model.format_weather_stats(weather_stats(spark, data_dir, as_of))
+
+FORMAT_COMPANY_STATS_SQL = f"""
+SELECT ticker,
+       coalesce(CAST(revenue_year AS VARCHAR), 'N/A') AS year_text,
+       CASE WHEN revenue IS NULL THEN 'N/A' ELSE '$' || printf('%.2f', revenue / 1e9) || 'B' END AS revenue_text,
+       CASE WHEN net_income IS NULL THEN 'N/A' ELSE '$' || printf('%.2f', net_income / 1e9) || 'B' END
+         AS net_income_text
+FROM ({LATEST_FINANCIALS_SQL})
+"""
+
+FORMAT_WEATHER_STATS_SQL = f"""
+SELECT location_id,
+       CASE WHEN current_temp_f IS NULL THEN 'N/A' ELSE printf('%.1f', current_temp_f) || '°F' END AS current_text,
+       CASE WHEN min_temp_f IS NULL THEN 'N/A' ELSE printf('%.1f', min_temp_f) || '°F' END AS min_text,
+       CASE WHEN max_temp_f IS NULL THEN 'N/A' ELSE printf('%.1f', max_temp_f) || '°F' END AS max_text,
+       CASE WHEN latitude IS NULL OR longitude IS NULL THEN 'N/A'
+            ELSE printf('%.1f', latitude) || '°N, ' || printf('%.1f', longitude) || '°E' END AS location_text,
+       CASE WHEN elevation IS NULL THEN 'N/A' ELSE printf('%.0f', elevation) || ' m' END AS elevation_text,
+       coalesce(timezone, 'None') AS timezone_text
+FROM ({WEATHER_STATS_SQL})
+"""

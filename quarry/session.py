@@ -54,3 +54,34 @@ def new_run_id() -> str:
 def new_run_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{state_root(spark)}/{job}/{run_id or new_run_id()}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (as ``--py-files`` would).
+
+    Operators that run Python on executors (pandas UDFs, grouped maps) call
+    this once per Spark application; the zipped package is distributed by
+    Spark itself.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import os
+    import tempfile
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="quarry-pyfiles-")
+    archive = os.path.join(out_dir, "quarry.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

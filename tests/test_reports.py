@@ -27,3 +27,16 @@ CASES = [
 def test_report_matches_sql(spark, request, folder, name, fn, sql):
     data_dir = request.getfixturevalue(folder)
     assert_matches(fn(spark, data_dir), sql, data_dir)
+
+
+FORMAT_CASES = [
+    ("format_company_stats", reports.format_company_stats, reports.FORMAT_COMPANY_STATS_SQL),
+    ("format_weather_stats", reports.format_weather_stats, reports.FORMAT_WEATHER_STATS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,fn,sql", FORMAT_CASES, ids=[c[0] for c in FORMAT_CASES])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_format_matches_sql(spark, request, folder, name, fn, sql):
+    data_dir = request.getfixturevalue(folder)
+    assert assert_matches(fn(spark, data_dir), sql, data_dir) > 0
