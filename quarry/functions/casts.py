@@ -15,7 +15,7 @@ EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _MINUTE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}$"
-_SECOND_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_SECOND_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 
 
 def _col(c) -> Column:
@@ -50,12 +50,15 @@ def ts_to_epoch(c) -> Column:
 
 
 def iso_to_ts(c) -> Column:
-    """'YYYY-MM-DDTHH:MM' or 'YYYY-MM-DDTHH:MM:SS' text to TIMESTAMP_NTZ, else NULL.
+    """'YYYY-MM-DDTHH:MM' or 'YYYY-MM-DDTHH:MM:SS' (optionally with a fraction) text to TIMESTAMP_NTZ.
 
-    Built from the text's fields, so no session time zone is involved.
+    NULL for anything else. Built from the text's fields, so no session time
+    zone is involved.
     """
     c = _col(c)
-    sec = F.when(c.rlike(_SECOND_TEXT), F.substring(c, 18, 2).cast("int")).otherwise(F.lit(0))
+    sec = F.when(c.rlike(_SECOND_TEXT), F.substring(c, 18, 9).cast("decimal(8,6)")).otherwise(
+        F.lit(0).cast("decimal(8,6)")
+    )
     return F.when(
         c.rlike(_MINUTE_TEXT) | c.rlike(_SECOND_TEXT),
         F.try_make_timestamp_ntz(
