@@ -35,7 +35,7 @@ def test_forecast_messages_decode_back(spark, sf001):
     cols = ["location_id", "temperature_2m", "latitude", "longitude", "elevation", "timezone",
             "utc_offset_seconds", "imported_at"]
     got = decoded.select(F.date_format("time", "yyyy-MM-dd'T'HH:mm").alias("time"), *cols)
-    assert sorted(got.collect()) == sorted(records.select("time", *cols).collect())
+    assert sorted(got.collect(), key=repr) == sorted(records.select("time", *cols).collect(), key=repr)
 
 
 def test_strict_mode_fails_on_rejects(spark, sf001):
