@@ -11,7 +11,8 @@ are independent of everything else. Segments are numbered by counting the
 clears before each event: counts are taken per (key, day) and turned into
 offsets with a prefix over days, so a key holding a large share of all events
 is split by day rather than windowed as a whole. The cooldown chain, which is
-sequential, then runs per (key, segment) in a grouped pandas map, and
+sequential, then runs in a grouped pandas map over runs of consecutive
+segments of one key (bounded in number), and
 recoveries are a join of clears with their segment's last sent alert.
 """
 
@@ -56,17 +57,28 @@ def segments(events: DataFrame, keys: Sequence[str], ts: str, order_id: str, is_
     )
 
 
+# Consecutive segments of one key handled by one grouped-map call; a group
+# holds at most this many segments, so its size stays bounded while the
+# per-call overhead is shared by many short segments.
+SEGMENTS_PER_GROUP = 512
+
+
 def _chain(cooldown_us: int, ts: str, order_id: str):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values([ts, order_id], kind="mergesort")
-        t = pdf[ts].to_numpy(dtype="datetime64[us]").astype(np.int64)
-        sent = np.zeros(len(t), dtype=bool)
+        pdf = pdf.sort_values(["seg", ts, order_id], kind="mergesort")
+        t = pdf[ts].to_numpy(dtype="datetime64[us]").astype(np.int64).tolist()
+        segs = pdf["seg"].to_numpy().tolist()
+        sent = [False] * len(t)
         last = None
+        current = None
         for i, v in enumerate(t):
+            if segs[i] != current:
+                current = segs[i]
+                last = None
             if last is None or v - last >= cooldown_us:
                 sent[i] = True
                 last = v
-        pdf["action"] = np.where(sent, SEND, SUPPRESS)
+        pdf["action"] = np.where(np.array(sent, dtype=bool), SEND, SUPPRESS)
         return pdf
 
     return run
@@ -89,11 +101,13 @@ def alert_actions(
     """
     ship_package(events.sparkSession)
     seg = segments(events, keys, ts, order_id, is_clear)
-    alerts = seg.filter(F.col(is_alert))
+    alerts = seg.filter(F.col(is_alert)).withColumn(
+        "_grp", F.floor(F.col("seg") / F.lit(SEGMENTS_PER_GROUP)).cast("long")
+    )
     schema = T.StructType(alerts.schema.fields + [T.StructField("action", T.StringType())])
-    acted = alerts.groupBy(*keys, "seg").applyInPandas(
+    acted = alerts.groupBy(*keys, "_grp").applyInPandas(
         _chain(cooldown_minutes * 60_000_000, ts, order_id), schema
-    )
+    ).drop("_grp")
     last_sent = acted.filter(F.col("action") == SEND).groupBy(*keys, "seg").agg(F.max(ts).alias("alerted_at"))
     recoveries = seg.filter(F.col(is_clear)).join(last_sent, [*keys, "seg"])
     return acted.drop("seg"), recoveries.drop("seg")
