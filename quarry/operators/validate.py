@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.evaluation import with_columns_once
 from quarry.sources.documents import parse_forecasts, payload_keys, us_gaap_keys
 
 
@@ -52,7 +53,7 @@ def validate_forecast_payloads(docs: DataFrame) -> DataFrame:
 
 def split_valid(docs: DataFrame, reason: Column, parsed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(accepted documents, rejects with doc_id and reason)."""
-    base = (parsed if parsed is not None else docs).withColumn("reject_reason", reason)
+    base = with_columns_once(parsed if parsed is not None else docs, {"reject_reason": reason})
     accepted = base.filter(F.col("reject_reason").isNull()).drop("reject_reason")
     rejects = base.filter(F.col("reject_reason").isNotNull()).select("doc_id", "reject_reason")
     return accepted, rejects

@@ -3,28 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.catalog import CONCEPTS
+from quarry.functions.evaluation import spread, with_columns_once
 from quarry.operators import flatten, lookup, validate
 from quarry.sources import documents
 from quarry.sources.tables import read_table
 
 
 def filing_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "filing_docs")
+    return spread(read_table(spark, data_dir, "filing_docs"))
 
 
 def forecast_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "forecast_docs")
+    return spread(read_table(spark, data_dir, "forecast_docs"))
 
 
 def valid_filing_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filing_docs(spark, data_dir).filter(validate.facts_reject_reason().isNull())
+    judged = with_columns_once(filing_docs(spark, data_dir), {"_reason": validate.facts_reject_reason()})
+    return judged.filter(F.col("_reason").isNull()).drop("_reason")
 
 
 def valid_forecast_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = documents.parse_forecasts(forecast_docs(spark, data_dir))
-    return parsed.filter(validate.forecast_reject_reason().isNull())
+    judged = with_columns_once(parsed, {"_reason": validate.forecast_reject_reason()})
+    return judged.filter(F.col("_reason").isNull()).drop("_reason")
 
 
 def read_company_facts(spark: SparkSession, data_dir: str) -> DataFrame:

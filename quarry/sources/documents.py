@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.evaluation import with_columns_once
 from quarry.functions.identifiers import pad_cik
 from quarry.schemas import COMPANY_FACTS, FORECAST
 
@@ -53,8 +54,8 @@ def read_ticker_directory(directory: DataFrame) -> DataFrame:
 
 
 def parse_forecasts(docs: DataFrame) -> DataFrame:
-    """Adds ``doc``, the payload parsed with the forecast schema."""
-    return docs.withColumn("doc", F.from_json("payload", FORECAST))
+    """Adds ``doc``, the payload parsed (once) with the forecast schema."""
+    return with_columns_once(docs, {"doc": F.from_json("payload", FORECAST)})
 
 
 def _len(arr: Column) -> Column:

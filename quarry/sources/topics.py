@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.casts import is_iso_time_text, iso_to_ts, strict_double
+from quarry.functions.evaluation import spread, with_columns_once
 from quarry.operators.ranking import global_rank
 from quarry.schemas import FACT_COLUMNS, FLAT_FACT, FORECAST_RECORD_TEXT
 
@@ -23,35 +24,56 @@ STATUS_QUARANTINED = "quarantined"
 
 
 def decode_messages(messages: DataFrame, record_schema: T.StructType) -> DataFrame:
-    """Per message: coordinates, run_id, status, reason, n_records and the parsed ``records``."""
+    """Per message: coordinates, run_id, status, reason, n_records and the parsed ``records``.
+
+    The value is parsed once, inside a one-row generator: status and reason
+    refer to the parsed column, and later filters on them cannot be pushed
+    below the generator, where each would parse the JSON text again (and in
+    the scan's tasks rather than after the input has been spread).
+    """
     text = F.col("value").cast("string")
-    n = F.json_array_length(text)
-    parsed = F.from_json(text, T.ArrayType(record_schema))
-    all_objects = F.forall(
-        F.from_json(text, T.ArrayType(T.StringType())), lambda e: F.json_object_keys(e).isNotNull()
-    )
+    parsed = with_columns_once(
+        messages.select(
+            "topic",
+            "partition",
+            "offset",
+            "timestamp",
+            "value",
+            F.col("key").cast("string").alias("run_id"),
+            F.col("value").isNull().alias("_null"),
+            F.ltrim(text).startswith("[").alias("_is_array"),
+        ),
+        {"_parsed": F.from_json(text, T.ArrayType(record_schema))},
+    ).drop("value")
+    p = F.col("_parsed")
+    n = F.size(p)
+    valid = F.col("_is_array") & p.isNotNull()
+    all_objects = F.forall(p, lambda e: e.isNotNull())
     status = (
-        F.when(F.col("value").isNull(), F.lit(STATUS_EMPTY))
-        .when(n.isNull(), F.lit(STATUS_QUARANTINED))
+        F.when(F.col("_null"), F.lit(STATUS_EMPTY))
+        .when(~F.coalesce(valid, F.lit(False)), F.lit(STATUS_QUARANTINED))
         .when(n == 0, F.lit(STATUS_EMPTY))
-        .when(parsed.isNull() | ~F.coalesce(all_objects, F.lit(False)), F.lit(STATUS_QUARANTINED))
+        .when(~all_objects, F.lit(STATUS_QUARANTINED))
         .otherwise(F.lit(STATUS_OK))
     )
     reason = (
-        F.when(F.col("value").isNull() | (n == 0), F.lit(None))
-        .when(n.isNull(), F.lit("not_a_json_array"))
-        .when(parsed.isNull() | ~F.coalesce(all_objects, F.lit(False)), F.lit("not_an_array_of_objects"))
+        F.when(F.col("_null"), F.lit(None).cast("string"))
+        .when(~F.coalesce(valid, F.lit(False)), F.lit("not_a_json_array"))
+        .when(n == 0, F.lit(None).cast("string"))
+        .when(~all_objects, F.lit("not_an_array_of_objects"))
     )
-    return messages.select(
+    with_status = parsed.select("*", status.alias("status"), reason.alias("reason"))
+    ok = F.col("status") == STATUS_OK
+    return with_status.select(
         "topic",
         "partition",
         "offset",
         "timestamp",
-        F.col("key").cast("string").alias("run_id"),
-        status.alias("status"),
-        reason.alias("reason"),
-        F.when(status == STATUS_OK, n).otherwise(F.lit(0)).cast("int").alias("n_records"),
-        F.when(status == STATUS_OK, parsed).alias("records"),
+        "run_id",
+        "status",
+        "reason",
+        F.when(ok, F.size("_parsed")).otherwise(F.lit(0)).cast("int").alias("n_records"),
+        F.when(ok, F.col("_parsed")).alias("records"),
     )
 
 
@@ -61,9 +83,12 @@ def quarantine(decoded: DataFrame) -> DataFrame:
 
 
 def explode_records(decoded: DataFrame, fields: list[str]) -> DataFrame:
-    """One row per record of every good message: coordinates, pos, run_id and ``fields``."""
-    good = decoded.filter(F.col("status") == STATUS_OK)
-    rows = good.select(
+    """One row per record of every good message: coordinates, pos, run_id and ``fields``.
+
+    ``records`` is NULL unless the message is good, and exploding NULL gives
+    no rows, so no filter is needed.
+    """
+    rows = decoded.select(
         "topic", "partition", "offset", "timestamp", "run_id", F.posexplode("records").alias("pos", "r")
     )
     return rows.select(
@@ -74,7 +99,7 @@ def explode_records(decoded: DataFrame, fields: list[str]) -> DataFrame:
 
 def consume_filings(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(fact records, quarantined messages) of the filings topic's messages."""
-    decoded = decode_messages(messages, FLAT_FACT)
+    decoded = decode_messages(spread(messages), FLAT_FACT)
     return explode_records(decoded, FACT_COLUMNS), quarantine(decoded)
 
 
@@ -127,41 +152,31 @@ def cast_forecast_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     Records are decoded as text, so a value that does not cast is seen rather
     than silently nulled; one such record quarantines its whole message.
     """
-    decoded = decode_messages(messages, FORECAST_RECORD_TEXT)
-    bad_cast = F.exists(F.col("records"), _record_fails)
-    checked = decoded.withColumn(
-        "status", F.when((F.col("status") == STATUS_OK) & bad_cast, F.lit(STATUS_QUARANTINED)).otherwise(F.col("status"))
-    ).withColumn(
-        "reason", F.when((F.col("status") == STATUS_QUARANTINED) & F.col("reason").isNull(), F.lit("cast_failed"))
-        .otherwise(F.col("reason"))
-    ).withColumn(
-        "records", F.when(F.col("status") == STATUS_OK, F.transform("records", _cast_record))
+    decoded = decode_messages(spread(messages), FORECAST_RECORD_TEXT)
+    cast = decoded.select(
+        "*",
+        F.transform("records", lambda r: F.struct(_cast_record(r).alias("v"), _record_fails(r).alias("bad")))
+        .alias("_cast"),
+    )
+    bad_cast = F.exists("_cast", lambda x: x["bad"])
+    flagged = cast.select(
+        "topic", "partition", "offset", "timestamp", "run_id", "n_records", "_cast",
+        F.when((F.col("status") == STATUS_OK) & bad_cast, F.lit(STATUS_QUARANTINED))
+        .otherwise(F.col("status")).alias("status"),
+        F.when((F.col("status") == STATUS_OK) & bad_cast, F.lit("cast_failed"))
+        .otherwise(F.col("reason")).alias("reason"),
+    )
+    checked = flagged.select(
+        "topic", "partition", "offset", "timestamp", "run_id", "status", "reason", "n_records",
+        F.when(F.col("status") == STATUS_OK, F.transform("_cast", lambda x: x["v"])).alias("records"),
     )
     return explode_records(checked, FORECAST_FIELDS), quarantine(checked)
 
 
 def message_status(messages: DataFrame) -> DataFrame:
-    """topic, partition, offset, run_id, status, n_records of every message (no record typing)."""
-    text = F.col("value").cast("string")
-    n = F.json_array_length(text)
-    all_objects = F.forall(
-        F.from_json(text, T.ArrayType(T.StringType())), lambda e: F.json_object_keys(e).isNotNull()
-    )
-    status = (
-        F.when(F.col("value").isNull(), F.lit(STATUS_EMPTY))
-        .when(n.isNull(), F.lit(STATUS_QUARANTINED))
-        .when(n == 0, F.lit(STATUS_EMPTY))
-        .when(~F.coalesce(all_objects, F.lit(False)), F.lit(STATUS_QUARANTINED))
-        .otherwise(F.lit(STATUS_OK))
-    )
-    return messages.select(
-        "topic",
-        "partition",
-        "offset",
-        F.col("key").cast("string").alias("run_id"),
-        status.alias("status"),
-        F.when(status == STATUS_OK, n).otherwise(F.lit(0)).cast("int").alias("n_records"),
-    )
+    """topic, partition, offset, run_id, status, n_records of every message (records untyped)."""
+    decoded = decode_messages(spread(messages), T.MapType(T.StringType(), T.StringType()))
+    return decoded.select("topic", "partition", "offset", "run_id", "status", "n_records")
 
 
 def pack_records(records: DataFrame, fields: list[str], run_id: str, chunk_size: int = 1000) -> DataFrame:

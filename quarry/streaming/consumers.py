@@ -140,9 +140,12 @@ def weather_consumer(
             encoded = weather_ingest.encode_raw_rows(
                 records, upper=False, keep=["timestamp", "partition", "offset", "pos"]
             )
-            firsts = weather_ingest.first_message_rows(encoded)
-            new = weather_ingest.unseen_rows(firsts, raw.rows(before=batch_id))
-            write_batch(new.drop("timestamp"), raw.appended, batch_id)
+            firsts = weather_ingest.first_message_rows(encoded).persist()
+            try:
+                new = weather_ingest.unseen_rows(firsts, raw.rows(before=batch_id))
+                write_batch(new.drop("timestamp"), raw.appended, batch_id)
+            finally:
+                firsts.unpersist()
             n = read_batches(spark, raw.appended).filter(F.col("batch_id") == batch_id).count()
             if n > 0 and build_mart:
                 layers.publish_weather(wh, raw.rows())
