@@ -142,8 +142,12 @@ def test_freshness_boundaries(spark):
         "no_data"
 
 
+def _t(day, hour):
+    return dt.datetime(2026, 1, day, hour)
+
+
 def test_daily_gate_admits_first_non_empty_batch(spark):
-    t = lambda d, h: dt.datetime(2026, 1, d, h)
+    t = _t
     status = spark.createDataFrame(
         [
             ("filings-flat", 0, 0, t(5, 1), "run-e", "empty", 0),
