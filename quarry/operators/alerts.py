@@ -33,9 +33,18 @@ SUPPRESS = "suppress"
 RECOVERY = "recovery"
 
 
-def segments(events: DataFrame, keys: Sequence[str], ts: str, order_id: str, is_clear: str) -> DataFrame:
-    """Adds ``seg``: the number of clearing events strictly before each event of its key."""
-    ev = events.withColumn("_day", F.date_trunc("day", F.col(ts)))
+def segments(
+    events: DataFrame, keys: Sequence[str], ts: str, order_id: str, is_clear: str, drop_copies: bool = False
+) -> DataFrame:
+    """Adds ``seg``: the number of clearing events strictly before each event of its key.
+
+    Events are hash-partitioned once by (key, day); dropping repeated rows,
+    the per-day clear counts and the within-day running count all reuse that
+    partitioning, and only the small per-day counts move again.
+    """
+    ev = events.withColumn("_day", F.date_trunc("day", F.col(ts))).repartition(*keys, "_day")
+    if drop_copies:
+        ev = ev.dropDuplicates()
     per_day = ev.groupBy(*keys, "_day").agg(F.sum(F.col(is_clear).cast("long")).alias("_n"))
     offsets = per_day.withColumn(
         "_off",
@@ -92,15 +101,17 @@ def alert_actions(
     is_alert: str,
     is_clear: str,
     cooldown_minutes: int = 60,
+    drop_copies: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """(actions of alerting events: send/suppress, recoveries with ``alerted_at``).
 
     ``events`` carries the key columns, ``ts``, ``order_id`` (the tiebreak after
     ``ts``) and two boolean columns marking alerting and clearing events;
-    other events should be removed beforehand. Extra columns are kept.
+    other events should be removed beforehand. Extra columns are kept. With
+    ``drop_copies`` identical repeated rows count once.
     """
     ship_package(events.sparkSession)
-    seg = segments(events, keys, ts, order_id, is_clear)
+    seg = segments(events, keys, ts, order_id, is_clear, drop_copies)
     alerts = seg.filter(F.col(is_alert)).withColumn(
         "_grp", F.floor(F.col("seg") / F.lit(SEGMENTS_PER_GROUP)).cast("long")
     )
@@ -116,13 +127,14 @@ def alert_actions(
 def task_alerts(task_events: DataFrame, cooldown_minutes: int = 60) -> tuple[DataFrame, DataFrame]:
     """Cooldown actions and recoveries of scheduler task events, keyed by (dag_id, task_id)."""
     ev = (
-        task_events.distinct()
-        .filter(F.col("status").isin("failed", "up_for_retry", "success"))
+        task_events.filter(F.col("status").isin("failed", "up_for_retry", "success"))
         .withColumn("_alert", F.col("status").isin("failed", "up_for_retry"))
         .withColumn("_clear", F.col("status") == "success")
         .select("event_id", "dag_id", "task_id", "ts", "status", "_alert", "_clear")
     )
-    acted, rec = alert_actions(ev, ["dag_id", "task_id"], "ts", "event_id", "_alert", "_clear", cooldown_minutes)
+    acted, rec = alert_actions(
+        ev, ["dag_id", "task_id"], "ts", "event_id", "_alert", "_clear", cooldown_minutes, drop_copies=True
+    )
     return (
         acted.select("event_id", "dag_id", "task_id", "ts", "status", "action"),
         rec.select("event_id", "dag_id", "task_id", "ts", "alerted_at"),
