@@ -2,9 +2,11 @@
 
 Stocks publish ``stg_company_financials`` (view), ``fct_company_financials``
 and ``dim_company`` (tables); weather publishes ``stg_weather_hourly`` (view)
-and ``fct_weather_hourly`` (table), always in that dependency order. Marts
-are fully rebuilt from the raw table on every publish, and the checks read
-the published objects, so the expensive dedup runs once per build.
+and ``fct_weather_hourly`` (table), always in that dependency order. A
+publish fully rebuilds the marts from the raw table; streaming consumers use
+the ``refresh_*`` variants, which merge only the newly loaded rows into the
+existing marts with the same result. The checks read the published objects,
+so the expensive dedup runs once per build.
 """
 
 from __future__ import annotations
@@ -64,6 +66,38 @@ def publish_weather(wh: Warehouse, raw: DataFrame) -> list[Published]:
     ]
 
 
+def refresh_stocks(wh: Warehouse, raw: DataFrame, new_raw: DataFrame) -> None:
+    """Bring the stocks marts up to date after ``new_raw`` was appended to ``raw``.
+
+    Keeping the first row under a total order is associative, so the new
+    mart is the winner of (old mart + the new rows' candidates): the same
+    result as a rebuild from the whole raw history, without re-reading it.
+    """
+    wh.view("stg_company_financials", staging.stg_company_financials(raw))
+    fresh = dedup.fct_company_financials(staging.stg_company_financials(new_raw))
+    if wh.exists("fct_company_financials"):
+        merged = dedup.keep_first(
+            wh.read("fct_company_financials").unionByName(fresh), dedup.FACT_KEYS, dedup.fact_order()
+        )
+    else:
+        merged = fresh
+    wh.replace("fct_company_financials", merged)
+    wh.replace("dim_company", dedup.dim_company(wh.read("fct_company_financials")))
+
+
+def refresh_weather(wh: Warehouse, raw: DataFrame, new_raw: DataFrame) -> None:
+    """As :func:`refresh_stocks` for the hourly mart."""
+    wh.view("stg_weather_hourly", staging.stg_weather_hourly(raw))
+    if wh.exists("fct_weather_hourly"):
+        fresh = staging.stg_weather_hourly(new_raw)
+        merged = dedup.keep_first(
+            wh.read("fct_weather_hourly").unionByName(fresh), dedup.WEATHER_KEYS, dedup.weather_order()
+        )
+    else:
+        merged = dedup.fct_weather_hourly(staging.stg_weather_hourly(raw))
+    wh.replace("fct_weather_hourly", merged)
+
+
 def models(wh: Warehouse, domains: Sequence[str] = DOMAINS) -> dict[str, DataFrame]:
     """The published objects by name."""
     spark = wh.spark

@@ -127,7 +127,7 @@ def weather_consumer(
     build_mart: bool = True,
     use_gate: bool = False,
 ) -> StreamRun:
-    """Append unseen site-hours of forecast messages; rebuild the hourly mart after each non-empty batch."""
+    """Append unseen site-hours of forecast messages; bring the hourly mart up to date after each non-empty batch."""
     spark = stream.sparkSession
 
     def handle(df: DataFrame, batch_id: int) -> int:
@@ -148,7 +148,8 @@ def weather_consumer(
                 firsts.unpersist()
             n = read_batches(spark, raw.appended).filter(F.col("batch_id") == batch_id).count()
             if n > 0 and build_mart:
-                layers.publish_weather(wh, raw.rows())
+                added = read_batches(spark, raw.appended).filter(F.col("batch_id") == batch_id)
+                layers.refresh_weather(wh, raw.rows(), added.select(*[f.name for f in RAW_WEATHER.fields]))
                 report = quality.check_report(layers.models(wh, ("weather",)), None, ("weather",))
                 wh.append("check_runs", report.withColumn("batch_id", F.lit(batch_id)))
             if use_gate:
@@ -170,7 +171,7 @@ def financials_consumer(
     accepted: DataFrame | None = None,
     use_gate: bool = False,
 ) -> StreamRun:
-    """Load decoded filing records into the raw table; rebuild marts and run checks after each non-empty batch."""
+    """Load decoded filing records into the raw table; update the marts and run checks after each non-empty batch."""
     spark = stream.sparkSession
     raw_loc = f"{root}/raw_company_financials"
 
@@ -185,7 +186,8 @@ def financials_consumer(
             n = read_batches(spark, raw_loc).filter(F.col("batch_id") == batch_id).count()
             if n > 0:
                 raw = read_batches(spark, raw_loc).select(*FACT_COLUMNS)
-                layers.publish_stocks(wh, raw)
+                added = read_batches(spark, raw_loc).filter(F.col("batch_id") == batch_id).select(*FACT_COLUMNS)
+                layers.refresh_stocks(wh, raw, added)
                 if accepted is not None:
                     report = quality.check_report(layers.models(wh, ("stocks",)), accepted, ("stocks",))
                     wh.append("check_runs", report.withColumn("batch_id", F.lit(batch_id)))

@@ -43,6 +43,10 @@ def test_weather_stream_restarts_and_replays_add_nothing(spark, sf001):
     appended = consumers.read_batches(spark, raw.appended).drop("batch_id")
     one_shot = streams.stream_dedup_append(spark, sf001)
     assert sorted(appended.select(*one_shot.columns).collect()) == sorted(one_shot.collect())
+    from quarry.operators import dedup, staging
+
+    rebuilt = dedup.fct_weather_hourly(staging.stg_weather_hourly(raw.rows()))
+    assert sorted(wh.read("fct_weather_hourly").collect(), key=repr) == sorted(rebuilt.collect(), key=repr)
     # Re-sending every message appends nothing.
     land(msgs, f"{root}/landing")
     run = consumers.weather_consumer(topic_stream(spark, ["forecast-hourly"], folder=f"{root}/landing"), raw, wh, root)
@@ -65,6 +69,17 @@ def test_incremental_consume_resumes_from_checkpoint(spark, sf001):
     assert len(keys) == len(set(keys)) == msgs.count()
 
 
+def test_financials_stream_in_parts_equals_full_rebuild(spark, sf001):
+    msgs = spark.read.parquet(f"{sf001}/topic_messages.parquet")
+    root = new_run_dir(spark, "test_fin_parts")
+    wh = Warehouse(spark, root=f"{root}/wh")
+    for part in _deliveries(msgs, 3):
+        land(spark.createDataFrame(part, TOPIC_MESSAGE), f"{root}/landing")
+        consumers.financials_consumer(topic_stream(spark, ["filings-flat"], folder=f"{root}/landing"), wh, root)
+    one_shot = streams.financials_consumer_stream(spark, sf001)
+    assert sorted(wh.read("fct_company_financials").collect(), key=repr) == sorted(one_shot.collect(), key=repr)
+
+
 def test_task_alert_stream_equals_batch_with_late_events(spark, sf0001):
     events = spark.read.parquet(f"{sf0001}/task_events.parquet")
     root = new_run_dir(spark, "test_task_stream")
