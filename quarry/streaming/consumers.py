@@ -247,26 +247,41 @@ def _close_gate(df: DataFrame, wh: Warehouse, root: str, batch_id: int) -> None:
 def task_alerts_consumer(stream: DataFrame, wh: Warehouse, root: str, cooldown_minutes: int = 60) -> StreamRun:
     """Keep the notification table equal to the batch alert machine over every event received.
 
-    Each batch stores its events, then recomputes the notifications of the
-    tasks it touched from their full stored history (in parallel, by segment)
-    and swaps them into the table; untouched tasks keep their rows. Late and
+    Each batch stores its events. A success clears a task's state, so only a
+    task's events after its last stored success before the batch's earliest
+    event can change; those tails are recomputed (in parallel, by segment)
+    and swapped into the table, and everything else keeps its rows. Late and
     redelivered events therefore give the same final table as in-order ones.
     """
     spark = stream.sparkSession
     events_loc = f"{root}/events"
     keys = ["dag_id", "task_id"]
+    order = F.struct("ts", "event_id")
 
     def handle(df: DataFrame, batch_id: int) -> int:
         if df.isEmpty():
             return 0
         write_batch(df, events_loc, batch_id)
-        touched = read_batches(spark, events_loc).filter(F.col("batch_id") == batch_id).select(*keys).distinct()
-        history = read_batches(spark, events_loc).drop("batch_id").join(touched, keys, "left_semi")
-        acts, recs = alerts.task_alerts(history, cooldown_minutes)
+        stored = read_batches(spark, events_loc)
+        new = stored.filter(F.col("batch_id") == batch_id)
+        first_new = new.groupBy(*keys).agg(F.min(order).alias("_first"))
+        older = stored.filter(F.col("batch_id") < batch_id)
+        bounds = (
+            older.filter(F.col("status") == "success")
+            .join(first_new, keys)
+            .filter(order < F.col("_first"))
+            .groupBy(*keys)
+            .agg(F.max(order).alias("_after"))
+        )
+        touched = first_new.join(bounds, keys, "left").select(*keys, "_after", F.lit(True).alias("_touched"))
+        after = F.col("_after").isNull() | (order > F.col("_after"))
+        tail = stored.drop("batch_id").join(touched, keys).filter(after).drop("_after", "_touched")
+        acts, recs = alerts.task_alerts(tail, cooldown_minutes)
         fresh = alerts.notifications(acts, recs)
         if wh.exists("task_notifications"):
-            kept = wh.read("task_notifications").join(touched, keys, "left_anti")
-            fresh = kept.unionByName(fresh)
+            old = wh.read("task_notifications").join(touched, keys, "left")
+            unchanged = F.col("_touched").isNull() | (F.col("_after").isNotNull() & (order <= F.col("_after")))
+            fresh = old.filter(unchanged).drop("_after", "_touched").unionByName(fresh)
         return wh.replace("task_notifications", fresh)
 
     return run_available(stream, handle, f"{root}/checkpoint", "task_alerts")

@@ -80,14 +80,15 @@ def test_financials_stream_in_parts_equals_full_rebuild(spark, sf001):
     assert sorted(wh.read("fct_company_financials").collect(), key=repr) == sorted(one_shot.collect(), key=repr)
 
 
-def test_task_alert_stream_equals_batch_with_late_events(spark, sf0001):
-    events = spark.read.parquet(f"{sf0001}/task_events.parquet")
+@pytest.mark.parametrize("folder,parts", [("sf0001", 3), ("sf001", 5)])
+def test_task_alert_stream_equals_batch_with_late_events(spark, request, folder, parts):
+    events = spark.read.parquet(f"{request.getfixturevalue(folder)}/task_events.parquet")
     root = new_run_dir(spark, "test_task_stream")
     wh = Warehouse(spark, root=f"{root}/wh")
     # Deliver in three shuffled parts, so many events arrive after later ones.
-    parts = events.withColumn("_p", (F.rand(3) * 3).cast("int"))
-    for p in range(3):
-        land(parts.filter(F.col("_p") == p).drop("_p"), f"{root}/landing")
+    split = events.withColumn("_p", (F.rand(3) * parts).cast("int"))
+    for p in range(parts):
+        land(split.filter(F.col("_p") == p).drop("_p"), f"{root}/landing")
         consumers.task_alerts_consumer(table_stream(spark, f"{root}/landing", events.schema), wh, root)
     got = wh.read("task_notifications")
     acts, recs = alerts.task_alerts(events)
