@@ -146,10 +146,11 @@ UNION ALL SELECT 'fct_weather_hourly', count(*), strftime(max(observation_time),
 
 FRESHNESS_SQL = f"""
 WITH t AS (
-  SELECT 'company_financials' AS table_name, CAST(max(filed_date) AS TIMESTAMP) AS latest, 168.0 AS threshold_hours
+  SELECT 'company_financials' AS table_name, CAST(max(filed_date) AS TIMESTAMP) AS latest,
+         CAST(168 AS DOUBLE) AS threshold_hours
   FROM ({_FCT})
   UNION ALL
-  SELECT 'weather_hourly', max(imported_at), 2.0 FROM ({_FCTW}))
+  SELECT 'weather_hourly', max(imported_at), CAST(2 AS DOUBLE) FROM ({_FCTW}))
 SELECT table_name, latest,
        epoch_us(TIMESTAMP '{DEFAULT_AS_OF}' - latest) / 3.6e9 AS age_hours,
        threshold_hours,

@@ -131,7 +131,7 @@ FROM k
 """
 
 _APPENDED = f"""
-WITH rec AS ({bus.CAST_WEATHER_BATCH_SQL}),
+WITH rec AS ({bus.FORECAST_RECORDS_SQL}),
 enc AS (
   SELECT "timestamp", "partition", "offset", pos, CAST(epoch("time") AS BIGINT) AS "time",
          CASE WHEN isnan(temperature_2m) THEN NULL ELSE temperature_2m END AS temperature_2m,
