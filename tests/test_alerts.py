@@ -55,3 +55,35 @@ def test_result_ignores_arrival_order_and_duplicates(spark):
     a2, r2 = alerts.task_alerts(shuffled)
     assert sorted(a1.collect()) == sorted(a2.collect())
     assert sorted(r1.collect()) == sorted(r2.collect())
+
+
+def _simulate(events, cooldown=60):
+    """Sequential reference of the alert machine over (minute, status) events of one task."""
+    last, out, rec = None, [], []
+    for i, (m, status) in enumerate(events):
+        if status in ("failed", "up_for_retry"):
+            if last is None or m - last >= cooldown:
+                out.append((i, "send"))
+                last = m
+            else:
+                out.append((i, "suppress"))
+        elif status == "success":
+            if last is not None:
+                rec.append(i)
+            last = None
+    return out, rec
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_long_runs_without_success_match_sequential_machine(spark, seed):
+    import random
+
+    rnd = random.Random(seed)
+    minute, rows = 0, []
+    for _ in range(400):
+        minute += rnd.choice([1, 5, 20, 59, 60, 61, 200, 2000])
+        rows.append((minute, rnd.choice(["failed", "up_for_retry", "failed", "skipped"] + ["success"] * (seed - 1))))
+    actions, rec = alerts.task_alerts(_events(spark, rows))
+    want, want_rec = _simulate(rows)
+    assert [(r["event_id"], r["action"]) for r in actions.orderBy("event_id").collect()] == want
+    assert [r["event_id"] for r in rec.orderBy("event_id").collect()] == want_rec
