@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.catalog import NEGATIVE_ALLOWED_METRICS
+from quarry.operators.union import union_batches
 
 # Not-null checks per model, in report order.
 NOT_NULL_CHECKS: list[tuple[str, list[str]]] = [
@@ -35,10 +36,7 @@ def not_null_counts(model: str, df: DataFrame, columns: Sequence[str]) -> DataFr
 
 def check_not_null(models: Mapping[str, DataFrame], checks=NOT_NULL_CHECKS) -> DataFrame:
     parts = [not_null_counts(m, models[m], cols) for m, cols in checks if m in models]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("passed", F.col("failing_rows") == 0)
+    return union_batches(parts).withColumn("passed", F.col("failing_rows") == 0)
 
 
 def repeated_values(df: DataFrame, value) -> DataFrame:
@@ -80,10 +78,7 @@ def check_accepted_values(models: Mapping[str, DataFrame], accepted: DataFrame,
         counts = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
         bad = counts.join(allowed, column, "left_anti")
         parts.append(bad.select(F.lit(model).alias("model"), F.col(column), "n"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_batches(parts)
 
 
 def check_no_duplicate_facts(fct: DataFrame) -> DataFrame:
@@ -140,9 +135,6 @@ def check_report(
     if want_weather:
         uniq = repeated_values(models["fct_weather_hourly"], site_hour())
         parts.append(counted("unique_fct_weather_hourly_observation_time", "weather", uniq))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("failures", F.col("failures").cast("bigint")).withColumn(
+    return union_batches(parts).withColumn("failures", F.col("failures").cast("bigint")).withColumn(
         "status", F.when(F.col("failures") == 0, "pass").otherwise("fail")
     )

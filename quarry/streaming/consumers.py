@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from quarry.catalog import FILINGS_TOPIC, FORECAST_TOPIC
 from quarry.operators import alerts, gate, quality, weather_ingest
+from quarry.operators.union import union_batches
 from quarry.plans import layers
 from quarry.schemas import FACT_COLUMNS, RAW_WEATHER
 from quarry.sources import topics
@@ -116,7 +117,7 @@ class RawHourly:
         app = read_batches(self.spark, self.appended, before)
         if app is None:
             return base
-        return base.unionByName(app.select(*[f.name for f in RAW_WEATHER.fields]))
+        return union_batches([base, app.select(*[f.name for f in RAW_WEATHER.fields])])
 
 
 def weather_consumer(
