@@ -34,10 +34,6 @@ def strict_double(c) -> Column:
     return F.when(c.rlike(_NUMBER_TEXT), c.try_cast("double"))
 
 
-def is_number_text(c) -> Column:
-    return _col(c).rlike(_NUMBER_TEXT)
-
-
 def epoch_to_ts(c) -> Column:
     """Epoch seconds to the TIMESTAMP_NTZ with that wall clock."""
     return F.timestamp_add("SECOND", _col(c), F.expr(EPOCH))

@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.catalog import CONCEPTS
-from quarry.schemas import FACT_COLUMNS
-from quarry.sources.documents import parse_company_facts
+from quarry.sources.documents import parse_company_facts, parse_forecasts
 
 
 def catalog_map() -> Column:
@@ -126,8 +125,6 @@ def ingest_counts(valid_docs: DataFrame) -> DataFrame:
 def flatten_forecast(valid_docs: DataFrame) -> DataFrame:
     """One row per forecast hour, repeating the location scalars and the import stamp."""
     if "doc" not in valid_docs.columns:
-        from quarry.sources.documents import parse_forecasts
-
         valid_docs = parse_forecasts(valid_docs)
     zipped = valid_docs.select(
         "doc_id",
@@ -148,6 +145,3 @@ def flatten_forecast(valid_docs: DataFrame) -> DataFrame:
         F.col("doc.utc_offset_seconds").alias("utc_offset_seconds"),
         F.col("fetched_at").alias("imported_at"),
     )
-
-
-FLAT_FACT_OUTPUT = ["doc_id"] + FACT_COLUMNS

@@ -24,9 +24,6 @@ from quarry.sources import documents, topics
 from quarry.sources.sinks import Warehouse
 from quarry.sources.tables import read_table_or_empty, table_path
 
-FLAT_COLUMNS = ["doc_id", *FACT_COLUMNS]
-
-
 def screen_filings(spark: SparkSession, data_dir: str, wh: Warehouse, strict: bool = False) -> DataFrame:
     """Accepted filing documents; every other document is written to ``rejects`` with one reason."""
     docs = ingest.filing_docs(spark, data_dir)

@@ -96,9 +96,6 @@ FORECAST_RECORD_TEXT = T.StructType(
     ]
 )
 
-# Fact record as carried in messages, decoded as text first for the same reason.
-FACT_RECORD_TEXT = T.StructType([T.StructField(c, T.StringType()) for c in FACT_COLUMNS])
-
 # Raw hourly table as stored: epoch seconds for both times.
 RAW_WEATHER = T.StructType(
     [
@@ -126,19 +123,6 @@ TOPIC_MESSAGE = T.StructType(
     ]
 )
 
-ANOMALIES = T.StructType(
-    [
-        T.StructField("ticker", T.StringType()),
-        T.StructField("fiscal_year", T.IntegerType()),
-        T.StructField("revenue_yoy_pct", T.DoubleType()),
-        T.StructField("net_income_yoy_pct", T.DoubleType()),
-        T.StructField("is_anomaly", T.BooleanType()),
-        T.StructField("anomaly_score", T.DoubleType()),
-        T.StructField("detected_at", T.TimestampNTZType()),
-        T.StructField("run_id", T.StringType()),
-    ]
-)
-
 MODEL_RUNS = T.StructType(
     [
         T.StructField("run_id", T.StringType()),
