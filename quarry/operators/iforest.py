@@ -220,18 +220,24 @@ def score(features: DataFrame, forest: ForestArrays, out_col: str = "anomaly_sco
     return features.mapInPandas(run, schema)
 
 
-def exact_quantile(df: DataFrame, col: str, q: float, accuracy: int = 10000) -> float | None:
+MAX_BRACKET = 4000
+
+
+def exact_quantile(df: DataFrame, col: str, q: float, accuracy: int | None = None) -> float | None:
     """The q-quantile of ``col``, linearly interpolated between order statistics at q * (n - 1).
 
     Exact without gathering the column: approximate quantiles bracket the two
     order statistics, the rows below the bracket are counted, and only the
     distinct values inside the bracket (about 4 n / accuracy of them) are
-    brought back, with their counts.
+    brought back, with their counts. The default accuracy grows with n so
+    that the bracket stays near :data:`MAX_BRACKET` values.
     """
     vals = df.select(F.col(col).alias("v")).filter(F.col("v").isNotNull())
     n = vals.count()
     if n == 0:
         return None
+    if accuracy is None:
+        accuracy = max(10_000, (4 * n) // MAX_BRACKET)
     pos = q * (n - 1)
     k = int(math.floor(pos))
     frac = pos - k
