@@ -35,14 +35,30 @@ def strict_double(c) -> Column:
 
 
 def epoch_to_ts(c) -> Column:
-    """Epoch seconds to the TIMESTAMP_NTZ with that wall clock."""
-    return F.timestamp_add("SECOND", _col(c), F.expr(EPOCH))
+    """Epoch seconds to the TIMESTAMP_NTZ with that wall clock (interval arithmetic, no zone)."""
+    return F.expr(EPOCH) + _col(c) * F.expr("INTERVAL 1 SECOND")
+
+
+def epoch_micros(c) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a TIMESTAMP_NTZ wall clock.
+
+    Built from the date and time fields, so no session time zone (and no
+    daylight-saving gap) can shift the result.
+    """
+    ts = _col(c)
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)
+    return (
+        days * F.lit(86_400_000_000)
+        + F.hour(ts).cast("long") * F.lit(3_600_000_000)
+        + F.minute(ts).cast("long") * F.lit(60_000_000)
+        + seconds.cast("long")
+    )
 
 
 def ts_to_epoch(c) -> Column:
     """TIMESTAMP_NTZ to whole epoch seconds, any fraction dropped toward the past."""
-    micros = F.timestamp_diff("MICROSECOND", F.expr(EPOCH), _col(c))
-    return F.floor(micros / F.lit(1_000_000)).cast("bigint")
+    return F.floor(epoch_micros(c) / F.lit(1_000_000)).cast("bigint")
 
 
 def iso_to_ts(c) -> Column:
@@ -78,6 +94,11 @@ def date_to_ts(c) -> Column:
     return _col(c).cast("timestamp_ntz")
 
 
+def micros_between(later, earlier) -> Column:
+    """Microseconds from ``earlier`` to ``later`` (both TIMESTAMP_NTZ wall clocks)."""
+    return epoch_micros(later) - epoch_micros(earlier)
+
+
 def hours_between(later, earlier) -> Column:
     """Fractional hours from ``earlier`` to ``later`` (both TIMESTAMP_NTZ)."""
-    return F.timestamp_diff("MICROSECOND", _col(earlier), _col(later)) / F.lit(3.6e9)
+    return micros_between(later, earlier) / F.lit(3.6e9)

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.functions.casts import micros_between
 from quarry.session import ship_package
 
 SEND = "send"
@@ -44,7 +45,7 @@ def segments(
     the per-day clear counts and the within-day running count all reuse that
     partitioning, and only the small per-day counts move again.
     """
-    ev = events.withColumn("_day", F.date_trunc("day", F.col(ts))).repartition(*keys, "_day")
+    ev = events.withColumn("_day", F.to_date(F.col(ts))).repartition(*keys, "_day")
     if drop_copies:
         ev = ev.dropDuplicates()
     per_day = ev.groupBy(*keys, "_day").agg(F.sum(F.col(is_clear).cast("long")).alias("_n"))
@@ -91,7 +92,7 @@ def sessions(alerts: DataFrame, keys: Sequence[str], ts: str, order_id: str, coo
         .alias("_carry"),
     )
     with_prev = alerts.join(carry, [*keys, "_day"]).withColumn("_prev", F.coalesce(prev_in_day, F.col("_carry")))
-    gap_us = F.timestamp_diff("MICROSECOND", F.col("_prev.t"), F.col(ts))
+    gap_us = micros_between(F.col(ts), F.col("_prev.t"))
     start = F.col("_prev").isNull() | (F.col("_prev.s") != F.col("seg")) | (gap_us >= F.lit(cooldown_us))
     flagged = with_prev.withColumn("_start", start.cast("long")).drop("_carry", "_prev")
     per_day = flagged.groupBy(*keys, "_day").agg(F.sum("_start").alias("_n"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.catalog import ALERT_COOLDOWN_MINUTES, FINANCIALS_STALE_HOURS, WEATHER_STALE_HOURS
-from quarry.functions.casts import date_to_ts, hours_between
+from quarry.functions.casts import date_to_ts, hours_between, micros_between
 from quarry.operators import alerts
 from quarry.plans import marts
 from quarry.sources.sinks import Warehouse
@@ -28,14 +30,11 @@ def alert_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_schedule(spark: SparkSession, start: str, end: str, every_minutes: int) -> DataFrame:
     """check_id, check_time: every ``every_minutes`` from ``start`` to ``end`` inclusive."""
-    step_us = every_minutes * 60_000_000
-    span = spark.sql(
-        f"SELECT timestampdiff(MICROSECOND, TIMESTAMP_NTZ'{start}', TIMESTAMP_NTZ'{end}') AS us"
-    ).first()["us"]
-    n = int(span // step_us) + 1
+    first = dt.datetime.fromisoformat(start)
+    n = int((dt.datetime.fromisoformat(end) - first) // dt.timedelta(minutes=every_minutes)) + 1
     return spark.range(n).select(
         F.col("id").alias("check_id"),
-        F.timestamp_add("MINUTE", F.col("id") * F.lit(every_minutes), F.lit(start).cast("timestamp_ntz")).alias(
+        (F.lit(start).cast("timestamp_ntz") + F.col("id") * F.expr(f"INTERVAL {int(every_minutes)} MINUTES")).alias(
             "check_time"
         ),
     )
@@ -49,7 +48,7 @@ def latest_at_checks(schedule: DataFrame, moments: DataFrame, start: str, every_
     schedule fills the rest, so the data is aggregated, never windowed.
     """
     step_us = every_minutes * 60_000_000
-    diff = F.timestamp_diff("MICROSECOND", F.lit(start).cast("timestamp_ntz"), F.col("m"))
+    diff = micros_between(F.col("m"), F.lit(start).cast("timestamp_ntz"))
     slot = F.when(diff <= 0, F.lit(0)).otherwise(F.ceil(diff / F.lit(step_us))).cast("long")
     per_slot = moments.filter(F.col("m").isNotNull()).groupBy(slot.alias("check_id")).agg(F.max("m").alias("slot_max"))
     running = Window.orderBy("check_id").rowsBetween(Window.unboundedPreceding, 0)
