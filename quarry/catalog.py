@@ -1,4 +1,4 @@
-"""Fixed reference values of the financials domain.
+"""Fixed lookup values of the financials domain.
 
 These lists are part of the data contract of the filings feed: the ten
 catalogued concept/unit pairs that are ingested, their short labels, and the

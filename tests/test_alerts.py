@@ -58,7 +58,7 @@ def test_result_ignores_arrival_order_and_duplicates(spark):
 
 
 def _simulate(events, cooldown=60):
-    """Sequential reference of the alert machine over (minute, status) events of one task."""
+    """Sequential brute-force model of the alert machine over (minute, status) events of one task."""
     last, out, rec = None, [], []
     for i, (m, status) in enumerate(events):
         if status in ("failed", "up_for_retry"):
