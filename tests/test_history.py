@@ -1,6 +1,8 @@
 import datetime as dt
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Row
 
 from quarry.operators import history as ops
@@ -94,3 +96,60 @@ def test_restatement_first_and_latest_filing(spark):
         ("AAA", False): (d1, 10.0, d3, 12.0, 2.0, 3),
         ("EEE", False): (d1, 1.0, d2, 4.0, 3.0, 2),
     }
+
+
+PROPERTY_SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+
+
+@PROPERTY_SETTINGS
+@given(
+    rows=st.lists(
+        st.tuples(st.sampled_from([1, 2, 3]), st.one_of(st.none(), st.integers(-30, 60))), min_size=1, max_size=40
+    ),
+    block=st.sampled_from([1, 2, 5, 720]),
+)
+def test_gaps_match_brute_force(spark, rows, block):
+    got = {
+        r.location_id: (r.expected_hours, r.stored_hours, r.missing_hours, r.gap_count, r.longest_gap_hours)
+        for r in ops.weather_gaps(_hours_frame(spark, rows), block_hours=block).collect()
+    }
+    assert got == _brute_gaps(rows)
+
+
+def _brute_restatements(rows):
+    facts = {}
+    for t, fp, fr, fd, v in rows:
+        if fd is None or v is None:
+            continue
+        three = fr is not None and len(fr) == 8 and fr.startswith("CY") and fr[6] == "Q"
+        facts.setdefault((t, fp, three), []).append((fd, v))
+    out = {}
+    for key, filings in facts.items():
+        first, latest = min(filings), max(filings)
+        if first[0] < latest[0] and first[1] != latest[1]:
+            out[key] = (first[0], first[1], latest[0], latest[1], len(filings))
+    return out
+
+
+@PROPERTY_SETTINGS
+@given(
+    rows=st.lists(
+        st.tuples(
+            st.sampled_from(["A", "B"]),
+            st.one_of(st.none(), st.sampled_from(["FY", "Q1"])),
+            st.one_of(st.none(), st.sampled_from(["", "CY2023", "CY2023Q4", "CY2023Q4I"])),
+            st.one_of(st.none(), st.sampled_from([dt.date(2024, 1, 1), dt.date(2024, 6, 1), dt.date(2025, 1, 1)])),
+            st.one_of(st.none(), st.sampled_from([-1.5, 0.0, 2.0, 3.0])),
+        ),
+        min_size=1,
+        max_size=30,
+    )
+)
+def test_restatements_match_brute_force(spark, rows):
+    got = {
+        (r.ticker, r.fiscal_period, r.three_month): (
+            r.first_filed_date, r.first_value, r.latest_filed_date, r.latest_value, r.reported_rows
+        )
+        for r in ops.filing_restatements(_facts(spark, rows)).collect()
+    }
+    assert got == _brute_restatements(rows)
