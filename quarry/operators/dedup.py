@@ -65,6 +65,22 @@ def fct_weather_hourly(stg: DataFrame, keys: Sequence[str] = WEATHER_KEYS) -> Da
     return keep_first(stg, keys, weather_order()).select(stg.columns)
 
 
+def fct_filed_dates(stg: DataFrame) -> DataFrame:
+    """``filed_date`` of each row of the annual fact mart, one row per fact.
+
+    The mart's order leads with ``filed_date`` descending, nulls last, so the
+    kept row carries its fact's largest filing date: a hash aggregate with
+    map-side combining gives the same column without sorting whole rows.
+    """
+    annual = stg.filter(F.col("fiscal_period") == "FY")
+    return annual.groupBy(*FACT_KEYS).agg(F.max("filed_date").alias("filed_date"))
+
+
+def fct_import_times(stg: DataFrame, keys: Sequence[str] = WEATHER_KEYS) -> DataFrame:
+    """``imported_at`` of each row of the hourly mart (its key's latest import), as above."""
+    return stg.groupBy(*keys).agg(F.max("imported_at").alias("imported_at"))
+
+
 def dim_company(fct: DataFrame) -> DataFrame:
     """Distinct (ticker, cik, entity_name) of the fact mart, compared exactly."""
     return fct.select("ticker", "cik", "entity_name").distinct()

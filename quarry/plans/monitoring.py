@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.catalog import ALERT_COOLDOWN_MINUTES, FINANCIALS_STALE_HOURS, WEATHER_STALE_HOURS
 from quarry.functions.casts import date_to_ts, hours_between, micros_between
-from quarry.operators import alerts
+from quarry.operators import alerts, dedup
 from quarry.plans import marts
 from quarry.sources.sinks import Warehouse
 from quarry.sources.tables import read_table
@@ -69,7 +69,12 @@ def staleness_checks(
     financials_hours: float = FINANCIALS_STALE_HOURS,
     weather_hours: float = WEATHER_STALE_HOURS,
 ) -> DataFrame:
-    """table_name, check_id, check_time, latest, age_hours, status of every scheduled check."""
+    """table_name, check_id, check_time, latest, age_hours, status of every scheduled check.
+
+    Only ``fct.filed_date`` and ``fct_weather.imported_at`` are read, so the
+    marts' per-key timestamps (``dedup.fct_filed_dates``, ``fct_import_times``)
+    serve as well as the marts themselves.
+    """
     sched = check_schedule(spark, start, end, every_minutes)
     parts = []
     for name, moments, hours in (
@@ -110,7 +115,11 @@ def staleness_events(checks: DataFrame, cooldown_minutes: int = ALERT_COOLDOWN_M
 
 def staleness_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitoring run over both fact marts; events are written to an alert table."""
-    checks = staleness_checks(spark, marts.fct_company_financials(spark, data_dir), marts.fct_weather_hourly(spark, data_dir))
+    checks = staleness_checks(
+        spark,
+        dedup.fct_filed_dates(marts.stg_company_financials(spark, data_dir)),
+        dedup.fct_import_times(marts.stg_weather_hourly(spark, data_dir)),
+    )
     wh = Warehouse(spark)
     wh.replace("staleness_events", staleness_events(checks))
     return wh.read("staleness_events")
