@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.catalog import DEFAULT_AS_OF, REVENUE_CONCEPT
-from quarry.operators import reports, reports_model
+from quarry.operators import dedup, reports, reports_model
 from quarry.plans import marts
 from quarry.schemas import EXPECTED_RAW_COLUMNS
 from quarry.sources.tables import path_exists, read_table, table_path
@@ -39,12 +39,14 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         {
             "raw_company_financials": (marts.raw_financials(spark, data_dir), F.col("filed_date")),
             "raw_weather_hourly": (marts.raw_weather(spark, data_dir), F.col("time").cast("string")),
+            # A mart has one row per key and its latest value is a key column,
+            # so the per-key aggregates give both without sorting whole rows.
             "fct_company_financials": (
-                marts.fct_company_financials(spark, data_dir),
+                dedup.fct_filed_dates(marts.stg_company_financials(spark, data_dir)),
                 F.date_format("period_end", "yyyy-MM-dd"),
             ),
             "fct_weather_hourly": (
-                marts.fct_weather_hourly(spark, data_dir),
+                dedup.fct_import_times(marts.stg_weather_hourly(spark, data_dir)),
                 F.date_format("observation_time", "yyyy-MM-dd HH:mm:ss"),
             ),
         }
@@ -52,7 +54,14 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def freshness(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return reports.freshness(marts.fct_company_financials(spark, data_dir), marts.fct_weather_hourly(spark, data_dir), as_of)
+    """Freshness of both marts.
+
+    Each mart row carries its key's largest filing date (or latest import), so
+    a mart's maximum equals the maximum over the staged rows it is built from:
+    one global aggregate, combined in every task, with no shuffle of rows.
+    """
+    annual = marts.stg_company_financials(spark, data_dir).filter(F.col("fiscal_period") == "FY")
+    return reports.freshness(annual, marts.stg_weather_hourly(spark, data_dir), as_of)
 
 
 RAW_TABLE_SOURCES = {"company_financials": "reported_facts", "weather_hourly": "weather_hourly"}
