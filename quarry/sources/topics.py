@@ -146,11 +146,12 @@ FORECAST_FIELDS = [
 ]
 
 
-def cast_forecast_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(strictly cast forecast records, quarantined messages).
+def check_forecast_messages(messages: DataFrame) -> DataFrame:
+    """Per message: coordinates, run_id, status, reason, n_records and the cast ``records``.
 
     Records are decoded as text, so a value that does not cast is seen rather
-    than silently nulled; one such record quarantines its whole message.
+    than silently nulled; one such record quarantines its whole message, and
+    ``records`` is NULL unless the message is good.
     """
     decoded = decode_messages(spread(messages), FORECAST_RECORD_TEXT)
     cast = decoded.select(
@@ -170,6 +171,12 @@ def cast_forecast_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
         "topic", "partition", "offset", "timestamp", "run_id", "status", "reason", "n_records",
         F.when(F.col("status") == STATUS_OK, F.transform("_cast", lambda x: x["v"])).alias("records"),
     )
+    return checked
+
+
+def cast_forecast_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(strictly cast forecast records, quarantined messages), as ``check_forecast_messages`` decides."""
+    checked = check_forecast_messages(messages)
     return explode_records(checked, FORECAST_FIELDS), quarantine(checked)
 
 
