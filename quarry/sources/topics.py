@@ -97,9 +97,14 @@ def explode_records(decoded: DataFrame, fields: list[str]) -> DataFrame:
     )
 
 
+def decode_filings(messages: DataFrame) -> DataFrame:
+    """Per message of the filings topic: coordinates, run_id, status, reason, n_records, ``records``."""
+    return decode_messages(spread(messages), FLAT_FACT)
+
+
 def consume_filings(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(fact records, quarantined messages) of the filings topic's messages."""
-    decoded = decode_messages(spread(messages), FLAT_FACT)
+    decoded = decode_filings(messages)
     return explode_records(decoded, FACT_COLUMNS), quarantine(decoded)
 
 
