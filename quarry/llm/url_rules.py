@@ -102,7 +102,7 @@ def judge(pages: DataFrame) -> DataFrame:
     best = matched.groupBy("tokens").agg(
         F.max(F.struct("confidence", "support", "needed", "verdict")).getField("verdict").alias("mined")
     )
-    return split.join(best, "tokens", "left").select(
+    return split.join(stored(best, "url_kinds"), "tokens", "left").select(
         "page_id", "host", "path", F.col("curated.rule").alias("rule"),
         F.coalesce("curated.verdict", "mined", F.lit("allow")).alias("verdict"),
     )
