@@ -17,8 +17,7 @@ from quarry.functions.evaluation import with_columns_once
 from quarry.llm.storage import stored
 from quarry.sources.tables import read_table
 
-WHITE_SPACE = " \t\n\x0b\f\r"
-SYMBOLS = "#*$%&|<>"
+WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 # The share each rule measures, and the cutoffs it may use.
 RULES = {
@@ -55,8 +54,8 @@ exp(aggregate(sequence(0, k), struct(CAST(NULL AS DOUBLE) AS term, CAST(NULL AS
 """
 
 
-def _count_of(text: Column, characters: str) -> Column:
-    return F.length(text) - F.length(F.translate(text, characters, ""))
+def _count_of(text: Column, pattern: str) -> Column:
+    return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
@@ -68,12 +67,12 @@ def text_measures(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     chars = with_columns_once(docs.select("doc_id", "lang", text.alias("text")), {
-        "words": F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), ""),
-        "lines": F.filter(F.split("text", "\n"), lambda x: F.length(F.translate(x, WHITE_SPACE, "")) > 0),
-        "word_chars": F.length(F.translate("text", WHITE_SPACE, "")),
-        "n_symbols": _count_of(F.col("text"), SYMBOLS),
-        "n_marks": _count_of(F.col("text"), "!?"),
-        "n_capitals": F.length("text") - F.length(F.regexp_replace("text", r"\p{Lu}", "")),
+        "words": F.array_remove(F.split("text", WHITE_SPACE), ""),
+        "lines": F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")),
+        "word_chars": F.length("text") - _count_of(F.col("text"), WHITE_SPACE),
+        "n_symbols": _count_of(F.col("text"), "[#*$%&|<>]+"),
+        "n_marks": _count_of(F.col("text"), "[!?]+"),
+        "n_capitals": _count_of(F.col("text"), r"\p{Lu}+"),
     })
     counted = chars.select(
         "doc_id", "lang", "words", "word_chars", "n_symbols", "n_marks", "n_capitals",
