@@ -36,9 +36,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
     ranks = byte_bpe.read_ranks(spark)
-    coded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
-    return coded.selectExpr("doc_id", "lang", "source", "tokens", "size(tokens) AS n_tokens",
-                            "decoded = CAST(coalesce(text, '') AS BINARY) AS exact")
+    return byte_bpe.encode(docs, ranks).selectExpr("doc_id", "lang", "source", "tokens", "size(tokens) AS n_tokens",
+                                                   "decoded = CAST(coalesce(text, '') AS BINARY) AS exact")
 
 
 STAGES = [

@@ -39,9 +39,9 @@ SPLIT = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
 
-KEPT_WORDS = 400_000
-BLOCK_CHARS = 4_000_000
-CELLS = 1 << 20
+KEPT_WORDS = 150_000
+BLOCK_CHARS = 1_000_000
+CELLS = 1 << 18
 NO_PAIR = np.int32(np.iinfo(np.int32).max)
 
 
@@ -219,17 +219,22 @@ def read_ranks(spark: SparkSession, folder: str | None = None, name: str = VOCAB
         return spark.sparkContext.broadcast(f.read())
 
 
-def encode(docs: DataFrame, ranks, text: str = "text", tokens: str = "tokens") -> DataFrame:
-    """``docs`` with ``tokens``, the ids of each whole text; a null text counts as empty and has no ids."""
+def encode(docs: DataFrame, ranks, text: str = "text", tokens: str = "tokens", decoded: str = "decoded") -> DataFrame:
+    """``docs`` with ``tokens``, the ids of each whole text, and ``decoded``, the bytes that those ids stand for.
+
+    A null text counts as empty and has no ids. Columns of these names are replaced.
+    """
     ship_package(docs.sparkSession)
 
-    @F.pandas_udf("array<int>")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("tokens array<int>, decoded binary")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = _codec(ranks.value)
         for texts in batches:
-            yield pd.Series(codec.encode([t or "" for t in texts]), dtype=object)
+            ids = codec.encode([t or "" for t in texts])
+            yield pd.DataFrame({"tokens": pd.Series(ids, dtype=object), "decoded": pd.Series(map(codec.decode, ids), dtype=object)})
 
-    return docs.withColumn(tokens, run(F.col(text)))
+    coded = docs.withColumn("_coded", run(F.col(text)))
+    return coded.withColumns({tokens: F.col("_coded.tokens"), decoded: F.col("_coded.decoded")}).drop("_coded")
 
 
 def decode(docs: DataFrame, ranks, tokens: str = "tokens", decoded: str = "decoded") -> DataFrame:
@@ -249,8 +254,7 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the bytes they decode to."""
     ranks = read_ranks(spark)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    coded = decode(encode(docs, ranks).drop("text"), ranks)
-    return coded.select(
+    return encode(docs, ranks).select(
         "doc_id",
         F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),

@@ -82,7 +82,7 @@ class Grammar:
             for word in words:
                 symbol = self.known.get(word)
                 if symbol is None:
-                    if len(self.known) > 500_000:
+                    if len(self.known) > 150_000:
                         self.known.clear()
                     symbol = self.known[word] = self.symbol(word)
                 symbols.append(symbol)
