@@ -125,7 +125,7 @@ def latest_rows(fct: DataFrame, fct_weather: DataFrame, n: int = 5) -> DataFrame
 def table_profile(tables: Mapping[str, tuple[DataFrame, Column]]) -> DataFrame:
     """table_name, row_count, latest for each (frame, latest-value expression)."""
     parts = [
-        df.agg(F.count(F.lit(1)).alias("row_count"), F.max(latest).alias("latest")).select(
+        df.agg(F.count(F.lit(1)).alias("row_count"), F.max(latest).cast("string").alias("latest")).select(
             F.lit(name).alias("table_name"), "row_count", "latest"
         )
         for name, (df, latest) in tables.items()
@@ -163,7 +163,7 @@ def validate_schema(
     spark: SparkSession,
     tables: Mapping[str, DataFrame | None],
     expected: Mapping[str, list[str]],
-    latest: Mapping[str, Column],
+    latest: Mapping[str, str],
 ) -> DataFrame:
     """One row per expected table: exists, missing columns, row count, newest value, status."""
     parts = []
@@ -180,7 +180,7 @@ def validate_schema(
             continue
         have = {c.lower() for c in df.columns}
         missing = sorted(c.lower() for c in cols if c.lower() not in have)
-        latest_expr = latest[name] if not missing else F.lit(None).cast("string")
+        latest_expr = F.col(latest[name]) if latest[name].lower() in have else F.lit(None).cast("string")
         agg = df.agg(F.count(F.lit(1)).alias("row_count"), F.max(latest_expr).alias("latest"))
         parts.append(
             agg.select(

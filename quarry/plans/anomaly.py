@@ -78,17 +78,16 @@ def run_model(
     spark = wh.spark
     run_id = run_id or new_run_id()
     wh.replace("model_features", features.select(*KEYS, "revenue", "net_income", *FEATURES))
-    feats = wh.read("model_features") if wh.exists("model_features") else features
+    feats = wh.read("model_features")
     nodes, psi = iforest.fit(feats, KEYS, FEATURES, n_estimators, seed)
     nodes.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(
         wh.location("model_forests")
     )
     forest = forest_arrays(wh, run_id) if psi > 0 else None
-    if forest is not None:
-        wh.replace("model_scores", iforest.score(feats.select(*KEYS, *FEATURES), forest))
-        scored = wh.read("model_scores")
-    else:
-        scored = feats.select(*KEYS, *FEATURES).withColumn("anomaly_score", F.lit(None).cast("double"))
+    inputs = feats.select(*KEYS, *FEATURES)
+    unscored = inputs.withColumn("anomaly_score", F.lit(None).cast("double"))
+    wh.replace("model_scores", unscored if forest is None else iforest.score(inputs, forest))
+    scored = wh.read("model_scores")
     flagged, thr = iforest.flag(scored, contamination)
     result = flagged.select(
         *KEYS,
@@ -99,7 +98,7 @@ def run_model(
         F.lit(run_id).alias("run_id"),
     )
     wh.replace("fct_anomalies", result)
-    anomalies = wh.read("fct_anomalies") if wh.exists("fct_anomalies") else result
+    anomalies = wh.read("fct_anomalies")
     counts = anomalies.agg(F.count_if("is_anomaly").alias("a"), F.count(F.lit(1)).alias("n")).first()
     n_anom, n_total = int(counts["a"]), int(counts["n"])
     example = [

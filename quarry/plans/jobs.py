@@ -93,7 +93,7 @@ def financials_end_to_end(spark: SparkSession, data_dir: str, strict: bool = Fal
     """The financials job; returns this run's stocks check report (no rows after an early stop)."""
     wh = Warehouse(spark)
     accepted = screen_filings(spark, data_dir, wh, strict)
-    n = wh.replace("raw_company_financials", flatten.flatten_company_facts(accepted).select(*FACT_COLUMNS))
+    n = wh.load("raw_company_financials", flatten.flatten_company_facts(accepted).select(*FACT_COLUMNS))
     if n == 0:
         return spark.createDataFrame([], "check_name string, failures bigint, status string")
     layers.publish_stocks(wh, wh.read("raw_company_financials"))

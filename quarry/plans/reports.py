@@ -38,7 +38,7 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.table_profile(
         {
             "raw_company_financials": (marts.raw_financials(spark, data_dir), F.col("filed_date")),
-            "raw_weather_hourly": (marts.raw_weather(spark, data_dir), F.col("time").cast("string")),
+            "raw_weather_hourly": (marts.raw_weather(spark, data_dir), F.col("time")),
             # A mart has one row per key and its latest value is a key column,
             # so the per-key aggregates give both without sorting whole rows.
             "fct_company_financials": (
@@ -73,8 +73,8 @@ def validate_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, src in RAW_TABLE_SOURCES.items()
     }
     latest = {
-        "company_financials": F.col("filed_date").cast("string"),
-        "weather_hourly": F.col("time").cast("string"),
+        "company_financials": "filed_date",
+        "weather_hourly": "time",
     }
     return reports.validate_schema(spark, tables, EXPECTED_RAW_COLUMNS, latest)
 

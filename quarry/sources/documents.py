@@ -1,8 +1,9 @@
 """Scans of landed JSON documents: company facts, hourly forecasts, the ticker directory.
 
 Documents land as rows of (id, request, fetch time, payload text). Parsing
-uses declared schemas; whether a payload is one complete JSON object is
-decided by ``json_object_keys``, which is NULL for anything else.
+uses declared schemas. JSON functions stop reading at the end of the first
+value, so a payload counts as complete only if it is still a single value when
+set in brackets.
 """
 
 from __future__ import annotations
@@ -15,9 +16,14 @@ from quarry.functions.identifiers import pad_cik
 from quarry.schemas import COMPANY_FACTS, FORECAST
 
 
+def one_json_value(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value, with nothing but white space around it."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
 def payload_keys(payload: str = "payload") -> Column:
-    """Top-level keys of a JSON object; NULL when the text is not one JSON object."""
-    return F.json_object_keys(F.col(payload))
+    """Top-level keys of a JSON object; NULL when the text is not one complete JSON object."""
+    return F.when(one_json_value(F.col(payload)), F.json_object_keys(F.col(payload)))
 
 
 def us_gaap_keys(payload: str = "payload") -> Column:

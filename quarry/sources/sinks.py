@@ -1,14 +1,20 @@
-"""Table sinks: replace, append and the environment that names the tables.
+"""Table sinks: replace, load, append and the environment that names the tables.
 
-Replace writes the batch to a new folder and then points the catalog table at
-it, so readers see either the old rows or the new ones, never a mix, and an
-empty batch leaves the table exactly as it was. Append adds files to the
-table folder and reports the rows written, counted in the same pass through
-an ``Observation``.
+Replace writes the rows to a new folder and then points the catalog table at
+it, so readers see either the old rows or the new ones, never a mix. A derived
+table takes its new rows even when there are none. Loading a raw batch is the
+one case in which an empty batch leaves the stored rows as they are. Append adds
+files to the table folder and reports the rows written, counted in the same pass
+through an ``Observation``.
+
+Folder names carry the time of writing, so an environment opened later on the
+same root finds each table's current rows without the former session's catalog.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,24 +32,38 @@ def write_counted(df: DataFrame, path: str, mode: str) -> int:
     return int(obs.get.get("rows", 0) or 0)
 
 
-def replace_table(spark: SparkSession, df: DataFrame, table: str, location: str) -> int:
-    """Replace the contents of catalog table ``table`` with ``df`` in one switch.
+def replace_table(spark: SparkSession, df: DataFrame, table: str, location: str, keep_if_empty: bool = False) -> int:
+    """Replace the contents of catalog table ``table`` with ``df`` in one switch; returns the rows written.
 
-    Creates the table on the first non-empty write. Returns the rows written;
-    0 means the batch was empty and the table was not touched.
+    With ``keep_if_empty``, a batch without rows leaves an existing table as it is.
     """
-    version = f"{location}/v_{new_run_id()}"
-    n = write_counted(df, version, "errorifexists")
-    if n == 0:
+    version = f"{location}/v_{time.time_ns():020d}_{new_run_id()}"
+    exists = spark.catalog.tableExists(table)
+    if keep_if_empty and exists and df.isEmpty():
         return 0
-    if spark.catalog.tableExists(table):
+    n = write_counted(df, version, "errorifexists")
+    if exists:
         spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{version}'")
         spark.catalog.refreshTable(table)
     else:
-        spark.catalog.createTable(table, path=version, source="parquet")
+        spark.catalog.createTable(table, path=version, source="parquet", schema=df.schema)
     return n
 
 
+def stored_version(spark: SparkSession, location: str) -> str | None:
+    """The folder with the current rows of the table stored at ``location``; None if nothing was written there."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return None
+    names = [status.getPath().getName() for status in files.listStatus(path)]
+    versions = sorted(v for v in names if v.startswith("v_"))
+    complete = [v for v in versions if files.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{location}/{v}/_SUCCESS"))]
+    if complete:
+        return f"{location}/{complete[-1]}"
+    return location if any(n.startswith("part-") for n in names) else None
+
+
 def append_table(spark: SparkSession, df: DataFrame, table: str, location: str) -> int:
     """Append ``df`` to catalog table ``table`` stored at ``location``; returns rows appended."""
     n = write_counted(df, location, "append")
@@ -77,15 +97,31 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.name(table))
+        """Whether the table has been written, by this environment or an earlier one on the same root."""
+        if self.spark.catalog.tableExists(self.name(table)):
+            return True
+        version = stored_version(self.spark, self.location(table))
+        if version is None:
+            return False
+        self.spark.catalog.createTable(self.name(table), path=version, source="parquet")
+        return True
 
     def read(self, table: str) -> DataFrame:
+        self.exists(table)
         return self.spark.table(self.name(table))
 
     def replace(self, table: str, df: DataFrame) -> int:
+        """Replace a derived table with ``df``, also when that has no rows."""
+        self.exists(table)
         return replace_table(self.spark, df, self.name(table), self.location(table))
 
+    def load(self, table: str, df: DataFrame) -> int:
+        """Replace a raw table with a batch; a batch without rows leaves stored rows as they are."""
+        self.exists(table)
+        return replace_table(self.spark, df, self.name(table), self.location(table), keep_if_empty=True)
+
     def append(self, table: str, df: DataFrame) -> int:
+        self.exists(table)
         return append_table(self.spark, df, self.name(table), self.location(table))
 
     def view(self, name: str, df: DataFrame) -> DataFrame:

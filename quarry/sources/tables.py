@@ -46,11 +46,6 @@ def read_catalog_table_or_empty(spark: SparkSession, name: str, schema: T.Struct
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table exists at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException as err:
-        if _is_missing_path(err):
-            return False
-        raise
+    """Whether anything is stored at ``path``, asked of the file system that holds it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)

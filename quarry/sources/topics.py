@@ -17,6 +17,7 @@ from quarry.functions.casts import is_iso_time_text, iso_to_ts, strict_double
 from quarry.functions.evaluation import spread, with_columns_once
 from quarry.operators.ranking import global_rank
 from quarry.schemas import FACT_COLUMNS, FLAT_FACT, FORECAST_RECORD_TEXT
+from quarry.sources.documents import one_json_value
 
 STATUS_OK = "ok"
 STATUS_EMPTY = "empty"
@@ -41,7 +42,7 @@ def decode_messages(messages: DataFrame, record_schema: T.StructType) -> DataFra
             "value",
             F.col("key").cast("string").alias("run_id"),
             F.col("value").isNull().alias("_null"),
-            F.ltrim(text).startswith("[").alias("_is_array"),
+            (F.is_valid_utf8(text) & text.rlike(r"^[ \t\r\n]*\[") & one_json_value(text)).alias("_is_array"),
         ),
         {"_parsed": F.from_json(text, T.ArrayType(record_schema))},
     ).drop("value")

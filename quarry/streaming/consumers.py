@@ -215,7 +215,7 @@ def replace_mode_consumer(stream: DataFrame, wh: Warehouse, root: str, processin
             keep = df.join(admitted.select("partition", "offset"), ["partition", "offset"], "left_semi")
             records, bad = topics.consume_filings(keep)
             write_batch(bad, f"{root}/quarantine", batch_id)
-            n = wh.replace("raw_company_financials", records.select(*FACT_COLUMNS))
+            n = wh.load("raw_company_financials", records.select(*FACT_COLUMNS))
             if n > 0:
                 layers.publish_stocks(wh, wh.read("raw_company_financials"))
                 write_batch(gate.ledger_rows(admitted), f"{root}/gate_ledger", batch_id)

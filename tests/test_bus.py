@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans import bus
 from quarry.schemas import FACT_COLUMNS
+from quarry.sources import topics
 from tests.oracle import assert_matches
 
 CASES = [
@@ -46,21 +47,44 @@ def test_missing_table_reads_empty(spark, tmp_path):
     assert df.count() == 0 and df.columns == FACT_COLUMNS
 
 
-def test_replace_keeps_table_on_empty_batch(spark, sf001):
+def test_only_a_raw_load_keeps_rows_on_an_empty_batch(spark, sf001):
     from quarry.sources.sinks import Warehouse
 
     wh = Warehouse(spark)
     src = spark.read.parquet(f"{sf001}/reported_facts.parquet")
-    assert wh.replace("t", src.limit(10)) == 10
-    assert wh.replace("t", src.limit(0)) == 0
-    assert wh.read("t").count() == 10
-    assert wh.replace("t", src.limit(3)) == 3
-    assert wh.read("t").count() == 3
-    assert wh.replace("never", src.limit(0)) == 0 and not wh.exists("never")
+    assert wh.load("raw", src.limit(10)) == 10 and wh.load("raw", src.limit(0)) == 0
+    assert wh.read("raw").count() == 10
+    assert wh.load("raw", src.limit(3)) == 3 and wh.read("raw").count() == 3
+    assert wh.load("never", src.limit(0)) == 0 and wh.read("never").columns == src.columns
+    assert wh.replace("mart", src.limit(10)) == 10 and wh.replace("mart", src.limit(0)) == 0
+    assert wh.read("mart").count() == 0
     assert wh.append("a", src.limit(4)) == 4 and wh.append("a", src.limit(0)) == 0
     assert wh.read("a").count() == 4
 
 
+def test_a_later_warehouse_finds_the_stored_tables(spark, sf001):
+    from quarry.sources.sinks import Warehouse
+
+    src = spark.read.parquet(f"{sf001}/reported_facts.parquet")
+    first = Warehouse(spark)
+    first.replace("mart", src.limit(9))
+    first.replace("mart", src.limit(5))
+    first.append("log", src.limit(2))
+    later = Warehouse(spark, root=first.root)
+    assert later.exists("mart") and later.read("mart").count() == 5 and not later.exists("other")
+    assert later.append("log", src.limit(3)) == 3 and later.read("log").count() == 5
+
+
+def test_only_complete_json_arrays_are_decoded(spark):
+    # Made-up messages: text after the array, invalid UTF-8, and white space before the array.
+    values = [b'[{"ticker": "A"}] junk', b'[{"ticker": "\xff"}]', b'\n\t[{"ticker": "B"}] ', b'[{"ticker": "C"}],[]']
+    rows = [(b"run", v, "filings-flat", 0, i) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long")
+    status = topics.message_status(df.withColumn("timestamp", F.lit("2026-01-05").cast("timestamp_ntz")))
+    assert {r["offset"]: r["status"] for r in status.collect()} == {
+        0: "quarantined", 1: "quarantined", 2: "ok", 3: "quarantined"}
+
+
 def test_quarantine_keeps_neighbours(spark):
     # Made-up messages: a corrupt value between two good batches.
     rows = [

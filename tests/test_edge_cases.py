@@ -220,3 +220,42 @@ def test_missing_table_is_empty_but_missing_column_fails(spark, tmp_path):
     spark.createDataFrame([("A",)], "ticker string").write.parquet(str(tmp_path / "narrow"))
     with pytest.raises(AnalysisException):
         read_table_or_empty(spark, str(tmp_path / "narrow"), RAW_FINANCIALS).collect()
+
+
+def test_text_after_a_number_or_date_is_refused(spark):
+    from quarry.functions import casts
+
+    row = spark.sql("SELECT '12\n' AS n, '2024-01-02\n' AS d, '12' AS m").select(
+        casts.strict_double("n"), casts.strict_date("d"), casts.strict_double("m")).first()
+    assert tuple(row) == (None, None, 12.0)
+
+
+def test_an_empty_model_run_leaves_no_earlier_rows(spark, sf0001):
+    from quarry.plans import anomaly, marts
+    from quarry.sources.sinks import Warehouse
+
+    features = marts.growth_features(spark, sf0001)
+    wh = Warehouse(spark)
+    assert anomaly.run_model(features, wh).n_total > 0
+    empty = anomaly.run_model(features.limit(0), wh)
+    assert (empty.n_total, empty.anomalies.count(), empty.scores.count(), empty.ledger.count()) == (0, 0, 0, 2)
+
+
+def test_marts_of_filings_without_annual_rows_are_empty(spark, sf0001):
+    from quarry.plans import layers
+    from quarry.sources.sinks import Warehouse
+
+    wh = Warehouse(spark)
+    raw = spark.read.parquet(f"{sf0001}/reported_facts.parquet")
+    assert [p.row_count > 0 for p in layers.publish_stocks(wh, raw)] == [True, True, True]
+    assert [p.row_count for p in layers.publish_stocks(wh, raw.where("fiscal_period != 'FY'"))][1:] == [0, 0]
+
+
+def test_ranks_of_many_rows_have_no_gaps(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.operators.ranking import global_rank
+
+    ranked = global_rank(spark.range(600_000).repartition(7).select(F.xxhash64("id").alias("h"), "id"), [F.col("h"), F.col("id")])
+    counts = ranked.agg(F.countDistinct("rank"), F.min("rank"), F.max("rank")).first()
+    assert tuple(counts) == (600_000, 1, 600_000)
