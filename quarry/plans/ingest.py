@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.catalog import CONCEPTS
 from quarry.functions.evaluation import spread, with_columns_once
 from quarry.operators import flatten, lookup, validate
 from quarry.sources import documents
+from quarry.sources.sinks import Warehouse
 from quarry.sources.tables import read_table
 
 
@@ -31,6 +32,21 @@ def valid_forecast_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.filter(F.col("_reason").isNull()).drop("_reason")
 
 
+def screened(judged: DataFrame, reason: Column, table: str, strict: bool, wh: Warehouse | None) -> DataFrame:
+    """Store a screening as ``table`` and its rejects, with their reasons, as ``rejects``; returns the stored rows.
+
+    ``reason`` is NULL for accepted documents. In strict mode any reject fails
+    the run, after both tables have been written.
+    """
+    wh = wh or Warehouse(judged.sparkSession)
+    wh.replace(table, judged)
+    rows = wh.read(table)
+    wh.replace("rejects", rows.select("doc_id", reason.alias("reject_reason")).filter("reject_reason IS NOT NULL"))
+    if strict:
+        validate.raise_if_rejected(wh.read("rejects"))
+    return rows
+
+
 def read_company_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.read_company_facts(filing_docs(spark, data_dir))
 
@@ -43,12 +59,18 @@ def read_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.read_forecasts(forecast_docs(spark, data_dir))
 
 
-def validate_facts_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validate.validate_facts_payloads(filing_docs(spark, data_dir))
+def validate_facts_payloads(
+    spark: SparkSession, data_dir: str, strict: bool = False, wh: Warehouse | None = None
+) -> DataFrame:
+    judged = validate.validate_facts_payloads(filing_docs(spark, data_dir))
+    return screened(judged, F.col("reject_reason"), "screened_filings", strict, wh)
 
 
-def validate_forecast_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validate.validate_forecast_payloads(forecast_docs(spark, data_dir))
+def validate_forecast_payloads(
+    spark: SparkSession, data_dir: str, strict: bool = False, wh: Warehouse | None = None
+) -> DataFrame:
+    judged = validate.validate_forecast_payloads(forecast_docs(spark, data_dir))
+    return screened(judged, F.col("reject_reason"), "screened_forecasts", strict, wh)
 
 
 def flatten_company_facts(spark: SparkSession, data_dir: str, annual_only: bool = True) -> DataFrame:
@@ -63,8 +85,11 @@ def flatten_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten.flatten_forecast(valid_forecast_docs(spark, data_dir))
 
 
-def resolve_cik(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lookup.resolve_cik(filing_docs(spark, data_dir), read_ticker_directory(spark, data_dir))
+def resolve_cik(spark: SparkSession, data_dir: str, strict: bool = False, wh: Warehouse | None = None) -> DataFrame:
+    # The payloads stay in the scan, so there is nothing to spread.
+    docs = read_table(spark, data_dir, "filing_docs")
+    resolved = lookup.resolve_cik(docs, read_ticker_directory(spark, data_dir))
+    return screened(resolved, F.when(~F.col("matched"), F.lit("unknown_ticker")), "resolved_tickers", strict, wh)
 
 
 def match_concepts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from calendar import timegm
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.catalog import DEFAULT_AS_OF, REVENUE_CONCEPT
-from quarry.operators import dedup, reports, reports_model
+from quarry.operators import dedup, reports, reports_model, staging
 from quarry.plans import marts
 from quarry.schemas import EXPECTED_RAW_COLUMNS
+from quarry.sources.sinks import Warehouse
 from quarry.sources.tables import path_exists, read_table, table_path
 
 
@@ -23,7 +27,10 @@ def latest_financials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_weather(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return reports.recent_weather(marts.fct_weather_hourly(spark, data_dir), as_of)
+    """Recent hours of the mart, built from the raw rows of those hours alone: the time range reaches the scan."""
+    since = timegm((datetime.fromisoformat(as_of) - timedelta(days=7)).timetuple())
+    raw = marts.raw_weather(spark, data_dir).filter(F.col("time") >= since)
+    return reports.recent_weather(dedup.fct_weather_hourly(staging.stg_weather_hourly(raw)), as_of)
 
 
 def weather_stats(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -79,9 +86,22 @@ def validate_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.validate_schema(spark, tables, EXPECTED_RAW_COLUMNS, latest)
 
 
-def validate_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The database validation report of the raw tables of ``data_dir``."""
-    return validate_schema_report(spark, data_dir)
+class SchemaMismatch(ValueError):
+    """Raised when a raw table or one of its expected columns is missing."""
+
+
+def validate_schema(spark: SparkSession, data_dir: str, strict: bool = True, wh: Warehouse | None = None) -> DataFrame:
+    """The validation report of the raw tables of ``data_dir``, stored as ``schema_report``.
+
+    A missing table or column fails the run once the report is written, unless ``strict`` is off.
+    """
+    wh = wh or Warehouse(spark)
+    wh.replace("schema_report", validate_schema_report(spark, data_dir))
+    report = wh.read("schema_report")
+    failed = [r["table_name"] for r in report.filter("status = 'failed'").select("table_name").collect()]
+    if strict and failed:
+        raise SchemaMismatch(f"missing tables or columns: {', '.join(sorted(failed))}")
+    return report
 
 
 # ---------------------------------------------------------------------------

@@ -24,6 +24,11 @@ STATUS_EMPTY = "empty"
 STATUS_QUARANTINED = "quarantined"
 
 
+def _is_json_array(text: Column) -> Column:
+    """Whether a message's text is valid UTF-8 and exactly one JSON array."""
+    return F.is_valid_utf8(text) & text.rlike(r"^[ \t\r\n]*\[") & one_json_value(text)
+
+
 def decode_messages(messages: DataFrame, record_schema: T.StructType) -> DataFrame:
     """Per message: coordinates, run_id, status, reason, n_records and the parsed ``records``.
 
@@ -42,7 +47,7 @@ def decode_messages(messages: DataFrame, record_schema: T.StructType) -> DataFra
             "value",
             F.col("key").cast("string").alias("run_id"),
             F.col("value").isNull().alias("_null"),
-            (F.is_valid_utf8(text) & text.rlike(r"^[ \t\r\n]*\[") & one_json_value(text)).alias("_is_array"),
+            _is_json_array(text).alias("_is_array"),
         ),
         {"_parsed": F.from_json(text, T.ArrayType(record_schema))},
     ).drop("value")
@@ -187,9 +192,27 @@ def cast_forecast_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def message_status(messages: DataFrame) -> DataFrame:
-    """topic, partition, offset, run_id, status, n_records of every message (records untyped)."""
-    decoded = decode_messages(spread(messages), T.MapType(T.StringType(), T.StringType()))
-    return decoded.select("topic", "partition", "offset", "run_id", "status", "n_records")
+    """topic, partition, offset, timestamp, run_id, status and n_records of every message.
+
+    A message is good when its value is a JSON array with at least one element
+    of any kind; whether the elements are records is for the decoders to judge.
+    """
+    text = F.col("value").cast("string")
+    sized = with_columns_once(
+        spread(messages).select(
+            "topic", "partition", "offset", "timestamp", F.col("key").cast("string").alias("run_id"), "value"
+        ),
+        {"_n": F.when(F.col("value").isNull(), F.lit(0)).when(_is_json_array(text), F.json_array_length(text))},
+    )
+    status = (
+        F.when(F.col("_n").isNull(), F.lit(STATUS_QUARANTINED))
+        .when(F.col("_n") == 0, F.lit(STATUS_EMPTY))
+        .otherwise(F.lit(STATUS_OK))
+    )
+    return sized.select(
+        "topic", "partition", "offset", "timestamp", "run_id", status.alias("status"),
+        F.coalesce("_n", F.lit(0)).cast("int").alias("n_records"),
+    )
 
 
 def pack_records(records: DataFrame, fields: list[str], run_id: str, chunk_size: int = 1000) -> DataFrame:

@@ -88,7 +88,7 @@ def incremental_consume(stream: DataFrame, root: str) -> StreamRun:
         status = topics.message_status(df)
         write_batch(status, out, batch_id)
         quarantined = status.filter(F.col("status") == topics.STATUS_QUARANTINED).select(
-            "topic", "partition", "offset", F.lit("not_a_json_array_of_objects").alias("reason")
+            "topic", "partition", "offset", F.lit("not_a_json_array").alias("reason")
         )
         write_batch(quarantined, f"{root}/quarantine", batch_id)
         return -1
@@ -132,12 +132,11 @@ def weather_consumer(
     spark = stream.sparkSession
 
     def handle(df: DataFrame, batch_id: int) -> int:
-        df = df.filter(F.col("topic") == FORECAST_TOPIC).persist()
+        decoded = topics.check_forecast_messages(df.filter(F.col("topic") == FORECAST_TOPIC)).persist()
         try:
-            if use_gate:
-                df = _gated(df, wh, root, batch_id)
-            records, bad = topics.cast_forecast_messages(df)
-            write_batch(bad, f"{root}/quarantine", batch_id)
+            write_batch(topics.quarantine(decoded), f"{root}/quarantine", batch_id)
+            admitted = _gated(decoded, wh, root, batch_id) if use_gate else decoded
+            records = topics.explode_records(admitted, topics.FORECAST_FIELDS)
             encoded = weather_ingest.encode_raw_rows(
                 records, upper=False, keep=["timestamp", "partition", "offset", "pos"]
             )
@@ -152,12 +151,12 @@ def weather_consumer(
                 added = read_batches(spark, raw.appended).filter(F.col("batch_id") == batch_id)
                 layers.refresh_weather(wh, raw.rows(), added.select(*[f.name for f in RAW_WEATHER.fields]))
                 report = quality.check_report(layers.models(wh, ("weather",)), None, ("weather",))
-                wh.append("check_runs", report.withColumn("batch_id", F.lit(batch_id)))
+                write_batch(report, f"{root}/check_runs", batch_id)
             if use_gate:
-                _close_gate(df, wh, root, batch_id)
+                _close_gate(wh, root, batch_id)
             return n
         finally:
-            df.unpersist()
+            decoded.unpersist()
 
     return run_available(stream, handle, f"{root}/checkpoint", "weather_consumer")
 
@@ -177,12 +176,11 @@ def financials_consumer(
     raw_loc = f"{root}/raw_company_financials"
 
     def handle(df: DataFrame, batch_id: int) -> int:
-        df = df.filter(F.col("topic") == FILINGS_TOPIC).persist()
+        decoded = topics.decode_filings(df.filter(F.col("topic") == FILINGS_TOPIC)).persist()
         try:
-            if use_gate:
-                df = _gated(df, wh, root, batch_id)
-            records, bad = topics.consume_filings(df)
-            write_batch(bad, f"{root}/quarantine", batch_id)
+            write_batch(topics.quarantine(decoded), f"{root}/quarantine", batch_id)
+            admitted = _gated(decoded, wh, root, batch_id) if use_gate else decoded
+            records = topics.explode_records(admitted, FACT_COLUMNS)
             write_batch(records.select(*FACT_COLUMNS), raw_loc, batch_id)
             n = read_batches(spark, raw_loc).filter(F.col("batch_id") == batch_id).count()
             if n > 0:
@@ -191,12 +189,12 @@ def financials_consumer(
                 layers.refresh_stocks(wh, raw, added)
                 if accepted is not None:
                     report = quality.check_report(layers.models(wh, ("stocks",)), accepted, ("stocks",))
-                    wh.append("check_runs", report.withColumn("batch_id", F.lit(batch_id)))
+                    write_batch(report, f"{root}/check_runs", batch_id)
             if use_gate:
-                _close_gate(df, wh, root, batch_id)
+                _close_gate(wh, root, batch_id)
             return n
         finally:
-            df.unpersist()
+            decoded.unpersist()
 
     return run_available(stream, handle, f"{root}/checkpoint", "financials_consumer")
 
@@ -204,40 +202,35 @@ def financials_consumer(
 def replace_mode_consumer(stream: DataFrame, wh: Warehouse, root: str, processing_date: str | None = None) -> StreamRun:
     """Each admitted message replaces the raw table; the gate is keyed by processing date."""
     def handle(df: DataFrame, batch_id: int) -> int:
-        df = df.filter(F.col("topic") == FILINGS_TOPIC).persist()
+        decoded = topics.decode_filings(df.filter(F.col("topic") == FILINGS_TOPIC)).persist()
         try:
+            write_batch(topics.quarantine(decoded), f"{root}/quarantine", batch_id)
             day = F.lit(processing_date).cast("date") if processing_date else F.current_date()
-            status = topics.message_status(df).join(
-                df.select("topic", "partition", "offset", "timestamp"), ["topic", "partition", "offset"]
-            )
             ledger = read_batches(wh.spark, f"{root}/gate_ledger")
-            admitted = gate.admitted(status, ledger, day=day)
-            keep = df.join(admitted.select("partition", "offset"), ["partition", "offset"], "left_semi")
-            records, bad = topics.consume_filings(keep)
-            write_batch(bad, f"{root}/quarantine", batch_id)
+            admitted = gate.admitted(decoded, ledger, day=day)
+            keep = decoded.join(admitted.select("partition", "offset"), ["partition", "offset"], "left_semi")
+            records = topics.explode_records(keep, FACT_COLUMNS)
             n = wh.load("raw_company_financials", records.select(*FACT_COLUMNS))
             if n > 0:
                 layers.publish_stocks(wh, wh.read("raw_company_financials"))
                 write_batch(gate.ledger_rows(admitted), f"{root}/gate_ledger", batch_id)
             return n
         finally:
-            df.unpersist()
+            decoded.unpersist()
 
     return run_available(stream, handle, f"{root}/checkpoint", "replace_mode_consumer")
 
 
-def _gated(df: DataFrame, wh: Warehouse, root: str, batch_id: int) -> DataFrame:
-    status = topics.message_status(df).join(
-        df.select("topic", "partition", "offset", "timestamp"), ["topic", "partition", "offset"]
-    )
+def _gated(decoded: DataFrame, wh: Warehouse, root: str, batch_id: int) -> DataFrame:
+    """The decoded messages that the daily gate admits; undecodable ones neither pass nor close it."""
     ledger = read_batches(wh.spark, f"{root}/gate_ledger", before=batch_id)
-    admitted = gate.admitted(status, ledger)
+    admitted = gate.admitted(decoded, ledger)
     write_batch(admitted, f"{root}/gate_admitted", batch_id)
-    return df.join(admitted.select(F.col("dataset").alias("topic"), "partition", "offset"),
-                   ["topic", "partition", "offset"], "left_semi")
+    return decoded.join(admitted.select(F.col("dataset").alias("topic"), "partition", "offset"),
+                        ["topic", "partition", "offset"], "left_semi")
 
 
-def _close_gate(df: DataFrame, wh: Warehouse, root: str, batch_id: int) -> None:
+def _close_gate(wh: Warehouse, root: str, batch_id: int) -> None:
     admitted = wh.spark.read.parquet(_epoch_path(f"{root}/gate_admitted", batch_id))
     write_batch(gate.ledger_rows(admitted), f"{root}/gate_ledger", batch_id)
 
