@@ -85,8 +85,8 @@ def incremental_consume(stream: DataFrame, root: str) -> StreamRun:
     out = f"{root}/messages"
 
     def handle(df: DataFrame, batch_id: int) -> int:
-        status = topics.message_status(df)
-        write_batch(status, out, batch_id)
+        write_batch(topics.message_status(df).drop("timestamp"), out, batch_id)
+        status = df.sparkSession.read.parquet(_epoch_path(out, batch_id))
         quarantined = status.filter(F.col("status") == topics.STATUS_QUARANTINED).select(
             "topic", "partition", "offset", F.lit("not_a_json_array").alias("reason")
         )
