@@ -147,15 +147,8 @@ class Codec:
         return found
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
-        """Token ids of whole texts, looked up for a few megabytes of text at a time."""
-        out: list[np.ndarray] = []
-        start = size = 0
-        for end, text in enumerate(texts, 1):
-            size += len(text)
-            if size >= BLOCK_CHARS or end == len(texts):
-                out += [np.frombuffer(packed, dtype=np.int32) for packed in self._encode_block(texts[start:end])]
-                start, size = end, 0
-        return out
+        """Token ids of whole texts."""
+        return [np.frombuffer(packed, dtype=np.int32) for packed in self._encode_block(texts)]
 
     def _encode_block(self, texts: Sequence[str]) -> list[bytes]:
         """A single space between two other characters always starts a new piece, so texts are cut there
@@ -208,6 +201,19 @@ class Codec:
         return self.piece_bytes[np.arange(sizes.sum()) + np.repeat(shift, sizes)].tobytes()
 
 
+def blocks(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    """``texts`` in order, as lists of about ``BLOCK_CHARS`` characters of whole texts; null counts as empty."""
+    block, size = [], 0
+    for text in texts:
+        block.append(text or "")
+        size += len(block[-1])
+        if size >= BLOCK_CHARS:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
 @lru_cache(maxsize=2)
 def _codec(rank_file: bytes) -> Codec:
     return Codec(rank_file)
@@ -229,8 +235,8 @@ def encode(docs: DataFrame, ranks, text: str = "text", tokens: str = "tokens", d
     @F.pandas_udf("tokens array<int>, decoded binary")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = _codec(ranks.value)
-        for texts in batches:
-            ids = codec.encode([t or "" for t in texts])
+        for block in chain.from_iterable(map(blocks, batches)):
+            ids = codec.encode(block)
             yield pd.DataFrame({"tokens": pd.Series(ids, dtype=object), "decoded": pd.Series(map(codec.decode, ids), dtype=object)})
 
     coded = docs.withColumn("_coded", run(F.col(text)))
