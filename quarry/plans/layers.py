@@ -86,13 +86,16 @@ def refresh_stocks(wh: Warehouse, raw: DataFrame, new_raw: DataFrame) -> None:
 
 
 def refresh_weather(wh: Warehouse, raw: DataFrame, new_raw: DataFrame) -> None:
-    """As :func:`refresh_stocks` for the hourly mart."""
+    """As :func:`refresh_stocks` for the hourly mart.
+
+    An hour gets new rows only if it had none, or if they come from an earlier
+    message than its old ones; either way they take the place of its old row.
+    """
     wh.view("stg_weather_hourly", staging.stg_weather_hourly(raw))
     if wh.exists("fct_weather_hourly"):
         fresh = staging.stg_weather_hourly(new_raw)
-        merged = dedup.keep_first(
-            wh.read("fct_weather_hourly").unionByName(fresh), dedup.WEATHER_KEYS, dedup.weather_order()
-        )
+        others = wh.read("fct_weather_hourly").join(fresh.select(*dedup.WEATHER_KEYS), dedup.WEATHER_KEYS, "left_anti")
+        merged = dedup.keep_first(others.unionByName(fresh), dedup.WEATHER_KEYS, dedup.weather_order())
     else:
         merged = dedup.fct_weather_hourly(staging.stg_weather_hourly(raw))
     wh.replace("fct_weather_hourly", merged)

@@ -55,7 +55,7 @@ def _weather(spark: SparkSession, data_dir: str, job: str) -> tuple[consumers.Ra
 def stream_dedup_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records appended to the raw hourly table from the forecast stream, with their coordinates."""
     raw, _, _ = _weather(spark, data_dir, "stream_dedup_append")
-    app = consumers.read_batches(spark, raw.appended)
+    app = raw.added()
     cols = ["partition", "offset", "pos", *RAW_HOURLY_COLUMNS]
     if app is None:
         return spark.createDataFrame(

@@ -100,7 +100,12 @@ def incremental_consume(stream: DataFrame, root: str) -> StreamRun:
 
 
 class RawHourly:
-    """The raw hourly table: stored base rows plus rows appended by the consumer."""
+    """The raw hourly table: stored base rows plus rows appended by the consumer.
+
+    Appended rows keep their message's coordinates. Where a message turns up
+    after later ones, the rows that it should have kept out are still stored,
+    but :meth:`added` leaves them out, so the order of arrival changes nothing.
+    """
 
     def __init__(self, spark: SparkSession, base_path: str | None, root: str):
         self.spark = spark
@@ -112,12 +117,16 @@ class RawHourly:
             return self.spark.createDataFrame([], RAW_WEATHER)
         return read_table_or_empty(self.spark, self.base_path, RAW_WEATHER)
 
-    def rows(self, before: int | None = None) -> DataFrame:
-        base = self.base()
-        app = read_batches(self.spark, self.appended, before)
-        if app is None:
+    def added(self) -> DataFrame | None:
+        """Appended rows with their coordinates, each site-hour from its earliest message; None when nothing yet."""
+        app = read_batches(self.spark, self.appended)
+        return None if app is None else weather_ingest.first_message_rows(app)
+
+    def rows(self) -> DataFrame:
+        base, added = self.base(), self.added()
+        if added is None:
             return base
-        return union_batches([base, app.select(*[f.name for f in RAW_WEATHER.fields])])
+        return union_batches([base, added.select(*[f.name for f in RAW_WEATHER.fields])])
 
 
 def weather_consumer(
@@ -142,8 +151,9 @@ def weather_consumer(
             )
             firsts = weather_ingest.first_message_rows(encoded).persist()
             try:
-                new = weather_ingest.unseen_rows(firsts, raw.rows(before=batch_id))
-                write_batch(new.drop("timestamp"), raw.appended, batch_id)
+                new = weather_ingest.unseen_rows(firsts, raw.base())
+                held = read_batches(spark, raw.appended, before=batch_id)
+                write_batch(new if held is None else weather_ingest.earlier_rows(new, held), raw.appended, batch_id)
             finally:
                 firsts.unpersist()
             n = read_batches(spark, raw.appended).filter(F.col("batch_id") == batch_id).count()

@@ -40,7 +40,7 @@ def test_weather_stream_restarts_and_replays_add_nothing(spark, sf001):
     for part in _deliveries(msgs, 3):
         land(spark.createDataFrame(part, TOPIC_MESSAGE), f"{root}/landing")
         consumers.weather_consumer(topic_stream(spark, ["forecast-hourly"], folder=f"{root}/landing"), raw, wh, root)
-    appended = consumers.read_batches(spark, raw.appended).drop("batch_id")
+    appended = raw.added()
     one_shot = streams.stream_dedup_append(spark, sf001)
     assert sorted(appended.select(*one_shot.columns).collect()) == sorted(one_shot.collect())
     from quarry.operators import dedup, staging
@@ -51,7 +51,23 @@ def test_weather_stream_restarts_and_replays_add_nothing(spark, sf001):
     land(msgs, f"{root}/landing")
     run = consumers.weather_consumer(topic_stream(spark, ["forecast-hourly"], folder=f"{root}/landing"), raw, wh, root)
     assert sum(run.rows.values()) == 0
-    assert consumers.read_batches(spark, raw.appended).count() == appended.count()
+    assert raw.added().count() == one_shot.count()
+
+
+def test_weather_stream_ignores_the_order_and_split_of_deliveries(spark, sf0001):
+    msgs = spark.read.parquet(f"{sf0001}/topic_messages.parquet").filter(F.col("topic") == "forecast-hourly")
+    found = []
+    for parts in (1, 2, 6):
+        root = new_run_dir(spark, "test_weather_order")
+        wh = Warehouse(spark, root=f"{root}/wh")
+        raw = consumers.RawHourly(spark, None, root)
+        for part in reversed(_deliveries(msgs, parts)):
+            land(spark.createDataFrame(part, TOPIC_MESSAGE), f"{root}/landing")
+            consumers.weather_consumer(topic_stream(spark, ["forecast-hourly"], folder=f"{root}/landing"), raw, wh, root)
+        rows = raw.added().drop("batch_id")
+        found.append((sorted(map(repr, rows.select(*sorted(rows.columns)).collect())),
+                      sorted(map(repr, wh.read("fct_weather_hourly").collect()))))
+    assert found[0][0] and found[0] == found[1] == found[2]
 
 
 def test_incremental_consume_resumes_from_checkpoint(spark, sf001):
