@@ -6,6 +6,9 @@ The flow, a table of at most (old + new) transfers, is solved on the driver;
 everything per row runs on Spark. Each old shard's rows are laid out in order
 of falling size, so its transfers, which are consecutive stretches of that
 order, are cut where rows are small and shard sizes come out nearly equal.
+
+The whole rows then move once: a stretch is known by its first and last row, so
+each document finds its new shard by itself, without a join by identifier.
 """
 
 from __future__ import annotations
@@ -95,7 +98,8 @@ def plan_moves(rows: DataFrame, old_shards: int, new_shards: int) -> DataFrame:
 
     ``rows`` has an int ``old_shard`` from 0, a long ``size`` in bytes and a
     column ``kin`` that keeps like rows together; other columns are carried
-    along. Adds ``shard`` and ``slot``, gapless from 0 in each shard. Rows may
+    along. A unique column ``row``, if there is one, orders rows that are alike
+    in all of these. Adds ``shard`` and ``slot``, gapless from 0 in each shard. Rows may
     repeat; no rows give no rows.
 
     Rows are range-partitioned by shard and size and stored once. Positions are
@@ -103,9 +107,11 @@ def plan_moves(rows: DataFrame, old_shards: int, new_shards: int) -> DataFrame:
     holds a whole shard.
     """
     spark = rows.sparkSession
-    order = [F.col("old_shard"), F.col("size").desc(), F.col("kin"), F.col("_row")]
+    if "row" not in rows.columns:
+        return plan_moves(rows.withColumn("row", F.monotonically_increasing_id()), old_shards, new_shards).drop("row")
+    order = [F.col("old_shard"), F.col("size").desc(), F.col("kin"), F.col("row")]
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.withColumn("_row", F.monotonically_increasing_id()).repartitionByRange(parts, *order)
+    ranged = rows.repartitionByRange(parts, *order)
     laid = stored(ranged.withColumn("_part", F.spark_partition_id()), "shard_rows")
 
     sums = laid.groupBy("old_shard", "_part").agg(F.sum("size").alias("bytes"))
@@ -133,7 +139,7 @@ def plan_moves(rows: DataFrame, old_shards: int, new_shards: int) -> DataFrame:
     counts = placed.groupBy("shard", "_part").agg(F.count(F.lit(1)).alias("n"))
     offsets = _before(counts, ["shard"], "_part", "n", "_offset").drop("n")
     return placed.join(F.broadcast(offsets), ["shard", "_part"]).withColumn(
-        "slot", F.col("_offset") + F.col("_local")).drop("_part", "_row", "_offset", "_local")
+        "slot", F.col("_offset") + F.col("_local")).drop("_part", "_offset", "_local")
 
 
 def old_shard_of(text: Column, shards: int = OLD_SHARDS) -> Column:
@@ -146,29 +152,62 @@ def stored_size(text: Column) -> Column:
     return (F.coalesce(F.octet_length(text), F.lit(0)) + ROW_OVERHEAD).cast("long")
 
 
-def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place after growing from 32 hashed shards to 40 of equal bytes."""
+def _checksum(text: str) -> Column:
+    return F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32")
+
+
+def laid_out(docs: DataFrame, row: Column, old_shards: int) -> DataFrame:
+    """Each row of ``docs`` as the struct ``doc``, with the columns that :func:`plan_moves` reads.
+
+    ``row`` is unique and has the same value whenever ``docs`` is read.
+    """
     text = F.col("text")
-    rows = read_table(spark, data_dir, "documents").select(
-        "doc_id", stored_size(text).alias("size"),
-        F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
-        old_shard_of(text).alias("old_shard"), F.xxhash64(text).alias("kin"),
-    )
-    return plan_moves(rows, OLD_SHARDS, NEW_SHARDS).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"), "old_shard",
+    return docs.select(
+        F.struct(*[F.col(c) for c in docs.columns]).alias("doc"), stored_size(text).alias("size"),
+        old_shard_of(text, old_shards).alias("old_shard"), F.xxhash64(text).alias("kin"), row.alias("row"),
     )
 
 
-def rewrite_shards(docs: DataFrame, places: DataFrame, key: Sequence[str]) -> str:
-    """Write the shards whose rows change and return their new folder, with one sub-folder ``shard=N`` each.
+def rewrite_shards(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Write the shards whose rows change and return the documents in the new files, with ``shard`` and ``slot``.
 
-    ``places`` has the columns of ``key``, ``old_shard`` and ``shard``. A shard
-    that neither gives nor takes rows keeps its files and is not written.
+    ``rows`` comes from :func:`laid_out` and ``places`` from :func:`plan_moves`
+    of the same rows. Every row is written once, whatever its identifier. A
+    shard that neither gives nor takes rows keeps its files and is not written.
+    The new folder has one sub-folder ``shard=N`` for each written shard;
+    ``slot`` is a document's position in its shard's files.
     """
-    moved = places.where("old_shard != shard")
+    spark = rows.sparkSession
+    key = F.struct((-F.col("size")).alias("size"), "kin", "row")
+    stretches = stored(places.groupBy("old_shard", "shard").agg(F.min(key).alias("first"), F.max(key).alias("last")), "shard_stretches")
+    moved = stretches.where("old_shard != shard")
     changed = moved.select(F.col("old_shard").alias("shard")).union(moved.select("shard")).distinct()
-    rows = docs.join(places.join(F.broadcast(changed), "shard", "left_semi").select(*key, "shard"), list(key))
-    path = new_run_dir(docs.sparkSession, "llm/shards")
-    rows.write.partitionBy("shard").parquet(path)
-    return path
+    taken = stretches.join(F.broadcast(changed), "shard", "left_semi")
+    order = [F.col("shard"), F.col("old_shard"), F.col("size").desc(), F.col("kin"), F.col("row")]
+    dealt = (
+        rows.join(F.broadcast(taken), "old_shard").where(key.between(F.col("first"), F.col("last"))).drop("first", "last")
+        .repartitionByRange(*order).sortWithinPartitions(*order).select("doc.*", "shard")
+    )
+    path = new_run_dir(spark, "llm/shards")
+    dealt.write.partitionBy("shard").parquet(path)
+
+    files = spark.read.schema(dealt.schema).parquet(path).select(
+        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_at"))
+    counts = files.groupBy("shard", "_file").agg(F.count(F.lit(1)).alias("n"))
+    offsets = _before(counts, ["shard"], "_file", "n", "_offset").drop("n")
+    return files.join(F.broadcast(offsets), ["shard", "_file"]).withColumn("slot", F.col("_offset") + F.col("_at")).drop(
+        "_file", "_at", "_offset")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow the documents from 32 hashed shards to 40 of equal bytes; every document as its shard now holds it."""
+    docs = read_table(spark, data_dir, "documents")
+    rows = laid_out(docs, F.struct("_metadata.file_path", "_metadata.row_index"), OLD_SHARDS)
+    places = plan_moves(rows.select("doc.doc_id", _checksum("doc.text"), "size", "old_shard", "kin", "row"), OLD_SHARDS, NEW_SHARDS)
+    written = rewrite_shards(rows, places)
+    untouched = places.join(F.broadcast(written.select("shard").distinct()), "shard", "left_anti")
+    columns = ["doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+               F.lit(None).cast("int").alias("grown_shard"), "old_shard"]
+    text = F.col("text")
+    found = written.select("doc_id", stored_size(text).alias("size"), _checksum("text"), "shard", "slot", old_shard_of(text).alias("old_shard"))
+    return found.select(*columns).union(untouched.select(*columns))

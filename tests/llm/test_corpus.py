@@ -168,12 +168,22 @@ def test_shards_are_even_and_gapless_and_only_changed_ones_are_written(spark):
         assert sorted(r["slot"] for r in found if r["shard"] == shard) == list(range(sum(r["shard"] == shard for r in found)))
     totals = [sum(r["size"] for r in found if r["shard"] == s) for s in range(4)]
     assert max(totals) - min(totals) <= max(r["size"] for r in found)
-    written = spark.read.parquet(resharding.rewrite_shards(docs, placed, ["doc_id"]))
+    laid = resharding.laid_out(docs, F.col("doc_id"), 3)
+    written = resharding.rewrite_shards(laid, resharding.plan_moves(laid.drop("doc"), 3, 4))
     changed = {s for r in found if r["old_shard"] != r["shard"] for s in (r["old_shard"], r["shard"])}
     assert written.count() == sum(r["shard"] in changed for r in found)
     assert resharding.plan_moves(rows.limit(0), 3, 4).count() == 0
 
 
+def test_document_shards_are_read_from_the_written_files(spark, tmp_path):
+    docs = documents(spark, [*ODD, *[prose(i, 30) for i in range(200)]]).withColumn("doc_id", F.expr("nullif(doc_id % 50, 0)"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    shards = resharding.document_shards(spark, str(tmp_path))
+    assert any("/llm/shards/" in f for f in shards.inputFiles())
+    expected = docs.selectExpr("doc_id", "crc32(CAST(coalesce(text, '') AS BINARY)) AS text_crc32")
+    assert shards.count() == docs.count() and shards.select("doc_id", "text_crc32").exceptAll(expected).isEmpty()
+
+
 def test_article_text_of_pages(spark):
     def page(i):
         return (f"<html><head><title>T</title><script>var a='</p>'</script></head><body><nav><a href=/>Home</a></nav>"
