@@ -175,6 +175,17 @@ def test_shards_are_even_and_gapless_and_only_changed_ones_are_written(spark):
     assert resharding.plan_moves(rows.limit(0), 3, 4).count() == 0
 
 
+def test_rewritten_shards_hold_every_row_once(spark):
+    texts = [*ODD, *[prose(i % 7, 30) for i in range(90)]]
+    docs = documents(spark, texts).withColumn("doc_id", F.expr("CASE WHEN doc_id % 5 > 0 THEN doc_id % 4 END"))
+    laid = resharding.laid_out(docs.withColumn("at", F.monotonically_increasing_id()), F.col("at"), 3)
+    places = resharding.plan_moves(laid.select("doc.at", "size", "old_shard", "kin", "row"), 3, 4)
+    written = resharding.rewrite_shards(laid, places)
+    changed = {s for r in places.where("old_shard != shard").collect() for s in (r["old_shard"], r["shard"])}
+    assert changed == {0, 1, 2, 3} and written.drop("at", "shard", "slot").exceptAll(docs).isEmpty() and written.count() == len(texts)
+    assert {(r["at"], r["shard"], r["slot"]) for r in written.collect()} == {(r["at"], r["shard"], r["slot"]) for r in places.collect()}
+
+
 def test_document_shards_are_read_from_the_written_files(spark, tmp_path):
     docs = documents(spark, [*ODD, *[prose(i, 30) for i in range(200)]]).withColumn("doc_id", F.expr("nullif(doc_id % 50, 0)"))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
