@@ -19,7 +19,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_spread_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, each widespread line left only where it occurs first."""
+    """All documents, each widespread line and repeated passage left only where it occurs first."""
     return line_dedup.without_spread_lines(docs)
 
 

@@ -5,6 +5,9 @@ merges a HyperLogLog sketch of the sites per line hash; lines whose estimate is
 near the threshold get an exact distinct count, so the sketch's error decides
 nothing. A line that is spread widely enough is boilerplate: its first document
 keeps it and all others lose it, so no text vanishes from the corpus.
+
+Short lines recur by chance, long ones don't: a line of over 50 words is a
+repeated passage as soon as different texts on two sites carry it.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from quarry.llm.storage import stored
 from quarry.sources.tables import read_table
 
 MIN_SITES = 10
+LONG_WORDS = 50
 SKETCH_BITS = 12
 
 # Estimates within this share of the threshold are counted exactly; a sketch of 2^12 cells errs by 1.6 % on average.
@@ -23,44 +27,54 @@ NEAR = 0.1
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Nonblank lines, one row each: the document's key, the line's place, its hash without outer spaces, its site."""
+    """Nonblank lines, one row each: the document's key, the line's place, its hash without outer spaces, its site, and if it is long."""
+    # More than n words take more than 2n characters, which is quicker to see.
+    is_long = F.when(F.length("line") > 2 * LONG_WORDS, F.size(F.split(F.trim("line"), r"\s+")) > LONG_WORDS).otherwise(False)
     split = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "source", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     return split.where(F.trim("line") != "").select(
         "doc_id", "text_hash", "at", F.xxhash64(F.trim("line")).alias("line_hash"),
-        F.coalesce("source", F.lit("")).alias("site"),
+        F.coalesce("source", F.lit("")).alias("site"), is_long.alias("long"),
     )
 
 
 def spread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """Hashes of the lines on at least ``min_sites`` distinct sites, with their ``first`` document and place."""
+    """Hashes of the lines to remove, with their ``first`` document and place.
+
+    ``wide`` lines are on at least ``min_sites`` distinct sites. The others are
+    long lines that different texts on two sites or more carry.
+    """
+    differ = lambda c: F.min(c) < F.max(c)
+    low, high = min_sites * (1 - NEAR) - 1, min_sites * (1 + NEAR) + 1
     sketched = stored(
         lines.groupBy("line_hash").agg(
             F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"),
             F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash", "at")).alias("first"),
-        ).where(F.col("sites") >= min_sites * (1 - NEAR) - 1),
+            (F.bool_or("long") & differ("site") & differ("text_hash")).alias("repeated"),
+        ).where((F.col("sites") >= low) | F.col("repeated")),
         "line_sketches",
     )
-    sure = F.col("sites") > min_sites * (1 + NEAR) + 1
-    near = sketched.where(~sure)
+    near = sketched.where(F.col("sites").between(low, high))
     exact = lines.join(near.select("line_hash"), "line_hash", "left_semi").select("line_hash", "site").distinct()
     exact = exact.groupBy("line_hash").count().where(F.col("count") >= min_sites)
-    return sketched.where(sure).select("line_hash", "first").union(
-        near.join(exact, "line_hash").select("line_hash", "first"))
+    wide = (F.col("sites") > high) | F.col("count").isNotNull()
+    return sketched.join(exact, "line_hash", "left").withColumn("wide", wide).where("wide OR repeated").select("line_hash", "first", "wide")
 
 
 def without_spread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """``docs`` with every widespread line left only where it occurs first.
+    """``docs`` with every widespread line and every repeated passage left only where it occurs first.
 
     Sites are the values of ``source``; a null source is a site of its own. The
-    first occurrence is the one with the smallest ``doc_id``, then place.
+    first occurrence is the one with the smallest ``doc_id``, then place. A
+    passage on fewer than ``min_sites`` sites also stays in exact copies of its
+    first document, so that they remain recognisable as copies.
     Documents that lose all their lines stay with an empty text; texts that
     lose none, also null and blank ones, are unchanged. ``n_chars`` follows the
     text. All columns and rows stay.
     """
     lines = stored(_lines(docs), "lines")
     spread = stored(spread_lines(lines, min_sites), "spread_lines")
-    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash")) & (
-        F.col("at") == F.col("first.at"))
+    is_first = (~F.col("wide") | F.col("doc_id").eqNullSafe(F.col("first.doc_id"))) & (
+        F.col("text_hash") == F.col("first.text_hash")) & (F.col("at") == F.col("first.at"))
     lost = lines.join(spread, "line_hash").where(~is_first).groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("_lost"))
     lost = stored(lost.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"}), "lost_lines")
     joined = docs.join(lost, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left")
@@ -73,5 +87,5 @@ def without_spread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFra
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without widespread lines."""
+    """All documents without widespread lines and repeated passages."""
     return without_spread_lines(read_table(spark, data_dir, "documents"))

@@ -111,6 +111,16 @@ def test_spread_lines_stay_where_they_occur_first(spark):
     assert line_dedup.without_spread_lines(docs.limit(0)).count() == 0
 
 
+def test_long_passages_on_few_sites_stay_once(spark):
+    passages = {k: prose(k, 51) for k in range(2, 10)}
+    texts = [f"start {k} {i}\n{passage}\nend {i}" for k, passage in passages.items() for i in range(k)]
+    short, copy = prose(10, 50), f"title\n{prose(11, 60)}"
+    docs = documents(spark, [*texts, f"a\n{short}", f"b\n{short}", copy, copy])
+    found = [r["text"] for r in line_dedup.without_spread_lines(docs).orderBy("doc_id").collect()]
+    assert found[:len(texts)] == [t if t.split("\n")[0].endswith(" 0") else "\n".join(t.split("\n")[::2]) for t in texts]
+    assert found[len(texts):] == [f"a\n{short}", f"b\n{short}", copy, copy]
+
+
 def test_overlaps_equal_a_window_search(spark):
     item = prose(7, 25)
     inner = " ".join(item.split()[5:17])
