@@ -3,7 +3,8 @@
 Pages of a host come from few templates. Each page's DOM is reduced to a
 skeleton in which siblings of one kind are one node, and the skeletons of a host
 are aligned by simple tree matching into one wrapper tree. A wrapper node with
-the same text on all pages is template; nodes whose text varies are slots. The
+the same text on all pages is template; nodes whose text varies are slots.
+Copies of one page count once, and inline elements belong to their block. The
 article is the text in the slots, without the parts whose element or class says
 that they are menus, adverts, notices, forms or comments.
 
@@ -56,11 +57,22 @@ OTHER_PART = re.compile(
     r"share|sharing|social|related|popup|modal|newsletter|subscribe|login|search)(?:[ _-]|$)"
 )
 
-# A text is template once this many pages of a host carry it and none another in its place.
+# A text is template once this many pages of a host with different main texts carry it and none another in its place.
 TEMPLATE_PAGES = 5
 KEPT_HOSTS = 2_000
 
 
+def is_inline(label: str) -> bool:
+    return label.split(" ", 1)[0] in INLINE
+
+
+def add_pages(seen: list[int], more: list[int]) -> None:
+    """Add checksums to ``seen`` until there are enough to tell a template."""
+    for page in more:
+        if len(seen) < TEMPLATE_PAGES and page not in seen:
+            seen.append(page)
+
+
 class Page:
     """Skeleton of one page: each node's label and parent, and the texts in page order."""
 
@@ -114,16 +126,23 @@ class Page:
         return "\n".join(f"{p} {label}" for p, label in zip(self.parents, self.labels))
 
     def tree(self) -> tuple[list, list[list]]:
-        """Wrapper tree of this page alone, and its nodes in order: ``[label, pages, low, high, children]``."""
-        nodes = [[label, 0, 0, 0, []] for label in self.labels]
+        """Wrapper tree of this page alone, and its nodes in order: ``[label, pages, low, high, children]``.
+
+        ``pages`` has the checksums of up to ``TEMPLATE_PAGES`` different main texts around the node.
+        """
+        nodes = [[label, [], 0, 0, []] for label in self.labels]
         for node, parent in zip(nodes[1:], self.parents[1:]):
             nodes[parent][4].append(node)
         return nodes[0], nodes
 
     def digests(self) -> dict[int, int]:
-        """Checksum of the text directly in each node."""
+        """Checksum of the text in each block, with that of its inline elements."""
+        blocks: list[int] = []
+        for node, (label, parent) in enumerate(zip(self.labels, self.parents)):
+            blocks.append(blocks[parent] if is_inline(label) else node)
         sums: dict[int, int] = {}
         for node, _, text in self.texts:
+            node = blocks[node]
             if not text.isspace():
                 sums[node] = zlib.crc32(text.strip().encode("utf-8", "replace"), sums.get(node, 0))
         return sums
@@ -156,13 +175,13 @@ def merge(wrapper: list, other: list) -> dict[int, list]:
         into = place[id(node)]
         if node[1]:
             into[2], into[3] = (min(into[2], node[2]), max(into[3], node[3])) if into[1] else (node[2], node[3])
-            into[1] += node[1]
+            add_pages(into[1], node[1])
         at = 0
         for child in node[4]:
             if id(child) in place:
                 at = next(i for i, x in enumerate(into[4]) if x is place[id(child)]) + 1
             else:
-                place[id(child)] = [child[0], 0, 0, 0, []]
+                place[id(child)] = [child[0], [], 0, 0, []]
                 into[4].insert(at, place[id(child)])
                 at += 1
             graft(child)
@@ -174,7 +193,7 @@ def merge(wrapper: list, other: list) -> dict[int, list]:
 def _page_wrappers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One wrapper per host for the pages of a task; handed on early when a task has very many hosts."""
     wrappers: dict[str, list] = {}
-    places: dict[tuple[str, str], list[list]] = {}
+    places: dict[tuple[str, str], tuple[list[list], list[str]]] = {}
 
     def rows() -> pd.DataFrame:
         return pd.DataFrame({"host": list(wrappers), "wrapper": [json.dumps(w) for w in wrappers.values()]}, dtype=object)
@@ -185,12 +204,15 @@ def _page_wrappers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             key = (host, page.shape())
             if key not in places:
                 tree, nodes = page.tree()
-                place = merge(wrappers.setdefault(host, ["html", 0, 0, 0, []]), tree)
-                places[key] = [place[id(n)] for n in nodes]
+                place = merge(wrappers.setdefault(host, ["html", [], 0, 0, []]), tree)
+                alone = _slots(tree)
+                places[key] = [place[id(n)] for n in nodes], [alone[id(n)] for n in nodes]
+            found, kinds = places[key]
+            main = [zlib.crc32(article(page, kinds).encode("utf-8", "replace"))]
             for at, digest in page.digests().items():
-                node = places[key][at]
+                node = found[at]
                 node[2], node[3] = (min(node[2], digest), max(node[3], digest)) if node[1] else (digest, digest)
-                node[1] += 1
+                add_pages(node[1], main)
         if len(wrappers) > KEPT_HOSTS:
             yield rows()
             wrappers, places = {}, {}
@@ -227,14 +249,16 @@ def _slots(wrapper: list) -> dict[int, str]:
             elif ARTICLE.search(node[0]):
                 kind = "article"
         kinds[id(node)] = kind
-        varies |= kind != "other" and node[1] > 0 and node[2] != node[3]
+        varies |= kind != "other" and node[2] != node[3]
         stack += [(child, kind) for child in node[4]]
-    stack = [wrapper]
+    stack = [(wrapper, False)]
     while stack and varies:
-        node = stack.pop()
-        if node[1] >= TEMPLATE_PAGES and node[2] == node[3] and not re.match(r"h[1-6]\b", node[0]):
+        node, template = stack.pop()
+        if not is_inline(node[0]):
+            template = len(node[1]) >= TEMPLATE_PAGES and node[2] == node[3] and not re.match(r"h[1-6]\b", node[0])
+        if template:
             kinds[id(node)] = "other"
-        stack += node[4]
+        stack += [(child, template) for child in node[4]]
     return kinds
 
 

@@ -226,6 +226,19 @@ def test_constant_nodes_outside_the_article_are_template(spark):
     assert sorted(r["text"] for r in texts.collect()) == [f"Story {i}" for i in range(6)]
 
 
+def articles(spark, bodies):
+    """Main texts of pages of one host with the given article contents."""
+    rows = [(i, "http://a.example/", f"<body><article>{body}</article></body>") for i, body in enumerate(bodies)]
+    texts = main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r["text"] for r in texts.orderBy("page_id").collect()]
+
+
+def test_copies_and_inline_elements_are_no_template(spark):
+    copied = ["<p>Copied story</p><table><tr><td>Unique figures</td></tr></table>"] * 5
+    cited = [f"<p>Story {i} by Stone <i>et al.</i> goes on</p><div>Read our guide</div>" for i in range(6)]
+    assert articles(spark, copied + cited) == ["Copied story\nUnique figures"] * 5 + [f"Story {i} by Stone et al. goes on" for i in range(6)]
+
+
 def test_licence_texts_match_in_any_spelling(spark):
     mit = licences.TEXTS["MIT"][0].upper().replace(", ", " ,\n")
     docs = documents(spark, [None, "", f"Copyright (c) 2020 A. Body\n{mit}", "intro\nReleased under the mit licence\nend", "MIT-like"])
