@@ -31,7 +31,7 @@ from quarry.sources.tables import read_table
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    |<(script|style|noscript|template|textarea|iframe|svg|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)
+    |<(script|style|textarea|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)
     |<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
     |<[!?/][^>]*>
     |([^<]+|<)""",
@@ -44,6 +44,12 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike"
     " strong sub sup time tt u var wbr".split()
 )
+# Elements within the flow of a text whose contents are no part of it.
+SKIPPED = frozenset("button noscript select svg template".split())
+# A control holds no other of its kind, so one that starts again before its end tag was never closed.
+CONTROL_TAG = {tag: re.compile(rf"<(/?){tag}\b", re.I) for tag in ("button", "select")}
+# Elements that cannot be in a drawing and so end one that was left open.
+NOT_DRAWN = frozenset("blockquote dl h1 h2 h3 h4 h5 h6 hr li ol p pre table ul div".split())
 # Elements that end when another of the listed ones starts beside them.
 ENDED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
@@ -85,19 +91,32 @@ class Page:
         for token in TOKEN.finditer(source or ""):
             text = token[5]
             if text is not None:
-                self.texts.append((stack[-1][1], block, text))
+                if stack[-1][1] is not None:
+                    self.texts.append((stack[-1][1], block, text))
                 continue
             tag = token[3]
             if tag is None:
                 continue
             tag = tag.lower()
-            if tag not in INLINE:
-                block += 1
             if token[2]:
                 at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
+                if tag not in INLINE and tag not in SKIPPED and stack[at][1] is not None:
+                    block += 1
                 if at:
                     del stack[at:]
                 continue
+            if stack[-1][1] is None and tag in NOT_DRAWN:
+                open_tags = [t for t, _ in stack]
+                if "svg" in open_tags and "foreignobject" not in open_tags:
+                    del stack[open_tags.index("svg"):]
+            if stack[-1][1] is None or tag in SKIPPED:
+                again = CONTROL_TAG[tag].search(source, token.end()) if tag in CONTROL_TAG else None
+                closed = tag not in CONTROL_TAG or (again and again[1])
+                if closed and tag not in VOID and not token[4].endswith("/"):
+                    stack.append((tag, None))
+                continue
+            if tag not in INLINE:
+                block += 1
             if tag in ("html", "body"):
                 continue
             if tag not in INLINE:

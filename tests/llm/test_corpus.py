@@ -239,6 +239,15 @@ def test_copies_and_inline_elements_are_no_template(spark):
     assert articles(spark, copied + cited) == ["Copied story\nUnique figures"] * 5 + [f"Story {i} by Stone et al. goes on" for i in range(6)]
 
 
+def test_drawings_and_controls_cut_nothing_around_them(spark):
+    bodies = [
+        "<p>One <svg width='1'/> two</p><p>three</p>", "<p>One <svg><g><text>drawn</text></g></svg> two</p><p>three</p>",
+        "<p>One <button>Share</p><p>two</p><p>three</p>", "<div><select><option>a<option>b</div><p>three</p><select></select>",
+        "<p>One</p><svg><path d='M0'><p>two</p>", "<p>One <button><b>Share</b></button> two</p>",
+    ]
+    assert articles(spark, bodies) == ["One two\nthree", "One two\nthree", "One Share\ntwo\nthree", "a\nb\nthree", "One\ntwo", "One two"]
+
+
 def test_licence_texts_match_in_any_spelling(spark):
     mit = licences.TEXTS["MIT"][0].upper().replace(", ", " ,\n")
     docs = documents(spark, [None, "", f"Copyright (c) 2020 A. Body\n{mit}", "intro\nReleased under the mit licence\nend", "MIT-like"])
