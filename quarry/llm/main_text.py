@@ -58,7 +58,7 @@ ENDED_BY = {
 
 ARTICLE = re.compile(r"^(?:article|main)\b|\b(?:article|main-content|post-content|entry-content|articlebody)\b")
 OTHER_PART = re.compile(
-    r"^(?:head|nav|footer|aside|form|menu|dialog|figcaption)\b|^[^ ]+ (?:.*[ _-])?(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|"
+    r"^(?:head|nav|footer|aside|form|menu|dialog)\b|^[^ ]+ (?:.*[ _-])?(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|"
     r"cookies?|consent|notices?|disclaimer|sidebar|menu|nav\w*|breadcrumbs?|footer|header|masthead|comments?|replies|respond|"
     r"share|sharing|social|related|popup|modal|newsletter|subscribe|login|search)(?:[ _-]|$)"
 )

@@ -248,6 +248,10 @@ def test_drawings_and_controls_cut_nothing_around_them(spark):
     assert articles(spark, bodies) == ["One two\nthree", "One two\nthree", "One Share\ntwo\nthree", "a\nb\nthree", "One\ntwo", "One two"]
 
 
+def test_captions_belong_to_the_article(spark):
+    assert articles(spark, ["<p>One</p><figure><img src=a.png><figcaption>A river</figcaption></figure><p>two</p>"]) == ["One\nA river\ntwo"]
+
+
 def test_licence_texts_match_in_any_spelling(spark):
     mit = licences.TEXTS["MIT"][0].upper().replace(", ", " ,\n")
     docs = documents(spark, [None, "", f"Copyright (c) 2020 A. Body\n{mit}", "intro\nReleased under the mit licence\nend", "MIT-like"])
