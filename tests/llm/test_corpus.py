@@ -259,6 +259,19 @@ def test_licence_texts_match_in_any_spelling(spark):
     assert {(2, None, "MIT"), (3, 1, "MIT")} <= found and not any(r[0] in (0, 1, 4) for r in found)
 
 
+def test_whole_licences_match_however_their_lines_break(spark):
+    bsd = {name: licences.TEXTS[name][-1] for name in ("BSD-2-Clause", "BSD-3-Clause")}
+    texts = [text.replace(" copyright ", "\ncopyright ") for text in bsd.values()]
+    names, folder = list(bsd), "/usr/share/common-licenses"
+    for name, file in {"Apache-2.0": "Apache-2.0", "GPL-3.0-only": "GPL-3", "MPL-2.0": "MPL-2.0"}.items():
+        if os.path.exists(f"{folder}/{file}"):
+            names.append(name)
+            with open(f"{folder}/{file}", encoding="utf-8") as text:
+                texts.append(text.read())
+    found = licences.licence_matches(documents(spark, texts)).where("line IS NULL").collect()
+    assert {r["doc_id"]: r["licence"] for r in found} == dict(enumerate(names))
+
+
 def test_clause_grammar_paths():
     grammar = toxicity.Grammar(frozenset({"fool", "oaf$"}))
     assert grammar.paths("You are a foolish man. Not an oaf! They said: hello") == ["insult+target", "insult+negated"]
