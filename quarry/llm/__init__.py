@@ -13,4 +13,7 @@ Every module holds one operator over DataFrames and a thin job function of
     simhash         near-duplicate classes of 64-bit fingerprints
     quality_rules   quality cutoffs with a guaranteed rate of false rejection
     decontaminate   benchmark passages inside documents
+    token_files     token ids in compressed, checksummed binary files
+    whitening       leading components of embeddings with unit variance
+    filter_audit    overlaps of document filters in every order
 """
