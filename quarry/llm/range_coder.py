@@ -16,9 +16,9 @@ from __future__ import annotations
 
 import numpy as np
 
-MAX_ROWS = 4096
+MAX_ROWS = 16384
 IDS_PER_ROW = 256
-PAIR_SLOTS = 1 << 20
+PAIR_SLOTS = 1 << 19
 PAIR_STEP = np.int32(40_503)  # spreads pairs of ids over the slots
 SURE = 8  # levels of confidence in a guess
 MIX_BITS, COUNT_BITS = 11, 20

@@ -21,6 +21,7 @@ repeated tasks leave no partial or double files.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -29,6 +30,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,6 +50,13 @@ KEPT_WORDS = 300_000
 MAGIC = b"QTOK"
 HEAD = struct.Struct("<4sIIIQQQQ")
 
+MARKS = r"[!-&(-/:-@\[-`{-~]*"  # ASCII punctuation but the apostrophe, which may belong to a word
+LATIN_WORD = re.compile(rf"({MARKS})([a-zß-öø-ÿ]*)({MARKS})")
+LATIN_SAMPLES = ["straße", "élève.", "(word)", "#*a--", "naïve,\"", "...", "þÿ&"]
+# Byte-level vocabularies write a byte that isn't a visible Latin-1 character as one from U+0100 on, in order.
+VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+VISIBLE_BYTES = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in VISIBLE)}
+
 
 class Block(NamedTuple):
     """One block without its coded ids, which are ``coded`` in the file's bytes."""
@@ -93,7 +103,10 @@ def unpack_blocks(content: bytes) -> Iterator[Block]:
 class WordEncoder:
     """Token ids by a tokenizer that never joins ids across white space.
 
-    Words are encoded once and remembered, up to a fixed number per worker.
+    Each block's distinct words are looked up or encoded once, and the texts
+    then put together from their ids. Words are remembered up to a fixed number
+    per worker. Words of common Latin letters and punctuation skip the slow
+    general preparation, if the tokenizer is found to lower-case and cut them.
     """
 
     def __init__(self, definition: str):
@@ -104,17 +117,55 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.vocabulary = self.tokenizer.get_vocab_size()
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.piece = lru_cache(KEPT_WORDS)(self._piece)
+        self.latin = [self._by_pieces(w) for w in LATIN_SAMPLES] == self._whole(LATIN_SAMPLES)
+
+    def _piece(self, piece: str) -> bytes:
+        visible = piece.encode().decode("latin-1").translate(VISIBLE_BYTES)
+        return np.array([t.id for t in self.tokenizer.model.tokenize(visible)], np.int32).tobytes()
+
+    def _by_pieces(self, word: str) -> bytes | None:
+        """Ids of a word of Latin letters between punctuation; None for any other."""
+        cut = LATIN_WORD.fullmatch(word)
+        return None if cut is None else b"".join([self.piece(p) for p in cut.groups() if p])
+
+    def _whole(self, words: list[str]) -> list[bytes]:
+        return [np.array(e.ids, np.int32).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct ``words``."""
+        found = list(map(self.words.get, words))
+        unseen = [i for i, ids in enumerate(found) if ids is None]
+        if len(self.words) + len(unseen) > KEPT_WORDS:
+            self.older, self.words = self.words, {}
+        rest = []
+        for i in unseen:
+            ids = self.older.get(words[i])
+            if ids is None and self.latin:
+                ids = self._by_pieces(words[i].lower())
+            if ids is None:
+                rest.append(i)
+            else:
+                found[i] = self.words[words[i]] = ids
+        for i, ids in zip(rest, self._whole([words[i] for i in rest])):
+            found[i] = self.words[words[i]] = ids
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed 32-bit ids of whole texts."""
-        cut = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
-        needed = set().union(*cut)
-        new = [w for w in needed if w not in self.words]
-        if len(self.words) + len(new) > KEPT_WORDS:
-            self.words = {w: ids for w, ids in self.words.items() if w in needed}
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.words[word] = np.array(found.ids, np.int32).tobytes()
-        return [b"".join(map(self.words.__getitem__, words)) for words in cut]
+        cut = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        coded = cut.flatten().dictionary_encode()
+        ids = self._ids(coded.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        starts, at = np.cumsum(sizes) - sizes, coded.indices.to_numpy()
+        counts = sizes[at]
+        stops = np.append(0, np.cumsum(counts))
+        places = np.repeat(starts[at] - stops[:-1], counts)
+        places += np.arange(stops[-1])
+        packed = np.frombuffer(b"".join(ids), np.int32)[places].tobytes()
+        ends = (4 * stops[cut.offsets.to_numpy()]).tolist()
+        return [packed[i:j] for i, j in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=2)

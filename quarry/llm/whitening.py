@@ -65,12 +65,16 @@ def moments(distinct: DataFrame) -> Moments:
     return Moments(sums[0].n if sums else 0, [r.total for r in sums])
 
 
-def centred_blocks(rows: DataFrame, fit: Moments) -> BlockMatrix:
-    """The vectors ``x`` less their mean as distributed blocks, each in the matrix row named by ``row``."""
+def centred_blocks(rows: DataFrame, fit: Moments, height: int) -> BlockMatrix:
+    """The vectors ``x`` less their mean as distributed blocks, each in the matrix row named by ``row``.
+
+    ``height`` is the number of matrix rows; giving it saves MLlib a pass over the vectors.
+    """
     sums = F.lit(fit.sums).cast("array<double>")
     centred = F.zip_with("x", sums, lambda x, s: (x * float(fit.n) - s) / float(fit.n))
     vectors = rows.select("row", array_to_vector(centred).alias("vector"))
-    return IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(vectors, "vector")).toBlockMatrix(BLOCK_ROWS, len(fit.sums))
+    matrix = IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(vectors, "vector"), height, len(fit.sums))
+    return matrix.toBlockMatrix(BLOCK_ROWS, len(fit.sums))
 
 
 def scatter(blocks: BlockMatrix) -> np.ndarray:
@@ -108,14 +112,15 @@ def whiten(embeddings: DataFrame, components: int = COMPONENTS) -> DataFrame:
     empty = spark.createDataFrame([], "vec_id long, component int, n long, deviation decimal(38,0), whitened double, explained double, identity_error double")
     if fit.n < 2:
         return empty
-    covariance = scatter(centred_blocks(distinct, fit)) / fit.n
+    height = rows.count()
+    covariance = scatter(centred_blocks(distinct, fit, height)) / fit.n
     values, axes = principal_axes(covariance, components)
     if not len(values):
         return empty
     matrix = axes / np.sqrt(values)
     block = Matrices.dense(*matrix.shape, matrix.reshape(-1, order="F").tolist())
     whitener = BlockMatrix(spark.sparkContext.parallelize([((0, 0), block)], 1), *matrix.shape)
-    projected = centred_blocks(rows, fit).multiply(whitener).toIndexedRowMatrix().rows
+    projected = centred_blocks(rows, fit, height).multiply(whitener).toIndexedRowMatrix().rows
     scores = stored(projected.map(lambda r: (r.index, r.vector.toArray().tolist())).toDF("row long, scores array<double>"), "scores")
 
     k = len(values)
