@@ -6,139 +6,24 @@ and then becomes the state; otherwise it is suppressed and the state stays.
 A clearing event (success, fresh check) that finds the state set emits one
 recovery and clears it; with no state it does nothing.
 
-A clear resets the machine, so the events between two clears (a *segment*)
-are independent of everything else. Segments are numbered by counting the
-clears before each event: counts are taken per (key, day) and turned into
-offsets with a prefix over days, so a key holding a large share of all events
-is split by day rather than windowed as a whole. The cooldown chain, which is
-sequential, restarts at every alert that comes a full cooldown after the
-previous one, so segments split further into independent *sessions*; the
-chain runs in a grouped pandas map over runs of consecutive sessions of one
-key (bounded in number), and recoveries are a join of clears with their
-segment's last sent alert.
+How this runs side by side over the days of one key is told in
+:mod:`quarry.operators.cooldown`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from quarry.functions.casts import micros_between
-from quarry.session import ship_package
+from quarry.operators.cooldown import cooldown_marks
 
 SEND = "send"
 SUPPRESS = "suppress"
 RECOVERY = "recovery"
 
 
-def segments(
-    events: DataFrame, keys: Sequence[str], ts: str, order_id: str, is_clear: str, drop_copies: bool = False
-) -> DataFrame:
-    """Adds ``seg``: the number of clearing events strictly before each event of its key.
-
-    Events are hash-partitioned once by (key, day); dropping repeated rows,
-    the per-day clear counts and the within-day running count all reuse that
-    partitioning, and only the small per-day counts move again.
-    """
-    ev = events.withColumn("_day", F.to_date(F.col(ts))).repartition(*keys, "_day")
-    if drop_copies:
-        ev = ev.dropDuplicates()
-    per_day = ev.groupBy(*keys, "_day").agg(F.sum(F.col(is_clear).cast("long")).alias("_n"))
-    offsets = per_day.withColumn(
-        "_off",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).drop("_n")
-    within = Window.partitionBy(*keys, "_day").orderBy(F.col(ts), F.col(order_id)).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    local = F.coalesce(F.sum(F.col(is_clear).cast("long")).over(within), F.lit(0))
-    return (
-        ev.join(offsets, [*keys, "_day"])
-        .withColumn("seg", (F.col("_off") + local).cast("long"))
-        .drop("_off")
-    )
-
-
-def sessions(alerts: DataFrame, keys: Sequence[str], ts: str, order_id: str, cooldown_us: int) -> DataFrame:
-    """Adds ``session``: a running number of chain restarts per key.
-
-    An alert starts a new session when it is the first of its segment or
-    comes at least the cooldown after the previous alert of the segment: it
-    is then sent whatever happened before (the last sent alert is no later
-    than the previous alert), so each session's chain is independent. The
-    previous alert is found within the (key, day) partition, or for a day's
-    first alert from the last alert of the key's earlier days.
-    """
-    by_day = Window.partitionBy(*keys, "_day").orderBy(F.col(ts), F.col(order_id))
-    prev_in_day = F.lag(F.struct(F.col(ts).alias("t"), F.col("seg").alias("s"))).over(by_day)
-    day_last = alerts.groupBy(*keys, "_day").agg(
-        F.max(F.struct(F.col(ts).alias("t"), F.col(order_id).alias("o"), F.col("seg").alias("s"))).alias("_last")
-    )
-    carry = day_last.select(
-        *keys,
-        "_day",
-        F.lag(F.struct(F.col("_last.t").alias("t"), F.col("_last.s").alias("s")))
-        .over(Window.partitionBy(*keys).orderBy("_day"))
-        .alias("_carry"),
-    )
-    with_prev = alerts.join(carry, [*keys, "_day"]).withColumn("_prev", F.coalesce(prev_in_day, F.col("_carry")))
-    gap_us = micros_between(F.col(ts), F.col("_prev.t"))
-    start = F.col("_prev").isNull() | (F.col("_prev.s") != F.col("seg")) | (gap_us >= F.lit(cooldown_us))
-    flagged = with_prev.withColumn("_start", start.cast("long")).drop("_carry", "_prev")
-    per_day = flagged.groupBy(*keys, "_day").agg(F.sum("_start").alias("_n"))
-    offsets = per_day.select(
-        *keys,
-        "_day",
-        F.coalesce(
-            F.sum("_n").over(Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_off"),
-    )
-    running = F.sum("_start").over(by_day.rowsBetween(Window.unboundedPreceding, 0))
-    return (
-        flagged.join(offsets, [*keys, "_day"])
-        .withColumn("session", (F.col("_off") + running).cast("long"))
-        .drop("_off", "_start")
-    )
-
-
-# Consecutive sessions of one key handled by one grouped-map call; a group
-# holds at most this many sessions, so its size stays bounded while the
-# per-call overhead is shared by many short sessions.
-SESSIONS_PER_GROUP = 512
-
-
-def _chain(cooldown_us: int, ts: str, order_id: str):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["session", ts, order_id], kind="mergesort")
-        t = pdf[ts].to_numpy(dtype="datetime64[us]").astype(np.int64).tolist()
-        segs = pdf["session"].to_numpy().tolist()
-        sent = [False] * len(t)
-        last = None
-        current = None
-        for i, v in enumerate(t):
-            if segs[i] != current:
-                current = segs[i]
-                last = None
-            if last is None or v - last >= cooldown_us:
-                sent[i] = True
-                last = v
-        pdf["action"] = np.where(np.array(sent, dtype=bool), SEND, SUPPRESS)
-        return pdf
-
-    return run
-
-
 def alert_actions(
     events: DataFrame,
     keys: Sequence[str],
@@ -156,19 +41,11 @@ def alert_actions(
     other events should be removed beforehand. Extra columns are kept. With
     ``drop_copies`` identical repeated rows count once.
     """
-    ship_package(events.sparkSession)
-    cooldown_us = cooldown_minutes * 60_000_000
-    seg = segments(events, keys, ts, order_id, is_clear, drop_copies)
-    alerts = sessions(seg.filter(F.col(is_alert)), keys, ts, order_id, cooldown_us).withColumn(
-        "_grp", F.floor(F.col("session") / F.lit(SESSIONS_PER_GROUP)).cast("long")
-    )
-    schema = T.StructType(alerts.schema.fields + [T.StructField("action", T.StringType())])
-    acted = alerts.groupBy(*keys, "_grp").applyInPandas(_chain(cooldown_us, ts, order_id), schema).drop(
-        "_grp", "session", "_day"
-    )
-    last_sent = acted.filter(F.col("action") == SEND).groupBy(*keys, "seg").agg(F.max(ts).alias("alerted_at"))
-    recoveries = seg.filter(F.col(is_clear)).join(last_sent, [*keys, "seg"])
-    return acted.drop("seg"), recoveries.drop("seg", "_day")
+    rows = events.filter(F.col(is_alert) | F.col(is_clear))
+    marked = cooldown_marks(rows.dropDuplicates() if drop_copies else rows, keys, ts, order_id, is_clear, cooldown_minutes)
+    action = F.when(F.col("sent"), SEND).otherwise(SUPPRESS)
+    acted = marked.filter(~F.col(is_clear)).withColumn("action", action).drop("sent", "alerted_at")
+    return acted, marked.filter(F.col("alerted_at").isNotNull()).drop("sent")
 
 
 def task_alerts(task_events: DataFrame, cooldown_minutes: int = 60) -> tuple[DataFrame, DataFrame]:
