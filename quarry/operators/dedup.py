@@ -54,6 +54,16 @@ def weather_order() -> list[Column]:
 WEATHER_KEYS = ["location_id", "observation_time"]
 
 
+def fact_part() -> Column:
+    """The part in which a fact is stored: the year its period ends in."""
+    return F.year("period_end")
+
+
+def hour_part() -> Column:
+    """The part in which an hour is stored: its day."""
+    return F.to_date("observation_time")
+
+
 def fct_company_financials(stg: DataFrame) -> DataFrame:
     """Annual fact mart: among 'FY' rows, the latest filing of each fact."""
     annual = stg.filter(F.col("fiscal_period") == "FY")
@@ -84,3 +94,8 @@ def fct_import_times(stg: DataFrame, keys: Sequence[str] = WEATHER_KEYS) -> Data
 def dim_company(fct: DataFrame) -> DataFrame:
     """Distinct (ticker, cik, entity_name) of the fact mart, compared exactly."""
     return fct.select("ticker", "cik", "entity_name").distinct()
+
+
+def company_years(fct: DataFrame) -> DataFrame:
+    """The companies of each year of the fact mart, from which :func:`dim_company` can be made."""
+    return fct.select(fact_part().alias("year"), "ticker", "cik", "entity_name").distinct()

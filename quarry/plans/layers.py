@@ -5,7 +5,8 @@ and ``dim_company`` (tables); weather publishes ``stg_weather_hourly`` (view)
 and ``fct_weather_hourly`` (table), always in that dependency order. A
 publish fully rebuilds the marts from the raw table; streaming consumers use
 the ``refresh_*`` variants, which merge only the newly loaded rows into the
-existing marts with the same result. The checks read the published objects,
+existing marts with the same result. The fact marts are stored by year and the
+hourly mart by day, so a refresh rewrites only what the new rows touch. The checks read the published objects,
 so the expensive dedup runs once per build.
 """
 
@@ -14,7 +15,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators import dedup, quality, staging
@@ -47,7 +49,7 @@ class Published:
 def publish_stocks(wh: Warehouse, raw: DataFrame) -> list[Published]:
     stg = wh.view("stg_company_financials", staging.stg_company_financials(raw))
     n_stg = stg.count()
-    n_fct = wh.replace("fct_company_financials", dedup.fct_company_financials(stg))
+    n_fct = wh.replace("fct_company_financials", dedup.fct_company_financials(stg), dedup.fact_part())
     n_dim = wh.replace("dim_company", dedup.dim_company(wh.read("fct_company_financials")))
     return [
         Published("stocks", 1, "stg_company_financials", "view", n_stg),
@@ -59,46 +61,59 @@ def publish_stocks(wh: Warehouse, raw: DataFrame) -> list[Published]:
 def publish_weather(wh: Warehouse, raw: DataFrame) -> list[Published]:
     stg = wh.view("stg_weather_hourly", staging.stg_weather_hourly(raw))
     n_stg = stg.count()
-    n_fct = wh.replace("fct_weather_hourly", dedup.fct_weather_hourly(stg))
+    n_fct = wh.replace("fct_weather_hourly", dedup.fct_weather_hourly(stg), dedup.hour_part())
     return [
         Published("weather", 1, "stg_weather_hourly", "view", n_stg),
         Published("weather", 2, "fct_weather_hourly", "table", n_fct),
     ]
 
 
-def refresh_stocks(wh: Warehouse, raw: DataFrame, new_raw: DataFrame) -> None:
-    """Bring the stocks marts up to date after ``new_raw`` was appended to ``raw``.
+def _values(part: Column, df: DataFrame) -> list:
+    """The parts that the rows of ``df`` belong to: a few years or days."""
+    return [r[0] for r in df.select(part).distinct().collect()]
+
+
+def refresh_stocks(wh: Warehouse, raw: DataFrame, new_raw: DataFrame) -> list:
+    """Bring the stocks marts up to date after ``new_raw`` was appended to ``raw``; returns the parts that changed.
 
     Keeping the first row under a total order is associative, so the new
     mart is the winner of (old mart + the new rows' candidates): the same
     result as a rebuild from the whole raw history, without re-reading it.
+    Only the years that the new facts belong to are read and written. The
+    company dimension is made from each year's distinct companies.
     """
     wh.view("stg_company_financials", staging.stg_company_financials(raw))
     fresh = dedup.fct_company_financials(staging.stg_company_financials(new_raw))
+    years = _values(dedup.fact_part(), fresh)
     if wh.exists("fct_company_financials"):
-        merged = dedup.keep_first(
-            wh.read("fct_company_financials").unionByName(fresh), dedup.FACT_KEYS, dedup.fact_order()
+        if not wh.exists("company_years"):
+            wh.replace("company_years", dedup.company_years(wh.read("fct_company_financials")), F.col("year"))
+        fresh = dedup.keep_first(
+            wh.read("fct_company_financials", years).unionByName(fresh), dedup.FACT_KEYS, dedup.fact_order()
         )
-    else:
-        merged = fresh
-    wh.replace("fct_company_financials", merged)
-    wh.replace("dim_company", dedup.dim_company(wh.read("fct_company_financials")))
+    wh.replace_parts("fct_company_financials", fresh, dedup.fact_part())
+    wh.replace_parts("company_years", dedup.company_years(wh.read("fct_company_financials", years)), F.col("year"))
+    wh.replace("dim_company", dedup.dim_company(wh.read("company_years")))
+    return years
 
 
-def refresh_weather(wh: Warehouse, raw: DataFrame, new_raw: DataFrame) -> None:
-    """As :func:`refresh_stocks` for the hourly mart.
+def refresh_weather(wh: Warehouse, raw: DataFrame, new_raw: DataFrame) -> list:
+    """As :func:`refresh_stocks` for the hourly mart, of which only the days with new hours are read and written.
 
     An hour gets new rows only if it had none, or if they come from an earlier
     message than its old ones; either way they take the place of its old row.
     """
     wh.view("stg_weather_hourly", staging.stg_weather_hourly(raw))
-    if wh.exists("fct_weather_hourly"):
-        fresh = staging.stg_weather_hourly(new_raw)
-        others = wh.read("fct_weather_hourly").join(fresh.select(*dedup.WEATHER_KEYS), dedup.WEATHER_KEYS, "left_anti")
-        merged = dedup.keep_first(others.unionByName(fresh), dedup.WEATHER_KEYS, dedup.weather_order())
-    else:
-        merged = dedup.fct_weather_hourly(staging.stg_weather_hourly(raw))
-    wh.replace("fct_weather_hourly", merged)
+    if not wh.exists("fct_weather_hourly"):
+        wh.replace("fct_weather_hourly", dedup.fct_weather_hourly(staging.stg_weather_hourly(raw)), dedup.hour_part())
+        return _values(dedup.hour_part(), wh.read("fct_weather_hourly"))
+    fresh = staging.stg_weather_hourly(new_raw)
+    days = _values(dedup.hour_part(), fresh)
+    held = wh.read("fct_weather_hourly", days)
+    others = held.join(fresh.select(*dedup.WEATHER_KEYS), dedup.WEATHER_KEYS, "left_anti")
+    merged = dedup.keep_first(others.unionByName(fresh), dedup.WEATHER_KEYS, dedup.weather_order())
+    wh.replace_parts("fct_weather_hourly", merged, dedup.hour_part())
+    return days
 
 
 def models(wh: Warehouse, domains: Sequence[str] = DOMAINS) -> dict[str, DataFrame]:

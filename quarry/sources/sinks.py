@@ -7,6 +7,12 @@ one case in which an empty batch leaves the stored rows as they are. Append adds
 files to the table folder and reports the rows written, counted in the same pass
 through an ``Observation``.
 
+A table may be stored in parts, one folder for each value of an expression over
+its rows. A part can then be replaced alone, and readers can pick parts, while
+the rows read are the same as without parts. Parts are swapped one after the
+other, so a reader may see new rows of one part beside old rows of another;
+jobs therefore only replace parts with results that a repeated run gives again.
+
 Folder names carry the time of writing, so an environment opened later on the
 same root finds each table's current rows without the former session's catalog.
 """
@@ -14,13 +20,17 @@ same root finds each table's current rows without the former session's catalog.
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import new_run_dir, new_run_id
 
 
+PART = "stored_part"
+
+
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
@@ -28,10 +38,31 @@ def _quote(name: str) -> str:
 def write_counted(df: DataFrame, path: str, mode: str) -> int:
     """Write ``df`` as Parquet at ``path`` and return the number of rows written."""
     obs = Observation(f"rows_{new_run_id()[:8]}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
+    in_parts = PART in df.columns
+    rows = df.hint("rebalance", PART) if in_parts else df
+    writer = rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
+    if in_parts:
+        writer = writer.partitionBy(PART).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
     return int(obs.get.get("rows", 0) or 0)
 
 
+def create_table(spark: SparkSession, table: str, path: str, df: DataFrame) -> None:
+    """Add the rows stored at ``path`` to the catalog as ``table``, with the columns of ``df``.
+
+    Parts are found by listing the folder, so that new ones need no further step.
+    """
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    parts = f"PARTITIONED BY ({PART})" if PART in df.columns else ""
+    tracked = "spark.sql.hive.manageFilesourcePartitions"
+    before = spark.conf.get(tracked)
+    spark.conf.set(tracked, "false")
+    try:
+        spark.sql(f"CREATE TABLE {_quote(table)} ({columns}) USING parquet {parts} LOCATION '{path}'")
+    finally:
+        spark.conf.set(tracked, before)
+
+
 def replace_table(spark: SparkSession, df: DataFrame, table: str, location: str, keep_if_empty: bool = False) -> int:
     """Replace the contents of catalog table ``table`` with ``df`` in one switch; returns the rows written.
 
@@ -42,11 +73,13 @@ def replace_table(spark: SparkSession, df: DataFrame, table: str, location: str,
     if keep_if_empty and exists and df.isEmpty():
         return 0
     n = write_counted(df, version, "errorifexists")
-    if exists:
+    if exists and (PART in df.columns) == (PART in spark.table(table).columns):
         spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{version}'")
         spark.catalog.refreshTable(table)
     else:
-        spark.catalog.createTable(table, path=version, source="parquet", schema=df.schema)
+        # The rows of a table with a given location stay where they are when its name is dropped.
+        spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")
+        create_table(spark, table, version, df)
     return n
 
 
@@ -103,17 +136,36 @@ class Warehouse:
         version = stored_version(self.spark, self.location(table))
         if version is None:
             return False
-        self.spark.catalog.createTable(self.name(table), path=version, source="parquet")
+        create_table(self.spark, self.name(table), version, self.spark.read.parquet(version))
         return True
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, parts: Sequence | None = None) -> DataFrame:
+        """The rows of ``table``, or of the given ``parts`` of a table stored in parts."""
         self.exists(table)
-        return self.spark.table(self.name(table))
-
-    def replace(self, table: str, df: DataFrame) -> int:
-        """Replace a derived table with ``df``, also when that has no rows."""
+        df = self.spark.table(self.name(table))
+        if parts is not None:
+            wanted = F.col(PART).isin([p for p in parts if p is not None])
+            df = df.filter(wanted | F.col(PART).isNull() if None in parts else wanted)
+        return df.drop(PART)
+
+    def replace(self, table: str, df: DataFrame, part: Column | None = None) -> int:
+        """Replace a derived table with ``df``, also when that has no rows; with ``part`` it is stored in parts."""
         self.exists(table)
-        return replace_table(self.spark, df, self.name(table), self.location(table))
+        rows = df if part is None else df.withColumn(PART, part)
+        return replace_table(self.spark, rows, self.name(table), self.location(table))
+
+    def replace_parts(self, table: str, df: DataFrame, part: Column) -> int:
+        """Replace those parts of ``table`` that ``df`` has rows of and leave the others; returns the rows written.
+
+        ``df`` may be made from the old rows of the same parts. A table stored without parts is rewritten once.
+        """
+        if not self.exists(table):
+            return self.replace(table, df, part)
+        if PART not in self.spark.table(self.name(table)).columns:
+            self.replace(table, self.read(table), part)
+        n = write_counted(df.withColumn(PART, part), stored_version(self.spark, self.location(table)), "overwrite")
+        self.spark.catalog.refreshTable(self.name(table))
+        return n
 
     def load(self, table: str, df: DataFrame) -> int:
         """Replace a raw table with a batch; a batch without rows leaves stored rows as they are."""
