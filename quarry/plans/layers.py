@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.operators import dedup, quality, staging
+from quarry.operators import check_counts, dedup, quality, staging
 from quarry.plans import marts
 from quarry.sources.sinks import Warehouse
 from quarry.sources.tables import read_table
@@ -116,6 +116,17 @@ def refresh_weather(wh: Warehouse, raw: DataFrame, new_raw: DataFrame) -> list:
     return days
 
 
+def count_checks(wh: Warehouse, model: str, rows: DataFrame, part: Column) -> None:
+    """Store the check counts of those parts of ``model`` that ``rows`` holds whole."""
+    wh.replace_parts(f"check_counts_{model}", check_counts.partial_counts(model, rows, part), F.col("part"))
+
+
+def count_mart_checks(wh: Warehouse, model: str, changed: Sequence, part: Column) -> None:
+    """Bring the stored check counts of a mart up to date after its parts ``changed``."""
+    counted = wh.exists(f"check_counts_{model}")
+    count_checks(wh, model, wh.read(model, changed) if counted else wh.read(model), part)
+
+
 def models(wh: Warehouse, domains: Sequence[str] = DOMAINS) -> dict[str, DataFrame]:
     """The published objects by name."""
     spark = wh.spark

@@ -14,6 +14,7 @@ reason.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.catalog import FILINGS_TOPIC, FORECAST_TOPIC
-from quarry.operators import alerts, gate, quality, weather_ingest
+from quarry.operators import alerts, check_counts, dedup, gate, staging, weather_ingest
 from quarry.operators.union import union_batches
 from quarry.plans import layers
 from quarry.schemas import FACT_COLUMNS, RAW_WEATHER
@@ -159,9 +160,8 @@ def weather_consumer(
             n = read_batches(spark, raw.appended).filter(F.col("batch_id") == batch_id).count()
             if n > 0 and build_mart:
                 added = read_batches(spark, raw.appended).filter(F.col("batch_id") == batch_id)
-                layers.refresh_weather(wh, raw.rows(), added.select(*[f.name for f in RAW_WEATHER.fields]))
-                report = quality.check_report(layers.models(wh, ("weather",)), None, ("weather",))
-                write_batch(report, f"{root}/check_runs", batch_id)
+                days = layers.refresh_weather(wh, raw.rows(), added.select(*[f.name for f in RAW_WEATHER.fields]))
+                write_batch(_weather_report(wh, raw, days), f"{root}/check_runs", batch_id)
             if use_gate:
                 _close_gate(wh, root, batch_id)
             return n
@@ -171,6 +171,26 @@ def weather_consumer(
     return run_available(stream, handle, f"{root}/checkpoint", "weather_consumer")
 
 
+def _weather_report(wh: Warehouse, raw: RawHourly, days: list) -> DataFrame:
+    """The weather checks after the hours of ``days`` changed; other days keep their stored counts."""
+    part = dedup.hour_part()
+    layers.count_mart_checks(wh, "fct_weather_hourly", days, part)
+    if not wh.exists("check_counts_base_hours"):
+        wh.replace("check_counts_base_hours", check_counts.partial_counts("stg_weather_hourly", staging.stg_weather_hourly(raw.base())))
+    if days:
+        # The range of hours reaches the scan, which the days themselves would not.
+        bounds = [dt.datetime.combine(d, dt.time(), dt.UTC) for d in (min(days), max(days) + dt.timedelta(days=1))]
+        near = F.col("time").between(*[int(b.timestamp()) for b in bounds])
+        hours = staging.stg_weather_hourly(raw.added().filter(near)).filter(part.isin(days))
+        layers.count_checks(wh, "stg_weather_hourly", hours, part)
+    names = ["check_counts_base_hours", "check_counts_stg_weather_hourly", "check_counts_fct_weather_hourly"]
+    return check_counts.counted_report(_counts(wh, [n for n in names if wh.exists(n)]), None, None, ("weather",))
+
+
+def _counts(wh: Warehouse, names: list[str]) -> DataFrame:
+    return union_batches([wh.read(n).select("check_name", "value", "failures") for n in names])
+
+
 # --- financials ------------------------------------------------------------
 
 
@@ -196,9 +216,15 @@ def financials_consumer(
             if n > 0:
                 raw = read_batches(spark, raw_loc).select(*FACT_COLUMNS)
                 added = read_batches(spark, raw_loc).filter(F.col("batch_id") == batch_id).select(*FACT_COLUMNS)
-                layers.refresh_stocks(wh, raw, added)
+                years = layers.refresh_stocks(wh, raw, added)
                 if accepted is not None:
-                    report = quality.check_report(layers.models(wh, ("stocks",)), accepted, ("stocks",))
+                    layers.count_mart_checks(wh, "fct_company_financials", years, dedup.fact_part())
+                    earlier = read_batches(spark, f"{root}/staged_counts", before=batch_id)
+                    staged = staging.stg_company_financials(raw if earlier is None or earlier.isEmpty() else added)
+                    write_batch(check_counts.partial_counts("stg_company_financials", staged), f"{root}/staged_counts", batch_id)
+                    counts = read_batches(spark, f"{root}/staged_counts").select("check_name", "value", "failures")
+                    counts = union_batches([counts, _counts(wh, ["check_counts_fct_company_financials"])])
+                    report = check_counts.counted_report(counts, wh.read("dim_company"), accepted, ("stocks",))
                     write_batch(report, f"{root}/check_runs", batch_id)
             if use_gate:
                 _close_gate(wh, root, batch_id)

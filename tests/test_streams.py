@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators import alerts
-from quarry.plans import streams
+from quarry.operators import alerts, quality
+from quarry.plans import layers, streams
 from quarry.schemas import TOPIC_MESSAGE
 from quarry.session import new_run_dir
 from quarry.sources.sinks import Warehouse
@@ -32,6 +32,16 @@ def _deliveries(msgs, n):
     return [ordered[i * size:(i + 1) * size] for i in range(n)]
 
 
+def report_rows(report):
+    return sorted((r["check_name"], r["domain"], r["failures"], r["status"]) for r in report.collect())
+
+
+def last_report(spark, root):
+    """The check report that the latest batch with new rows stored."""
+    runs = consumers.read_batches(spark, f"{root}/check_runs")
+    return report_rows(runs.filter(F.col("batch_id") == runs.agg(F.max("batch_id")).first()[0]))
+
+
 def test_weather_stream_restarts_and_replays_add_nothing(spark, sf001):
     msgs = spark.read.parquet(f"{sf001}/topic_messages.parquet")
     root = new_run_dir(spark, "test_weather_restart")
@@ -47,6 +57,7 @@ def test_weather_stream_restarts_and_replays_add_nothing(spark, sf001):
 
     rebuilt = dedup.fct_weather_hourly(staging.stg_weather_hourly(raw.rows()))
     assert sorted(wh.read("fct_weather_hourly").collect(), key=repr) == sorted(rebuilt.collect(), key=repr)
+    assert last_report(spark, root) == report_rows(quality.check_report(layers.models(wh, ("weather",)), None, ("weather",)))
     # Re-sending every message appends nothing.
     land(msgs, f"{root}/landing")
     run = consumers.weather_consumer(topic_stream(spark, ["forecast-hourly"], folder=f"{root}/landing"), raw, wh, root)
@@ -89,9 +100,13 @@ def test_financials_stream_in_parts_equals_full_rebuild(spark, sf001):
     msgs = spark.read.parquet(f"{sf001}/topic_messages.parquet")
     root = new_run_dir(spark, "test_fin_parts")
     wh = Warehouse(spark, root=f"{root}/wh")
+    accepted = layers.accepted_tickers(spark, sf001).filter("ticker < 'M'")
     for part in _deliveries(msgs, 3):
         land(spark.createDataFrame(part, TOPIC_MESSAGE), f"{root}/landing")
-        consumers.financials_consumer(topic_stream(spark, ["filings-flat"], folder=f"{root}/landing"), wh, root)
+        consumers.financials_consumer(topic_stream(spark, ["filings-flat"], folder=f"{root}/landing"), wh, root, accepted)
+    report = last_report(spark, root)
+    assert report == report_rows(quality.check_report(layers.models(wh, ("stocks",)), accepted, ("stocks",)))
+    assert {status for _, _, _, status in report} == {"pass", "fail"}
     one_shot = streams.financials_consumer_stream(spark, sf001)
     assert sorted(wh.read("fct_company_financials").collect(), key=repr) == sorted(one_shot.collect(), key=repr)
 
