@@ -28,12 +28,12 @@ CHECKED_TICKERS = ("stg_company_financials", "fct_company_financials")
 def partial_counts(model: str, df: DataFrame, part: Column | None = None) -> DataFrame:
     """Failures of ``model``'s checks in the rows of ``df``, for each ``part``.
 
-    Returns ``part``, ``check_name``, ``value`` and ``failures``. Rows with a
-    ``value`` count the rows of one ticker, whether accepted or not. Rows that a
+    Returns ``model``, ``part`` as text, ``check_name``, ``value`` and
+    ``failures``. Rows with a ``value`` count the rows of one ticker, whether accepted or not. Rows that a
     check compares with one another must lie in one part. Every part of ``df``
     has rows in the result.
     """
-    rows = df.withColumn("part", F.lit(None).cast("string") if part is None else part)
+    rows = df.withColumn("part", F.lit("") if part is None else F.coalesce(part.cast("string"), F.lit("")))
     counts = {f"not_null_{model}_{c}": F.count_if(F.col(c).isNull()) for c in dict(quality.NOT_NULL_CHECKS)[model]}
     if model == "fct_company_financials":
         loss = (F.col("value") < 0) & ~F.col("metric").isin(NEGATIVE_ALLOWED_METRICS)
@@ -54,10 +54,16 @@ def partial_counts(model: str, df: DataFrame, part: Column | None = None) -> Dat
     if model in CHECKED_TICKERS:
         tickers = rows.filter(F.col("ticker").isNotNull()).groupBy("part", F.col("ticker").alias("value"))
         found.append(tickers.agg(F.count(F.lit(1)).alias("failures")).withColumn("check_name", F.lit(f"accepted_values_{model}_ticker")))
-    columns = ["part", "check_name", "value", F.col("failures").cast("bigint")]
+    columns = [F.lit(model).alias("model"), "part", "check_name", "value", F.col("failures").cast("bigint")]
     return union_batches([f.select(*columns) for f in found])
 
 
+def latest_counts(counts: DataFrame, order: str) -> DataFrame:
+    """Of several counts of the same part of a model, those with the largest ``order``."""
+    newest = counts.groupBy("model", "part").agg(F.max(order).alias(order))
+    return counts.join(newest, ["model", "part", order])
+
+
 def expected_checks(domains: Sequence[str]) -> list[tuple[str, str]]:
     """Name and domain of every check of ``domains``."""
     names = [(f"not_null_{m}_{c}", "weather" if m in quality.WEATHER_MODELS else "stocks")

@@ -60,8 +60,8 @@ def fact_part() -> Column:
 
 
 def hour_part() -> Column:
-    """The part in which an hour is stored: its day."""
-    return F.to_date("observation_time")
+    """The part in which an hour is stored: the Monday of its week, as forecasts reach a week ahead."""
+    return F.trunc("observation_time", "week")
 
 
 def fct_company_financials(stg: DataFrame) -> DataFrame:

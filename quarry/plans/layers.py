@@ -6,7 +6,7 @@ and ``fct_weather_hourly`` (table), always in that dependency order. A
 publish fully rebuilds the marts from the raw table; streaming consumers use
 the ``refresh_*`` variants, which merge only the newly loaded rows into the
 existing marts with the same result. The fact marts are stored by year and the
-hourly mart by day, so a refresh rewrites only what the new rows touch. The checks read the published objects,
+hourly mart by week, so a refresh rewrites only what the new rows touch. The checks read the published objects,
 so the expensive dedup runs once per build.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.operators import check_counts, dedup, quality, staging
+from quarry.operators import dedup, quality, staging
 from quarry.plans import marts
 from quarry.sources.sinks import Warehouse
 from quarry.sources.tables import read_table
@@ -69,7 +69,7 @@ def publish_weather(wh: Warehouse, raw: DataFrame) -> list[Published]:
 
 
 def _values(part: Column, df: DataFrame) -> list:
-    """The parts that the rows of ``df`` belong to: a few years or days."""
+    """The parts that the rows of ``df`` belong to: a few years or weeks."""
     return [r[0] for r in df.select(part).distinct().collect()]
 
 
@@ -98,7 +98,7 @@ def refresh_stocks(wh: Warehouse, raw: DataFrame, new_raw: DataFrame) -> list:
 
 
 def refresh_weather(wh: Warehouse, raw: DataFrame, new_raw: DataFrame) -> list:
-    """As :func:`refresh_stocks` for the hourly mart, of which only the days with new hours are read and written.
+    """As :func:`refresh_stocks` for the hourly mart, of which only the weeks with new hours are read and written.
 
     An hour gets new rows only if it had none, or if they come from an earlier
     message than its old ones; either way they take the place of its old row.
@@ -108,23 +108,12 @@ def refresh_weather(wh: Warehouse, raw: DataFrame, new_raw: DataFrame) -> list:
         wh.replace("fct_weather_hourly", dedup.fct_weather_hourly(staging.stg_weather_hourly(raw)), dedup.hour_part())
         return _values(dedup.hour_part(), wh.read("fct_weather_hourly"))
     fresh = staging.stg_weather_hourly(new_raw)
-    days = _values(dedup.hour_part(), fresh)
-    held = wh.read("fct_weather_hourly", days)
+    weeks = _values(dedup.hour_part(), fresh)
+    held = wh.read("fct_weather_hourly", weeks)
     others = held.join(fresh.select(*dedup.WEATHER_KEYS), dedup.WEATHER_KEYS, "left_anti")
     merged = dedup.keep_first(others.unionByName(fresh), dedup.WEATHER_KEYS, dedup.weather_order())
     wh.replace_parts("fct_weather_hourly", merged, dedup.hour_part())
-    return days
-
-
-def count_checks(wh: Warehouse, model: str, rows: DataFrame, part: Column) -> None:
-    """Store the check counts of those parts of ``model`` that ``rows`` holds whole."""
-    wh.replace_parts(f"check_counts_{model}", check_counts.partial_counts(model, rows, part), F.col("part"))
-
-
-def count_mart_checks(wh: Warehouse, model: str, changed: Sequence, part: Column) -> None:
-    """Bring the stored check counts of a mart up to date after its parts ``changed``."""
-    counted = wh.exists(f"check_counts_{model}")
-    count_checks(wh, model, wh.read(model, changed) if counted else wh.read(model), part)
+    return weeks
 
 
 def models(wh: Warehouse, domains: Sequence[str] = DOMAINS) -> dict[str, DataFrame]:

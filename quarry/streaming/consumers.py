@@ -50,6 +50,12 @@ def read_batches(spark: SparkSession, location: str, before: int | None = None)
     return df
 
 
+def _is_first(spark: SparkSession, root: str, batch_id: int) -> bool:
+    """Whether no earlier batch has stored check counts."""
+    held = read_batches(spark, f"{root}/check_counts", before=batch_id)
+    return held is None or held.isEmpty()
+
+
 @dataclass
 class StreamRun:
     """What one run of a consumer did: batch ids processed and rows per batch."""
@@ -160,8 +166,10 @@ def weather_consumer(
             n = read_batches(spark, raw.appended).filter(F.col("batch_id") == batch_id).count()
             if n > 0 and build_mart:
                 added = read_batches(spark, raw.appended).filter(F.col("batch_id") == batch_id)
-                days = layers.refresh_weather(wh, raw.rows(), added.select(*[f.name for f in RAW_WEATHER.fields]))
-                write_batch(_weather_report(wh, raw, days), f"{root}/check_runs", batch_id)
+                weeks = layers.refresh_weather(wh, raw.rows(), added.select(*[f.name for f in RAW_WEATHER.fields]))
+                if weeks:
+                    counts = _weather_counts(wh, raw, weeks, first=_is_first(spark, root, batch_id))
+                    _report(spark, root, batch_id, counts, "weather")
             if use_gate:
                 _close_gate(wh, root, batch_id)
             return n
@@ -171,24 +179,29 @@ def weather_consumer(
     return run_available(stream, handle, f"{root}/checkpoint", "weather_consumer")
 
 
-def _weather_report(wh: Warehouse, raw: RawHourly, days: list) -> DataFrame:
-    """The weather checks after the hours of ``days`` changed; other days keep their stored counts."""
-    part = dedup.hour_part()
-    layers.count_mart_checks(wh, "fct_weather_hourly", days, part)
-    if not wh.exists("check_counts_base_hours"):
-        wh.replace("check_counts_base_hours", check_counts.partial_counts("stg_weather_hourly", staging.stg_weather_hourly(raw.base())))
-    if days:
-        # The range of hours reaches the scan, which the days themselves would not.
-        bounds = [dt.datetime.combine(d, dt.time(), dt.UTC) for d in (min(days), max(days) + dt.timedelta(days=1))]
-        near = F.col("time").between(*[int(b.timestamp()) for b in bounds])
-        hours = staging.stg_weather_hourly(raw.added().filter(near)).filter(part.isin(days))
-        layers.count_checks(wh, "stg_weather_hourly", hours, part)
-    names = ["check_counts_base_hours", "check_counts_stg_weather_hourly", "check_counts_fct_weather_hourly"]
-    return check_counts.counted_report(_counts(wh, [n for n in names if wh.exists(n)]), None, None, ("weather",))
+def _report(spark: SparkSession, root: str, batch_id: int, counts: list[DataFrame], domain: str,
+            dim_company: DataFrame | None = None, accepted: DataFrame | None = None) -> None:
+    """Store the check counts of the parts that a batch changed, and the report over all parts."""
+    write_batch(union_batches(counts), f"{root}/check_counts", batch_id)
+    held = read_batches(spark, f"{root}/check_counts").filter(F.col("batch_id") <= batch_id)
+    latest = check_counts.latest_counts(held, "batch_id")
+    write_batch(check_counts.counted_report(latest, dim_company, accepted, (domain,)), f"{root}/check_runs", batch_id)
 
 
-def _counts(wh: Warehouse, names: list[str]) -> DataFrame:
-    return union_batches([wh.read(n).select("check_name", "value", "failures") for n in names])
+def _weather_counts(wh: Warehouse, raw: RawHourly, weeks: list, first: bool) -> list[DataFrame]:
+    """Check counts of the hours of ``weeks``, and in the first batch those of the stored base rows."""
+    part = dedup.hour_part()
+    # The range of hours reaches the scan, which the weeks themselves would not.
+    bounds = [dt.datetime.combine(d, dt.time(), dt.UTC) for d in (min(weeks), max(weeks) + dt.timedelta(days=7))]
+    near = F.col("time").between(*[int(b.timestamp()) for b in bounds])
+    added = staging.stg_weather_hourly(raw.added().filter(near)).filter(part.isin(weeks))
+    found = [
+        check_counts.partial_counts("fct_weather_hourly", wh.read("fct_weather_hourly", weeks), part),
+        check_counts.partial_counts("stg_weather_hourly", added, part),
+    ]
+    if first:
+        found.append(check_counts.partial_counts("stg_weather_hourly", staging.stg_weather_hourly(raw.base()), F.lit("base")))
+    return found
 
 
 # --- financials ------------------------------------------------------------
@@ -218,14 +231,14 @@ def financials_consumer(
                 added = read_batches(spark, raw_loc).filter(F.col("batch_id") == batch_id).select(*FACT_COLUMNS)
                 years = layers.refresh_stocks(wh, raw, added)
                 if accepted is not None:
-                    layers.count_mart_checks(wh, "fct_company_financials", years, dedup.fact_part())
-                    earlier = read_batches(spark, f"{root}/staged_counts", before=batch_id)
-                    staged = staging.stg_company_financials(raw if earlier is None or earlier.isEmpty() else added)
-                    write_batch(check_counts.partial_counts("stg_company_financials", staged), f"{root}/staged_counts", batch_id)
-                    counts = read_batches(spark, f"{root}/staged_counts").select("check_name", "value", "failures")
-                    counts = union_batches([counts, _counts(wh, ["check_counts_fct_company_financials"])])
-                    report = check_counts.counted_report(counts, wh.read("dim_company"), accepted, ("stocks",))
-                    write_batch(report, f"{root}/check_runs", batch_id)
+                    first, part = _is_first(spark, root, batch_id), dedup.fact_part()
+                    changed = wh.read("fct_company_financials", None if first else years)
+                    staged = staging.stg_company_financials(raw if first else added)
+                    counts = [
+                        check_counts.partial_counts("fct_company_financials", changed, part),
+                        check_counts.partial_counts("stg_company_financials", staged, F.lit(f"batch {batch_id}")),
+                    ]
+                    _report(spark, root, batch_id, counts, "stocks", wh.read("dim_company"), accepted)
             if use_gate:
                 _close_gate(wh, root, batch_id)
             return n

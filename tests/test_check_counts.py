@@ -23,7 +23,7 @@ def test_counts_of_parts_add_up_to_the_full_report(spark, odd):
         "stg_weather_hourly": F.xxhash64("latitude", "imported_at") % 4, "fct_weather_hourly": F.to_date("observation_time"),
     }
     counts = union_batches([
-        check_counts.partial_counts(m, models[m], p).withColumn("part", F.col("part").cast("string")) for m, p in parts.items()
+        check_counts.partial_counts(m, models[m], p) for m, p in parts.items()
     ])
     found = check_counts.counted_report(counts, models["dim_company"], accepted, ("stocks", "weather"))
     want = quality.check_report(models, accepted)

@@ -62,7 +62,7 @@ def test_refreshed_fact_marts_equal_a_rebuild_and_touch_only_their_years(spark,
     assert rows(wh.read("dim_company")) == rows(dedup.dim_company(full))
 
 
-def test_refreshed_hourly_mart_equals_a_rebuild_and_touches_only_its_days(spark, odd):
+def test_refreshed_hourly_mart_equals_a_rebuild_and_touches_only_its_week(spark, odd):
     raw = read_table(spark, odd, "weather_hourly")
     day = F.to_date(F.timestamp_seconds("time"))
     late = F.coalesce(day == F.lit("2026-02-03").cast("date"), F.lit(False)) & (F.col("location_id") % 2 == 0)
@@ -71,5 +71,5 @@ def test_refreshed_hourly_mart_equals_a_rebuild_and_touches_only_its_days(spark,
     before = files_by_part(wh, "fct_weather_hourly")
     layers.refresh_weather(wh, raw, raw.filter(late))
     after = files_by_part(wh, "fct_weather_hourly")
-    assert {d for d in after if after[d] != before.get(d)} == {f"{PART}=2026-02-03"}
+    assert {d for d in after if after[d] != before.get(d)} == {f"{PART}=2026-02-02"}
     assert rows(wh.read("fct_weather_hourly")) == rows(dedup.fct_weather_hourly(staging.stg_weather_hourly(raw)))
