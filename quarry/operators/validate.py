@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.evaluation import with_columns_once
-from quarry.sources.documents import parse_forecasts, payload_keys, us_gaap_keys
+from quarry.sources.documents import facts_object, parse_forecasts, payload_keys, us_gaap_keys
 
 
 class RejectedDocuments(ValueError):
@@ -15,11 +15,10 @@ class RejectedDocuments(ValueError):
 
 def facts_reject_reason() -> Column:
     keys = payload_keys()
-    facts_keys = F.json_object_keys(F.get_json_object(F.col("payload"), "$.facts"))
     return (
         F.when(keys.isNull(), F.lit("corrupt"))
         .when(F.size(keys) == 0, F.lit("empty"))
-        .when(facts_keys.isNull(), F.lit("no_facts"))
+        .when(facts_object().isNull(), F.lit("no_facts"))
         .when(us_gaap_keys().isNull(), F.lit("no_us_gaap"))
     )
 
@@ -32,7 +31,7 @@ def validate_facts_payloads(docs: DataFrame) -> DataFrame:
 
 def forecast_reject_reason() -> Column:
     keys = payload_keys()
-    hourly_keys = F.json_object_keys(F.get_json_object(F.col("payload"), "$.hourly"))
+    hourly_keys = F.map_keys(F.from_json("payload", "hourly MAP<STRING, STRING>")["hourly"])
     times = F.col("doc.hourly.time")
     temps = F.col("doc.hourly.temperature_2m")
     return (

@@ -112,9 +112,9 @@ def run_model(
     return AnomalyRun(run_id, wh, psi, thr, n_total, n_anom)
 
 
-def anomaly_job(spark: SparkSession, data_dir: str, **params) -> AnomalyRun:
-    """Features from the fact mart of ``data_dir``, then :func:`run_model` in a fresh warehouse."""
-    return run_model(marts.growth_features(spark, data_dir), Warehouse(spark), **params)
+def anomaly_job(spark: SparkSession, data_dir: str, wh: Warehouse | None = None, **params) -> AnomalyRun:
+    """Features from the fact mart of ``data_dir``, then :func:`run_model` in ``wh`` or a fresh warehouse."""
+    return run_model(marts.growth_features(spark, data_dir), wh or Warehouse(spark), **params)
 
 
 def anomaly_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,10 @@ after the load when no row was written.
 Weather: documents -> validation -> hourly rows -> unseen site-hours appended
 to the raw table -> staging view, hourly mart -> weather checks; it stops
 when nothing new was appended.
+
+Every job works in the warehouse it is given, so that raw tables, marts and run
+records carry over from run to run; without one it starts a fresh warehouse.
+Producers append to a topic folder, which the streaming consumers can read.
 """
 
 from __future__ import annotations
@@ -39,17 +43,18 @@ def screen_filings(spark: SparkSession, data_dir: str, wh: Warehouse, strict: bo
 
 
 def financials_producer(
-    spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID, chunk_size: int = 1000, strict: bool = False
+    spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID, chunk_size: int = 1000, strict: bool = False,
+    wh: Warehouse | None = None, topic_folder: str | None = None,
 ) -> DataFrame:
     """Flatten accepted documents' annual facts and publish them in run-keyed chunks; the records sent."""
-    wh = Warehouse(spark)
+    wh = wh or Warehouse(spark)
     accepted = screen_filings(spark, data_dir, wh, strict)
     wh.replace("published_records", flatten.flatten_company_facts(accepted, annual_only=True))
     if not wh.exists("published_records"):
         return flatten.flatten_company_facts(accepted.limit(0), annual_only=True)
     records = wh.read("published_records")
     topics.send(topics.pack_records(records, FACT_COLUMNS, run_id, chunk_size), FILINGS_TOPIC,
-                folder=new_run_dir(spark, "topics"))
+                folder=topic_folder or new_run_dir(spark, "topics"))
     return records
 
 
@@ -73,9 +78,12 @@ def forecast_messages(records: DataFrame, run_id: str) -> DataFrame:
     return per_doc.select(F.lit(run_id).alias("key"), "doc_id", "n_records", "value")
 
 
-def weather_producer(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID, strict: bool = False) -> DataFrame:
+def weather_producer(
+    spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID, strict: bool = False,
+    wh: Warehouse | None = None, topic_folder: str | None = None,
+) -> DataFrame:
     """Publish each accepted forecast document as one message; the records sent."""
-    wh = Warehouse(spark)
+    wh = wh or Warehouse(spark)
     parsed = documents.parse_forecasts(ingest.forecast_docs(spark, data_dir))
     accepted, rejects = validate.split_valid(parsed, validate.forecast_reject_reason())
     wh.replace("rejects", rejects)
@@ -85,13 +93,13 @@ def weather_producer(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_R
     if not wh.exists("published_records"):
         return flatten.flatten_forecast(accepted.limit(0))
     records = wh.read("published_records")
-    topics.send(forecast_messages(records, run_id), FORECAST_TOPIC, folder=new_run_dir(spark, "topics"))
+    topics.send(forecast_messages(records, run_id), FORECAST_TOPIC, folder=topic_folder or new_run_dir(spark, "topics"))
     return records
 
 
-def financials_end_to_end(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def financials_end_to_end(spark: SparkSession, data_dir: str, strict: bool = False, wh: Warehouse | None = None) -> DataFrame:
     """The financials job; returns this run's stocks check report (no rows after an early stop)."""
-    wh = Warehouse(spark)
+    wh = wh or Warehouse(spark)
     accepted = screen_filings(spark, data_dir, wh, strict)
     n = wh.load("raw_company_financials", flatten.flatten_company_facts(accepted).select(*FACT_COLUMNS))
     if n == 0:
@@ -105,21 +113,27 @@ def financials_end_to_end(spark: SparkSession, data_dir: str, strict: bool = Fal
     return result.select("check_name", "failures", "status")
 
 
-def weather_end_to_end(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The weather job; returns the hourly mart over stored plus appended rows."""
-    wh = Warehouse(spark)
+def weather_end_to_end(spark: SparkSession, data_dir: str, strict: bool = False, wh: Warehouse | None = None) -> DataFrame:
+    """The weather job; returns the hourly mart over stored plus appended rows.
+
+    Hours that an earlier run appended to the same warehouse count as stored.
+    """
+    wh = wh or Warehouse(spark)
     parsed = documents.parse_forecasts(ingest.forecast_docs(spark, data_dir))
     accepted, rejects = validate.split_valid(parsed, validate.forecast_reject_reason())
     wh.replace("rejects", rejects)
     if strict and wh.exists("rejects"):
         validate.raise_if_rejected(wh.read("rejects"))
     stored = read_table_or_empty(spark, table_path(data_dir, "weather_hourly"), RAW_WEATHER)
+    if wh.exists("raw_weather_appended"):
+        stored = stored.unionByName(wh.read("raw_weather_appended"))
     batch = weather_ingest.encode_flattened(flatten.flatten_forecast(accepted))
     new = weather_ingest.unseen_rows(batch, stored).select(*[f.name for f in RAW_WEATHER.fields])
     n = wh.append("raw_weather_appended", new)
     if n == 0:
         return dedup.fct_weather_hourly(staging.stg_weather_hourly(stored))
-    layers.publish_weather(wh, stored.unionByName(wh.read("raw_weather_appended")))
+    base = read_table_or_empty(spark, table_path(data_dir, "weather_hourly"), RAW_WEATHER)
+    layers.publish_weather(wh, base.unionByName(wh.read("raw_weather_appended")))
     wh.replace("check_report", quality.check_report(layers.models(wh, ("weather",)), None, ("weather",)))
     return wh.read("fct_weather_hourly")
 

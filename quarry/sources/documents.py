@@ -3,7 +3,8 @@
 Documents land as rows of (id, request, fetch time, payload text). Parsing
 uses declared schemas. JSON functions stop reading at the end of the first
 value, so a payload counts as complete only if it is still a single value when
-set in brackets.
+set in brackets, alone and before another value. Whether a field is an object is
+told by parsing it as one, as text that looks like an object is not.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ from quarry.schemas import COMPANY_FACTS, FORECAST
 
 def one_json_value(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON value, with nothing but white space around it."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    first_of_two = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(alone & first_of_two, F.lit(False))
 
 
 def payload_keys(payload: str = "payload") -> Column:
@@ -26,8 +29,13 @@ def payload_keys(payload: str = "payload") -> Column:
     return F.when(one_json_value(F.col(payload)), F.json_object_keys(F.col(payload)))
 
 
+def facts_object(payload: str = "payload") -> Column:
+    """The object ``facts``; NULL when it is missing or anything else."""
+    return F.from_json(payload, "facts STRUCT<`us-gaap`: MAP<STRING, STRING>>")["facts"]
+
+
 def us_gaap_keys(payload: str = "payload") -> Column:
-    return F.json_object_keys(F.get_json_object(F.col(payload), "$.facts['us-gaap']"))
+    return F.map_keys(facts_object(payload)["us-gaap"])
 
 
 def read_company_facts(docs: DataFrame) -> DataFrame:

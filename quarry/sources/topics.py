@@ -16,8 +16,9 @@ from pyspark.sql import types as T
 from quarry.functions.casts import is_iso_time_text, iso_to_ts, strict_double
 from quarry.functions.evaluation import spread, with_columns_once
 from quarry.operators.ranking import global_rank
-from quarry.schemas import FACT_COLUMNS, FLAT_FACT, FORECAST_RECORD_TEXT
+from quarry.schemas import FACT_COLUMNS, FLAT_FACT, FORECAST_RECORD_TEXT, TOPIC_MESSAGE
 from quarry.sources.documents import one_json_value
+from quarry.sources.tables import path_exists
 
 STATUS_OK = "ok"
 STATUS_EMPTY = "empty"
@@ -114,7 +115,7 @@ def consume_filings(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return explode_records(decoded, FACT_COLUMNS), quarantine(decoded)
 
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
+_INT_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def _strict_long(c: Column) -> Column:
@@ -218,9 +219,9 @@ def message_status(messages: DataFrame) -> DataFrame:
 def pack_records(records: DataFrame, fields: list[str], run_id: str, chunk_size: int = 1000) -> DataFrame:
     """key, chunk, n_records, value: the records as JSON-array messages of at most ``chunk_size``.
 
-    Rows are grouped by input partition and position within it, so no record
-    moves before packing and each group holds at most ``chunk_size`` records;
-    the groups are then numbered 0..k-1 by a distributed rank.
+    Rows are grouped by input partition and position within it, so each group
+    holds at most ``chunk_size`` records, however they are spread; the groups are
+    then numbered 0..k-1 by a distributed rank.
     """
     row_id = F.monotonically_increasing_id()
     tagged = records.select(*fields).withColumn("_id", row_id)
@@ -249,12 +250,31 @@ def as_topic_rows(packed: DataFrame, topic: str) -> DataFrame:
     )
 
 
+def with_coordinates(rows: DataFrame, folder: str) -> DataFrame:
+    """Messages with the coordinates they get in a topic folder.
+
+    Each writing task is a partition, whose offsets go on after those that the
+    folder holds for the topic; the timestamp is the time of sending.
+    """
+    spark = rows.sparkSession
+    place = F.col("_id")
+    placed = rows.withColumn("_id", F.monotonically_increasing_id()).select(
+        "key", "value", "topic", F.shiftright(place, 33).cast("int").alias("partition"),
+        place.bitwiseAND(F.lit((1 << 33) - 1)).alias("offset"), F.localtimestamp().alias("timestamp"),
+    )
+    if not path_exists(spark, folder):
+        return placed
+    held = spark.read.schema(TOPIC_MESSAGE).parquet(folder).groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_next"))
+    return placed.join(held, ["topic", "partition"], "left").select(
+        "key", "value", "topic", "partition", (F.col("offset") + F.coalesce("_next", F.lit(0))).alias("offset"), "timestamp")
+
+
 def send(packed: DataFrame, topic: str, folder: str | None = None, kafka_options: dict | None = None) -> None:
-    """Send messages to a Kafka topic, or append them to a topic folder as Parquet."""
+    """Send messages to a Kafka topic, or append them to a folder that ``topic_stream`` reads as one."""
     rows = as_topic_rows(packed, topic)
     if kafka_options:
         rows.write.format("kafka").options(**kafka_options).option("topic", topic).save()
     elif folder:
-        rows.write.mode("append").parquet(f"{folder.rstrip('/')}/topic={topic}")
+        with_coordinates(rows, folder).write.mode("append").parquet(folder)
     else:
         raise ValueError("give a topic folder or Kafka options")
