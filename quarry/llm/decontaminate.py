@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.evaluation import with_columns_once
-from quarry.llm.storage import stored
+from quarry.llm.storage import free_names, stored
 from quarry.sources.tables import read_table
 
 WINDOW_WORDS = 10
@@ -130,8 +130,9 @@ def document_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_passages(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """``docs`` without the documents that hold a window of any item. Columns are unchanged."""
-    found = stored(passages(docs, items, window_words).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")),
+    """``docs`` without the documents that hold a window of any item. Columns are unchanged and may have any names."""
+    id_, hash_ = free_names(docs, "_id", "_hash")
+    found = stored(passages(docs, items, window_words).select(F.col("doc_id").alias(id_), F.col("text_hash").alias(hash_)),
                    "contaminated")
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash"))
+    same = docs["doc_id"].eqNullSafe(F.col(id_)) & (F.xxhash64(docs["text"]) == F.col(hash_))
     return docs.join(found, same, "left_anti")

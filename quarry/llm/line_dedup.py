@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.storage import stored
+from quarry.llm.storage import free_names, stored
 from quarry.sources.tables import read_table
 
 MIN_SITES = 10
@@ -69,20 +69,21 @@ def without_spread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFra
     first document, so that they remain recognisable as copies.
     Documents that lose all their lines stay with an empty text; texts that
     lose none, also null and blank ones, are unchanged. ``n_chars`` follows the
-    text. All columns and rows stay.
+    text. All columns, whatever their names, and rows stay.
     """
     lines = stored(_lines(docs), "lines")
     spread = stored(spread_lines(lines, min_sites), "spread_lines")
     is_first = (~F.col("wide") | F.col("doc_id").eqNullSafe(F.col("first.doc_id"))) & (
         F.col("text_hash") == F.col("first.text_hash")) & (F.col("at") == F.col("first.at"))
-    lost = lines.join(spread, "line_hash").where(~is_first).groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("_lost"))
-    lost = stored(lost.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"}), "lost_lines")
-    joined = docs.join(lost, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left")
-    left = F.expr("transform(array(split(text, '\n')), l -> array_join(transform("
-                  "array_except(sequence(0, size(l) - 1), _lost), i -> l[i]), '\n'))[0]")
-    cleaned = joined.withColumn("text", F.when(F.col("_lost").isNull(), F.col("text")).otherwise(left))
+    lost = lines.join(spread, "line_hash").where(~is_first).groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("places"))
+    id_, hash_, lost_ = free_names(docs, "_id", "_hash", "_lost")
+    lost = stored(lost.withColumnsRenamed({"doc_id": id_, "text_hash": hash_, "places": lost_}), "lost_lines")
+    joined = docs.join(lost, docs["doc_id"].eqNullSafe(F.col(id_)) & (F.xxhash64(docs["text"]) == F.col(hash_)), "left")
+    left = F.expr(f"transform(array(split(text, '\n')), l -> array_join(transform("
+                  f"array_except(sequence(0, size(l) - 1), {lost_}), i -> l[i]), '\n'))[0]")
+    cleaned = joined.withColumn("text", F.when(F.col(lost_).isNull(), F.col("text")).otherwise(left))
     if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(F.col("_lost").isNull(), F.col("n_chars")).otherwise(F.length("text")))
+        cleaned = cleaned.withColumn("n_chars", F.when(F.col(lost_).isNull(), F.col("n_chars")).otherwise(F.length("text")))
     return cleaned.select(*[cleaned[c] for c in docs.columns])
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import components
-from quarry.llm.storage import stored
+from quarry.llm.storage import free_names, stored
 from quarry.session import ship_package
 from quarry.sources.tables import read_table
 
@@ -137,12 +137,13 @@ def keep_first_of_class(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     """``docs`` with one document of every near-duplicate class, the one with the smallest ``doc_id``.
 
     Rows that repeat both id and text of that document are reduced to one.
-    Columns are unchanged.
+    Columns are unchanged and may have any names.
     """
     classes = stored(_classes(docs, shingle_words), "classes")
     is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
-    others = classes.where(~is_first).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash"))
+    id_, hash_ = free_names(docs, "_id", "_hash")
+    others = classes.where(~is_first).select(F.col("doc_id").alias(id_), F.col("text_hash").alias(hash_)).distinct()
+    same = docs["doc_id"].eqNullSafe(F.col(id_)) & (F.xxhash64(docs["text"]) == F.col(hash_))
     kept = docs.join(others, same, "left_anti")
     firsts = classes.where(is_first)
     repeated = firsts.groupBy("doc_id", "text_hash").count().where("count > 1")

@@ -7,6 +7,17 @@ from pyspark.sql import DataFrame
 from quarry.session import new_run_dir
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names``, each lengthened by underscores until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    found = []
+    for name in names:
+        while name in taken:
+            name += "_"
+        found.append(name)
+    return found
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table under the shared job folder and read it back.
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg import Matrices
 from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
@@ -79,6 +80,7 @@ def centred_blocks(rows: DataFrame, fit: Moments, height: int) -> BlockMatrix:
 
 def scatter(blocks: BlockMatrix) -> np.ndarray:
     """The blocks' transpose times the blocks, added up over several tasks."""
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
     splits = max(1, min(blocks.numRowBlocks, blocks.blocks.getNumPartitions()))
     product = blocks.transpose()._java_matrix_wrapper.call("multiply", blocks._java_matrix_wrapper._java_model, splits)
     return BlockMatrix(product, blocks.colsPerBlock, blocks.colsPerBlock).toLocalMatrix().toArray()
