@@ -32,12 +32,25 @@ from quarry.sources.tables import read_table
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
     |<(script|style|textarea|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)
-    |<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
+    |<title\b[^>]*>(?:[^<]|<(?!/?[a-z]))*+
+    |<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
     |<[!?/][^>]*>
     |([^<]+|<)""",
     re.S | re.I | re.X,
 )
-MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+# The same for what follows a tag whose quotes never end: there a tag ends at the next bracket.
+LOOSE_TOKEN = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+    |<(script|style|textarea|iframe)\b[^<>]*>.*?(?:</\1\s*>|\Z)
+    |<title\b[^<>]*>(?:[^<]|<(?!/?[a-z]))*+
+    |<(/?)([a-z][^\s/<>]*+)([^<>]*+)>
+    |<[!?/][^<>]*>
+    |([^<]+|<)""",
+    re.S | re.I | re.X,
+)
+OPEN_TAG = re.compile(r"<[a-z/!?]", re.I)
+MARKS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+MARK_SIGN = {"class": "", "id": "#", "role": "role="}
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
@@ -56,11 +69,36 @@ ENDED_BY = {
     "option": {"option"},
 }
 
+# Elements that a page may have in its head.
+HEAD_TAGS = frozenset("head base link meta noscript template".split())
+
 ARTICLE = re.compile(r"^(?:article|main)\b|\b(?:article|main-content|post-content|entry-content|articlebody)\b")
-OTHER_PART = re.compile(
-    r"^(?:head|nav|footer|aside|form|menu|dialog)\b|^[^ ]+ (?:.*[ _-])?(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|"
-    r"cookies?|consent|notices?|disclaimer|sidebar|menu|nav\w*|breadcrumbs?|footer|header|masthead|comments?|replies|respond|"
-    r"share|sharing|social|related|popup|modal|newsletter|subscribe|login|search)(?:[ _-]|$)"
+MAIN = re.compile(r"^main\b| role=main\b")
+OTHER_TAGS = frozenset("head nav footer aside form menu dialog".split())
+
+
+def part_names(words: str) -> re.Pattern:
+    """Matches whole class names that call an element one of ``words``.
+
+    ``site-footer`` and ``comments-list`` name a part of the page; ``with-sidebar``, ``has-comments`` or
+    ``nav-closed`` only say how the page looks.
+    """
+    boxes = (
+        "0|area|bar|block|body|box|buttons?|card|container|content|form|group|icons?|inner|items?|left|links?|list|"
+        "main|message|meta|module|overlay|panel|posts?|right|row|section|signup|slot|text|thread|title|top|unit|"
+        "widgets?|wrap|wrapper"
+    )
+    return re.compile(
+        rf"#?(?!(?:.*[_-])?(?:with|without|no|not|has|hide|show)[_-])(?:[^_-]*[_-]+)*?(?:{words})(?:[_-]+(?:{boxes}))*[_-]*"
+    )
+
+
+# Parts that surround an article, and parts that are no article wherever they are.
+FRAME_NAME = part_names("sidebar|menu|nav\\w*|breadcrumbs?|footer|search|login")
+HEADER_NAME = part_names("header|masthead|banner")
+EXTRA_NAME = part_names(
+    "ads?|advert\\w*|sponsor\\w*|promo\\w*|cookies?|consent|notices?|disclaimer|comments?|replies|respond|share|sharing|"
+    "social|related|popup|modal|newsletter|subscribe|(?:ad|cookie|consent|promo)[_-]banner"
 )
 
 # A text is template once this many pages of a host with different main texts carry it and none another in its place.
@@ -79,6 +117,15 @@ def add_pages(seen: list[int], more: list[int]) -> None:
             seen.append(page)
 
 
+def tokens(source: str) -> Iterator[re.Match]:
+    """Tags, comments and texts in order, in time linear in the length of the page."""
+    for token in TOKEN.finditer(source):
+        if token[5] == "<" and OPEN_TAG.match(source, token.start()):
+            yield from LOOSE_TOKEN.finditer(source, token.start())
+            return
+        yield token
+
+
 class Page:
     """Skeleton of one page: each node's label and parent, and the texts in page order."""
 
@@ -88,7 +135,7 @@ class Page:
         known: dict[tuple[int, str], int] = {}
         stack = [("html", 0)]
         block = 0
-        for token in TOKEN.finditer(source or ""):
+        for token in tokens(source or ""):
             text = token[5]
             if text is not None:
                 if stack[-1][1] is not None:
@@ -115,6 +162,8 @@ class Page:
                 if closed and tag not in VOID and not token[4].endswith("/"):
                     stack.append((tag, None))
                 continue
+            if stack[-1][0] == "head" and tag not in HEAD_TAGS:
+                stack.pop()
             if tag not in INLINE:
                 block += 1
             if tag in ("html", "body"):
@@ -130,8 +179,8 @@ class Page:
                 self.texts.append((stack[-1][1], block, " "))
             if tag in VOID:
                 continue
-            marks = " ".join(a or b or c for a, b, c in MARKS.findall(token[4])) if token[4] else ""
-            label = f"{tag} {re.sub(r'[0-9]+', '0', marks.lower())}".strip()
+            marks = [MARK_SIGN[kind.lower()] + name for kind, *names in MARKS.findall(token[4]) for name in "".join(names).split()]
+            label = " ".join([tag, *(re.sub(r"[0-9]+", "0", mark.lower()) for mark in marks)])
             parent = stack[-1][1]
             node = known.get((parent, label))
             if node is None:
@@ -167,30 +216,40 @@ class Page:
         return sums
 
 
-def matching(a: list, b: list) -> tuple[int, list[tuple[list, list]]]:
+def matching(a: list, b: list) -> list[tuple[list, list]]:
     """Simple tree matching: the most node pairs that keep labels, ancestry and order."""
-    if a[0] != b[0]:
-        return 0, []
-    left, right = a[4], b[4]
-    best = [[(0, [])] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i, x in enumerate(left, 1):
-        for j, y in enumerate(right, 1):
-            top = max(best[i - 1][j], best[i][j - 1], key=lambda m: m[0])
-            if x[0] == y[0]:
-                size, pairs = matching(x, y)
-                before = best[i - 1][j - 1]
-                if before[0] + size > top[0]:
-                    top = (before[0] + size, [*before[1], *pairs])
-            best[i][j] = top
-    size, pairs = best[-1][-1]
-    return size + 1, [(a, b), *pairs]
+    pairs = [(a, b)] if a[0] == b[0] else []
+    for x, y in pairs:
+        pairs += [(c, d) for c in x[4] for d in y[4] if c[0] == d[0]]
+    # For each pair, the size of its best match and the pairs of children in it, as a linked list.
+    best: dict[tuple[int, int], tuple[int, tuple | None]] = {}
+    for x, y in reversed(pairs):
+        above = [(0, None)] * (len(y[4]) + 1)
+        for c in x[4]:
+            row = [(0, None)]
+            for j, d in enumerate(y[4]):
+                top = row[j] if row[j][0] > above[j + 1][0] else above[j + 1]
+                if c[0] == d[0]:
+                    size = above[j][0] + best[id(c), id(d)][0]
+                    if size > top[0]:
+                        top = (size, (above[j][1], c, d))
+                row.append(top)
+            above = row
+        best[id(x), id(y)] = above[-1][0] + 1, above[-1][1]
+    chosen = pairs[:1]
+    for x, y in chosen:
+        link = best[id(x), id(y)][1]
+        while link:
+            link, c, d = link
+            chosen.append((c, d))
+    return chosen
 
 
 def merge(wrapper: list, other: list) -> dict[int, list]:
     """Merge the tree ``other`` into ``wrapper``; returns the wrapper's node for each of its nodes, by ``id``."""
-    place = {id(y): x for x, y in matching(wrapper, other)[1]}
-
-    def graft(node: list) -> None:
+    place = {id(y): x for x, y in matching(wrapper, other)}
+    nodes = [other]
+    for node in nodes:
         into = place[id(node)]
         if node[1]:
             into[2], into[3] = (min(into[2], node[2]), max(into[3], node[3])) if into[1] else (node[2], node[3])
@@ -203,19 +262,35 @@ def merge(wrapper: list, other: list) -> dict[int, list]:
                 place[id(child)] = [child[0], [], 0, 0, []]
                 into[4].insert(at, place[id(child)])
                 at += 1
-            graft(child)
-
-    graft(other)
+        nodes += node[4]
     return place
 
 
+def packed(wrapper: list) -> str:
+    """A tree as JSON of its nodes in a row, each with its parent's place, so that depth does not matter."""
+    nodes, rows = [(-1, wrapper)], []
+    for at, (parent, node) in enumerate(nodes):
+        rows.append([parent, *node[:4]])
+        nodes += [(at, child) for child in node[4]]
+    return json.dumps(rows)
+
+
+def unpacked(text: str) -> list:
+    nodes: list[list] = []
+    for parent, *node in json.loads(text):
+        nodes.append([*node, []])
+        if parent >= 0:
+            nodes[parent][4].append(nodes[-1])
+    return nodes[0]
+
+
 def _page_wrappers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One wrapper per host for the pages of a task; handed on early when a task has very many hosts."""
     wrappers: dict[str, list] = {}
     places: dict[tuple[str, str], tuple[list[list], list[str]]] = {}
 
     def rows() -> pd.DataFrame:
-        return pd.DataFrame({"host": list(wrappers), "wrapper": [json.dumps(w) for w in wrappers.values()]}, dtype=object)
+        return pd.DataFrame({"host": list(wrappers), "wrapper": [packed(w) for w in wrappers.values()]}, dtype=object)
 
     for batch in batches:
         for host, source in zip(batch["host"], batch["html"]):
@@ -241,10 +316,10 @@ def _page_wrappers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _merged(group: pd.DataFrame) -> pd.DataFrame:
     """The wrappers of one host as one."""
     first, *others = sorted(group["wrapper"])
-    wrapper = json.loads(first)
+    wrapper = unpacked(first)
     for other in others:
-        merge(wrapper, json.loads(other))
-    return pd.DataFrame({"host": [group["host"].iloc[0]], "wrapper": [json.dumps(wrapper)]})
+        merge(wrapper, unpacked(other))
+    return pd.DataFrame({"host": [group["host"].iloc[0]], "wrapper": [packed(wrapper)]})
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
@@ -255,20 +330,39 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     return some.groupBy("host").applyInPandas(lambda g: _merged(g), kind)
 
 
+def part_of(label: str, around: str) -> str:
+    """What the text of an element is, from its label and what it is in.
+
+    That is ``article``, ``text`` outside any article, ``other``, or ``frame`` for a part that is named like a
+    sidebar or a menu but may hold the article all the same; an article in such a part is ``framed``.
+    """
+    tag, *names = label.split(" ")
+    within = around in ("article", "framed")
+    if around == "other" or tag in OTHER_TAGS or (tag == "header" and not within):
+        return "other"
+    if re.fullmatch("h[1-6]", tag):
+        names = [name for name in names if name[0] != "#"]
+    if any(EXTRA_NAME.fullmatch(name) for name in names):
+        return "other"
+    if MAIN.search(label):
+        return "article"
+    if any(FRAME_NAME.fullmatch(name) or (HEADER_NAME.fullmatch(name) and not within) for name in names):
+        return "other" if within else "frame"
+    if ARTICLE.search(label) and not within:
+        return "framed" if around == "frame" else "article"
+    return around
+
+
 def _slots(wrapper: list) -> dict[int, str]:
-    """What each wrapper node's text is, by ``id``: ``article``, ``text`` outside any article, or ``other``."""
+    """What each wrapper node's text is, by ``id``: ``article``, ``framed``, ``text`` outside any article, or ``other``."""
     kinds: dict[int, str] = {}
     varies = False
     stack = [(wrapper, "text")]
     while stack:
         node, kind = stack.pop()
-        if kind != "other":
-            if OTHER_PART.search(node[0]) or (node[0].startswith("header") and kind != "article"):
-                kind = "other"
-            elif ARTICLE.search(node[0]):
-                kind = "article"
-        kinds[id(node)] = kind
-        varies |= kind != "other" and node[2] != node[3]
+        kind = part_of(node[0], kind)
+        kinds[id(node)] = "other" if kind == "frame" else kind
+        varies |= kinds[id(node)] != "other" and node[2] != node[3]
         stack += [(child, kind) for child in node[4]]
     stack = [(wrapper, False)]
     while stack and varies:
@@ -282,8 +376,14 @@ def _slots(wrapper: list) -> dict[int, str]:
 
 
 def article(page: Page, kinds: list[str]) -> str:
-    """The page's article, one line per block, from the kind of each of its nodes."""
-    wanted = "article" if any(kinds[n] == "article" and not t.isspace() for n, _, t in page.texts) else "text"
+    """The page's article, one line per block, from the kind of each of its nodes.
+
+    Without an article, it is the text outside the other parts, or an article in a frame if that is longer.
+    """
+    found = dict.fromkeys(("article", "framed", "text", "other"), 0)
+    for node, _, text in page.texts:
+        found[kinds[node]] += len(text.strip())
+    wanted = "article" if found["article"] else "framed" if found["framed"] > found["text"] else "text"
     blocks: dict[int, list[str]] = {}
     for node, block, text in page.texts:
         if kinds[node] == wanted:
@@ -317,11 +417,11 @@ def extract(pages: DataFrame) -> DataFrame:
                         trees.clear()
                         kinds.clear()
                     if wrapper not in trees:
-                        tree = json.loads(wrapper)
+                        tree = unpacked(wrapper)
                         trees[wrapper] = tree, _slots(tree)
                     tree, slots = trees[wrapper]
                     own, nodes = page.tree()
-                    place = {id(y): x for x, y in matching(tree, own)[1]}
+                    place = {id(y): x for x, y in matching(tree, own)}
                     alone = _slots(own)
                     kinds[key] = [slots[id(place[id(n)])] if id(n) in place else alone[id(n)] for n in nodes]
                 texts.append(article(page, kinds[key]))

@@ -6,8 +6,10 @@ rules of low support or confidence are pruned. URLs outside the curated
 prefixes are judged by the most confident rule whose tokens they all have,
 found through an index from token to rule.
 
-A URL has one token for each of six places, so it takes part in at most 64
-combinations, however often it is repeated.
+Every URL has one token for each of six places, and further ones for its deeper
+folders, the keys of its query and the rest of its host. A rule combines places
+freely but has at most one further token, so a URL takes part in at most 64
+combinations for each of its tokens, however long or often repeated it is.
 """
 
 from __future__ import annotations
@@ -40,6 +42,13 @@ filter(array(
     'file ' || nullif(regexp_extract(path, '[.]([A-Za-z0-9]+)$', 1), '')), x -> x IS NOT NULL)
 """
 
+FURTHER_TOKENS = """
+array_distinct(concat(
+    transform(slice(labels, 1, greatest(size(labels) - 4, 0)), x -> 'host ' || x),
+    transform(filter(slice(split(path, '/'), 3, greatest(size(split(path, '/')) - 3, 0)), x -> x != ''), x -> 'deeper ' || x),
+    transform(filter(split(query, '&'), x -> x != ''), x -> 'key ' || substring_index(x, '=', 1))))
+"""
+
 
 def host_of(url: Column) -> Column:
     """The part after the first ``://`` up to ``/``, ``?``, ``#`` or the end, with A-Z lower-cased; else empty."""
@@ -53,6 +62,11 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def query_of(url: Column) -> Column:
+    """The part after the first ``?`` up to ``#`` or the end; else empty."""
+    return F.coalesce(F.regexp_extract(url, r"(?s)^[^?#]*[?]([^#]*)", 1), F.lit(""))
+
+
 def curated_rule(host: Column, path: Column, rules=CURATED) -> Column:
     """The longest curated prefix that covers a URL, as ``(verdict, rule)``; else null."""
     found = F.lit(None)
@@ -63,20 +77,35 @@ def curated_rule(host: Column, path: Column, rules=CURATED) -> Column:
     return found
 
 
+def frequent_rules(items: DataFrame, min_support: float) -> DataFrame:
+    """``(tokens, verdict, confidence, support)`` of the rules that FP-growth finds from tokens to verdicts."""
+    mined = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=MIN_CONFIDENCE).fit(items)
+    to_verdict = mined.associationRules.where("consequent[0] LIKE 'verdict %'")
+    return to_verdict.where("NOT exists(antecedent, x -> x LIKE 'verdict %')").select(
+        F.array_sort("antecedent").alias("tokens"), F.substring_index(F.col("consequent")[0], " ", -1).alias("verdict"),
+        "confidence", "support",
+    )
+
+
 def mined_rules(labelled: DataFrame) -> DataFrame:
-    """Association rules from token combinations to verdicts, over ``(tokens, verdict)``.
+    """Association rules from token combinations to verdicts, over ``(tokens, further, verdict)``.
+
+    A URL is one transaction of its places and, for each further token, another
+    one with that token. Rules with a further token come from the latter alone,
+    where each URL with that token counts once, so all shares are exact.
 
     Returns ``(rule_id, tokens, verdict, confidence, support)``; no labelled
     rows give no rules.
     """
-    items = labelled.select(F.array_append("tokens", F.concat(F.lit("verdict "), "verdict")).alias("items"))
-    mined = FPGrowth(itemsCol="items", minSupport=MIN_SUPPORT, minConfidence=MIN_CONFIDENCE).fit(items)
-    to_verdict = mined.associationRules.where("consequent[0] LIKE 'verdict %'")
-    return to_verdict.where("NOT exists(antecedent, x -> x LIKE 'verdict %')").select(
-        F.xxhash64(F.array_sort("antecedent"), "consequent").alias("rule_id"),
-        F.col("antecedent").alias("tokens"),
-        F.substring_index(F.col("consequent")[0], " ", -1).alias("verdict"), "confidence", "support",
-    )
+    labelled = labelled.withColumn("items", F.array_append("tokens", F.concat(F.lit("verdict "), "verdict")))
+    rules = frequent_rules(labelled.select("items"), MIN_SUPPORT)
+    urls, further = labelled.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("further")), F.lit(0))).first()
+    if further:
+        share = urls / further
+        longer = labelled.select(F.explode("further").alias("one"), "items").select(F.array_append("items", F.col("one")).alias("items"))
+        found = frequent_rules(longer, min(MIN_SUPPORT * share, 1.0)).withColumn("support", F.col("support") / share)
+        rules = rules.unionByName(found.where("exists(tokens, x -> x RLIKE '^(host|deeper|key) ')"))
+    return rules.withColumn("rule_id", F.xxhash64("tokens", "verdict"))
 
 
 def judge(pages: DataFrame) -> DataFrame:
@@ -85,10 +114,13 @@ def judge(pages: DataFrame) -> DataFrame:
     URLs that are null, or have no ``://``, have an empty host and path. Where
     neither a prefix nor a mined rule fits, the verdict is allow.
     """
-    split = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+    split = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"),
+                         query_of(F.col("url")).alias("query"))
     split = split.withColumn("labels", F.split("host", r"\.")).withColumn("tokens", F.expr(TOKENS))
-    split = split.withColumn("curated", curated_rule(F.col("host"), F.col("path"))).drop("labels")
-    rules = stored(mined_rules(split.where("curated IS NOT NULL").select("tokens", "curated.verdict")), "url_rules")
+    split = split.withColumn("further", F.expr(FURTHER_TOKENS)).drop("labels", "query")
+    split = split.withColumn("curated", curated_rule(F.col("host"), F.col("path")))
+    rules = stored(mined_rules(split.where("curated IS NOT NULL").select("tokens", "further", "curated.verdict")), "url_rules")
+    split = split.withColumn("tokens", F.concat("tokens", "further")).drop("further")
 
     kinds = split.where("curated IS NULL").select("tokens").distinct()
     index = rules.select("rule_id", F.size("tokens").alias("needed"), "verdict", "confidence", "support",
