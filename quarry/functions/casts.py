@@ -102,3 +102,9 @@ def micros_between(later, earlier) -> Column:
 def hours_between(later, earlier) -> Column:
     """Fractional hours from ``earlier`` to ``later`` (both TIMESTAMP_NTZ)."""
     return micros_between(later, earlier) / F.lit(3.6e9)
+
+
+def minute_to_ts(c) -> Column:
+    """'YYYY-MM-DDTHH:MM' text to TIMESTAMP_NTZ; NULL for anything else, seconds included."""
+    c = _col(c)
+    return F.when(c.rlike(_MINUTE_TEXT), iso_to_ts(c))

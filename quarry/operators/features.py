@@ -23,7 +23,7 @@ def select_model_metrics(fct: DataFrame, revenue_concept: str = REVENUE_CONCEPT)
     )
 
 
-def _latest(metric: str) -> Column:
+def latest_value(metric: str) -> Column:
     """Value of the candidate of ``metric`` with the latest period end, then filing, then value."""
     is_metric = F.col("metric") == metric
     order = F.struct(
@@ -46,8 +46,8 @@ def pivot_metrics(selected: DataFrame, revenue_concept: str = REVENUE_CONCEPT) -
         F.col("ticker").isNotNull() & F.col("fiscal_year").isNotNull() & F.col("value").isNotNull()
     )
     return cands.groupBy("ticker", "fiscal_year").agg(
-        _latest(revenue_concept.lower()).alias("revenue"),
-        _latest(NET_INCOME_CONCEPT.lower()).alias("net_income"),
+        latest_value(revenue_concept.lower()).alias("revenue"),
+        latest_value(NET_INCOME_CONCEPT.lower()).alias("net_income"),
     )
 
 

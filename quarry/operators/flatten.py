@@ -11,6 +11,8 @@ are zipped into one row per hour.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -122,8 +124,8 @@ def ingest_counts(valid_docs: DataFrame) -> DataFrame:
     )
 
 
-def flatten_forecast(valid_docs: DataFrame) -> DataFrame:
-    """One row per forecast hour, repeating the location scalars and the import stamp."""
+def flatten_forecast(valid_docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per forecast hour, repeating the location scalars, the import stamp and the columns in ``keep``."""
     if "doc" not in valid_docs.columns:
         valid_docs = parse_forecasts(valid_docs)
     zipped = valid_docs.select(
@@ -131,6 +133,7 @@ def flatten_forecast(valid_docs: DataFrame) -> DataFrame:
         "location_id",
         "fetched_at",
         "doc",
+        *keep,
         F.inline(F.arrays_zip(F.col("doc.hourly.time").alias("t"), F.col("doc.hourly.temperature_2m").alias("v"))),
     )
     return zipped.select(
@@ -144,4 +147,5 @@ def flatten_forecast(valid_docs: DataFrame) -> DataFrame:
         F.col("doc.timezone").alias("timezone"),
         F.col("doc.utc_offset_seconds").alias("utc_offset_seconds"),
         F.col("fetched_at").alias("imported_at"),
+        *keep,
     )

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.catalog import CONTAMINATION, DEFAULT_AS_OF, FEATURES, N_ESTIMATORS, SEED
-from quarry.operators import iforest, reports_model
+from quarry.functions.casts import strict_date
+from quarry.operators import dedup, iforest, reports_model, staging
 from quarry.plans import marts
 from quarry.schemas import MODEL_RUNS
 from quarry.session import new_run_id
@@ -23,6 +24,9 @@ from quarry.sources.sinks import Warehouse
 
 KEYS = ["ticker", "fiscal_year"]
 
+# Date of the earlier run when two runs are compared.
+KNOWN_BY = "2025-12-31"
+
 
 @dataclass
 class AnomalyRun:
@@ -117,6 +121,32 @@ def anomaly_job(spark: SparkSession, data_dir: str, wh: Warehouse | None = None,
     return run_model(marts.growth_features(spark, data_dir), wh or Warehouse(spark), **params)
 
 
+def known_facts(raw: DataFrame, known_by: str) -> DataFrame:
+    """The raw facts that had been filed by a date; those without a real filing date are out."""
+    return raw.filter(strict_date("filed_date") <= F.lit(known_by).cast("date"))
+
+
+def compare_anomaly_runs(
+    spark: SparkSession, data_dir: str, known_by: str = KNOWN_BY, wh: Warehouse | None = None, **params
+) -> DataFrame:
+    """What the anomaly job says of each company-year with the facts known by ``known_by`` and with all facts.
+
+    Both runs go into one warehouse, whose anomalies table then has the later run.
+    """
+    wh = wh or Warehouse(spark)
+    raw = marts.raw_financials(spark, data_dir)
+    sides = []
+    for side, facts in (("earlier", known_facts(raw, known_by)), ("later", raw)):
+        fct = dedup.fct_company_financials(staging.stg_company_financials(facts))
+        run = run_model(marts.growth_features_from_fct(fct), wh, **params)
+        wh.replace(f"{side}_anomalies", run.anomalies)
+        values = {c: c for c in FEATURES} | {"anomaly_score": "score", "is_anomaly": "is_anomaly"}
+        sides.append(wh.read(f"{side}_anomalies").select(*KEYS, *[F.col(c).alias(f"{side}_{n}") for c, n in values.items()]))
+    before, after = (F.coalesce(f"{side}_is_anomaly", F.lit(False)) for side in ("earlier", "later"))
+    change = F.when(after & ~before, "raised").when(before & ~after, "cleared").otherwise("same")
+    return sides[0].join(sides[1], KEYS, "full").withColumn("change", change)
+
+
 def anomaly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly_job(spark, data_dir).anomalies
 

@@ -1,4 +1,4 @@
-"""Restated filings and gaps in the hourly series, read from a data folder.
+"""Restated filings, gaps in the hourly series and the error of forecasts, read from a data folder.
 
 The ``*_SQL`` constants state the same results by brute force (window
 functions over whole groups) for comparison in DuckDB.
@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators import history
+from quarry.operators import accuracy, history
+from quarry.plans import ingest
 from quarry.plans.marts import STG_COMPANY_FINANCIALS_SQL, raw_weather, stg_company_financials
 
 
@@ -20,6 +21,10 @@ def weather_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.weather_gaps(raw_weather(spark, data_dir))
 
 
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accuracy.forecast_accuracy(ingest.valid_forecast_docs(spark, data_dir))
+
+
 FILING_RESTATEMENTS_SQL = f"""
 WITH f AS (
   SELECT ticker, metric, period_end, fiscal_period,
@@ -62,3 +67,21 @@ SELECT location_id,
        coalesce(max(step - 1) FILTER (WHERE step > 1), 0) AS longest_gap_hours
 FROM s GROUP BY location_id
 """
+
+FORECAST_ACCURACY_SQL = f"""
+WITH h AS (
+  SELECT location_id, doc_id, imported_at, temperature_2m, try_strptime("time", '%Y-%m-%dT%H:%M') AS hour
+  FROM ({ingest.FLATTEN_FORECAST_SQL})
+  WHERE regexp_full_match("time", '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}')),
+l AS (
+  SELECT *, date_diff('day', CAST(min(hour) OVER (PARTITION BY doc_id) AS DATE), CAST(hour AS DATE)) AS lead_day
+  FROM h WHERE hour IS NOT NULL),
+s AS (
+  SELECT location_id, hour, arg_max(temperature_2m, (imported_at, doc_id, temperature_2m)) AS actual
+  FROM l WHERE lead_day = 0 AND temperature_2m IS NOT NULL GROUP BY ALL)
+SELECT location_id, lead_day, count(*) AS n_forecasts, avg(temperature_2m) AS mean_forecast_f, avg(actual) AS mean_same_day_f,
+       avg(abs(temperature_2m - actual)) AS mean_abs_error, sqrt(avg((temperature_2m - actual) ** 2)) AS rmse
+FROM l JOIN s USING (location_id, hour)
+WHERE lead_day >= 1 AND temperature_2m IS NOT NULL
+GROUP BY ALL
+"""

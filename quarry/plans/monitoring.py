@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.catalog import ALERT_COOLDOWN_MINUTES, FINANCIALS_STALE_HOURS, WEATHER_STALE_HOURS
 from quarry.functions.casts import date_to_ts, hours_between, micros_between
-from quarry.operators import alerts, dedup
+from quarry.operators import alerts, dedup, incidents
 from quarry.plans import marts
 from quarry.sources.sinks import Warehouse
 from quarry.sources.tables import read_table
@@ -28,6 +28,10 @@ def alert_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return recoveries
 
 
+def task_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return incidents.task_incidents(read_table(spark, data_dir, "task_events"), ALERT_COOLDOWN_MINUTES)
+
+
 def check_schedule(spark: SparkSession, start: str, end: str, every_minutes: int) -> DataFrame:
     """check_id, check_time: every ``every_minutes`` from ``start`` to ``end`` inclusive."""
     first = dt.datetime.fromisoformat(start)
@@ -181,6 +185,26 @@ FROM s JOIN last_sent l USING (dag_id, task_id, seg) WHERE s.is_clear
 """
 )
 
+TASK_INCIDENTS_SQL = f"""
+WITH a AS MATERIALIZED ({ALERT_COOLDOWN_SQL}),
+e AS (
+  SELECT DISTINCT event_id, dag_id, task_id, ts, status FROM task_events WHERE status IN ('failed', 'up_for_retry', 'success')),
+n AS (
+  SELECT *, count(*) FILTER (status = 'success') OVER (
+    PARTITION BY dag_id, task_id ORDER BY ts, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS successes
+  FROM e),
+i AS (
+  SELECT dag_id, task_id, successes,
+         arg_min(event_id, (ts, event_id)) FILTER (status <> 'success') AS first_event_id,
+         min(ts) FILTER (status <> 'success') AS started_at, max(ts) FILTER (status = 'success') AS recovered_at,
+         count(*) FILTER (status = 'failed') AS n_failed, count(*) FILTER (status = 'up_for_retry') AS n_retries,
+         count(*) FILTER (event_id IN (SELECT event_id FROM a WHERE action = 'send')) AS n_alerts
+  FROM n GROUP BY ALL)
+SELECT first_event_id, dag_id, task_id, started_at, recovered_at,
+       epoch_us(recovered_at - started_at) / 6e7 AS minutes_down, n_failed, n_retries, n_alerts
+FROM i WHERE first_event_id IS NOT NULL
+"""
+
 STALENESS_ALERTS_SQL = (
     f"""
 WITH RECURSIVE sched AS (

@@ -6,12 +6,14 @@ from hypothesis import strategies as st
 from pyspark.sql import Row
 
 from quarry.operators import history as ops
-from quarry.plans import history
+from quarry.plans import history, monitoring
 from tests.oracle import assert_matches
 
 CASES = [
     ("filing_restatements", history.filing_restatements, history.FILING_RESTATEMENTS_SQL),
     ("weather_gap_report", history.weather_gap_report, history.WEATHER_GAP_REPORT_SQL),
+    ("forecast_accuracy", history.forecast_accuracy, history.FORECAST_ACCURACY_SQL),
+    ("task_incidents", monitoring.task_incidents, monitoring.TASK_INCIDENTS_SQL),
 ]
 
 
