@@ -58,8 +58,12 @@ def financials_producer(
     return records
 
 
-def forecast_messages(records: DataFrame, run_id: str) -> DataFrame:
-    """One message per document: its hourly records as a JSON array (NULLs kept), keyed by the run id."""
+def forecast_messages(records: DataFrame, run_id: str | None = None) -> DataFrame:
+    """One message per document: its hourly records as a JSON array (NULLs kept), keyed by the run id.
+
+    Without a run id each document is a run of its own, named by its import time and number, and the messages
+    are in the order of these runs.
+    """
     rec = F.struct(
         "time",
         "temperature_2m",
@@ -74,25 +78,33 @@ def forecast_messages(records: DataFrame, run_id: str) -> DataFrame:
     per_doc = records.groupBy("doc_id").agg(
         F.count(F.lit(1)).cast("int").alias("n_records"),
         F.to_json(F.collect_list(rec), {"ignoreNullFields": "false"}).alias("value"),
+        F.first("imported_at").alias("imported_at"),
     )
-    return per_doc.select(F.lit(run_id).alias("key"), "doc_id", "n_records", "value")
+    if run_id is not None:
+        return per_doc.select(F.lit(run_id).alias("key"), "doc_id", "n_records", "value")
+    ordered = per_doc.repartitionByRange("imported_at", "doc_id").sortWithinPartitions("imported_at", "doc_id")
+    return ordered.select(F.format_string("replay__%s__%d", F.col("imported_at").cast("string"), "doc_id").alias("key"),
+                          "doc_id", "n_records", "value")
 
 
-def weather_producer(
-    spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID, strict: bool = False,
-    wh: Warehouse | None = None, topic_folder: str | None = None,
-) -> DataFrame:
-    """Publish each accepted forecast document as one message; the records sent."""
-    wh = wh or Warehouse(spark)
+def forecast_records(spark: SparkSession, data_dir: str, wh: Warehouse, strict: bool = False) -> DataFrame:
+    """Hourly records of the accepted forecast documents, stored as ``published_records``; the others go to ``rejects``."""
     parsed = documents.parse_forecasts(ingest.forecast_docs(spark, data_dir))
     accepted, rejects = validate.split_valid(parsed, validate.forecast_reject_reason())
     wh.replace("rejects", rejects)
     if strict and wh.exists("rejects"):
         validate.raise_if_rejected(wh.read("rejects"))
     wh.replace("published_records", flatten.flatten_forecast(accepted))
-    if not wh.exists("published_records"):
-        return flatten.flatten_forecast(accepted.limit(0))
-    records = wh.read("published_records")
+    return wh.read("published_records")
+
+
+def weather_producer(
+    spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID, strict: bool = False,
+    wh: Warehouse | None = None, topic_folder: str | None = None,
+) -> DataFrame:
+    """Publish each accepted forecast document as one message; the records sent."""
+    wh = wh or Warehouse(spark)
+    records = forecast_records(spark, data_dir, wh, strict)
     topics.send(forecast_messages(records, run_id), FORECAST_TOPIC, folder=topic_folder or new_run_dir(spark, "topics"))
     return records
 
