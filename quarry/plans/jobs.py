@@ -28,18 +28,18 @@ from quarry.sources import documents, topics
 from quarry.sources.sinks import Warehouse
 from quarry.sources.tables import read_table_or_empty, table_path
 
-def screen_filings(spark: SparkSession, data_dir: str, wh: Warehouse, strict: bool = False) -> DataFrame:
-    """Accepted filing documents; every other document is written to ``rejects`` with one reason."""
-    docs = ingest.filing_docs(spark, data_dir)
-    resolved = lookup.resolve_cik(docs, ingest.read_ticker_directory(spark, data_dir)).select("doc_id", "matched")
-    reason = F.coalesce(
-        validate.facts_reject_reason(), F.when(~F.col("matched"), F.lit("unknown_ticker"))
-    )
-    judged = docs.join(resolved, "doc_id").withColumn("reject_reason", reason)
+
+def screen_filings(
+    spark: SparkSession, data_dir: str, wh: Warehouse, strict: bool = False, docs: DataFrame | None = None
+) -> DataFrame:
+    """Accepted filing documents (of all, or of ``docs``); every other one is written to ``rejects`` with one reason."""
+    docs = ingest.filing_docs(spark, data_dir) if docs is None else docs
+    reason = F.coalesce(validate.facts_reject_reason(), F.when(F.col("cik").isNull(), F.lit("unknown_ticker")))
+    judged = lookup.with_cik(docs, ingest.read_ticker_directory(spark, data_dir)).withColumn("reject_reason", reason)
     wh.replace("rejects", judged.filter(F.col("reject_reason").isNotNull()).select("doc_id", "reject_reason"))
     if strict and wh.exists("rejects"):
         validate.raise_if_rejected(wh.read("rejects"))
-    return judged.filter(F.col("reject_reason").isNull()).drop("reject_reason", "matched")
+    return judged.filter(F.col("reject_reason").isNull()).drop("reject_reason", "cik")
 
 
 def financials_producer(
@@ -153,19 +153,19 @@ def weather_end_to_end(spark: SparkSession, data_dir: str, strict: bool = False,
 # ---------------------------------------------------------------------------
 # The same results in SQL (DuckDB dialect).
 
-_RESOLVED_FLAT = f"""
+RESOLVED_FACTS_SQL = f"""
 SELECT * FROM ({ingest.FLATTEN_COMPANY_FACTS_SQL})
 WHERE doc_id IN (SELECT doc_id FROM ({ingest.RESOLVE_CIK_SQL}) WHERE matched)
 """
 
-FINANCIALS_PRODUCER_SQL = _RESOLVED_FLAT
+FINANCIALS_PRODUCER_SQL = RESOLVED_FACTS_SQL
 
 WEATHER_PRODUCER_SQL = ingest.FLATTEN_FORECAST_SQL
 
 FINANCIALS_END_TO_END_SQL = (
     "WITH reported_facts AS (SELECT "
     + ", ".join(FACT_COLUMNS)
-    + f" FROM ({_RESOLVED_FLAT})) SELECT check_name, failures, status FROM ("
+    + f" FROM ({RESOLVED_FACTS_SQL})) SELECT check_name, failures, status FROM ("
     + layers.RUN_CHECKS_SQL
     + ") WHERE domain = 'stocks'"
 )

@@ -68,7 +68,7 @@ def publish_weather(wh: Warehouse, raw: DataFrame) -> list[Published]:
     ]
 
 
-def _values(part: Column, df: DataFrame) -> list:
+def part_values(part: Column, df: DataFrame) -> list:
     """The parts that the rows of ``df`` belong to: a few years or weeks."""
     return [r[0] for r in df.select(part).distinct().collect()]
 
@@ -84,7 +84,7 @@ def refresh_stocks(wh: Warehouse, raw: DataFrame, new_raw: DataFrame) -> list:
     """
     wh.view("stg_company_financials", staging.stg_company_financials(raw))
     fresh = dedup.fct_company_financials(staging.stg_company_financials(new_raw))
-    years = _values(dedup.fact_part(), fresh)
+    years = part_values(dedup.fact_part(), fresh)
     if wh.exists("fct_company_financials"):
         if not wh.exists("company_years"):
             wh.replace("company_years", dedup.company_years(wh.read("fct_company_financials")), F.col("year"))
@@ -106,9 +106,9 @@ def refresh_weather(wh: Warehouse, raw: DataFrame, new_raw: DataFrame) -> list:
     wh.view("stg_weather_hourly", staging.stg_weather_hourly(raw))
     if not wh.exists("fct_weather_hourly"):
         wh.replace("fct_weather_hourly", dedup.fct_weather_hourly(staging.stg_weather_hourly(raw)), dedup.hour_part())
-        return _values(dedup.hour_part(), wh.read("fct_weather_hourly"))
+        return part_values(dedup.hour_part(), wh.read("fct_weather_hourly"))
     fresh = staging.stg_weather_hourly(new_raw)
-    weeks = _values(dedup.hour_part(), fresh)
+    weeks = part_values(dedup.hour_part(), fresh)
     held = wh.read("fct_weather_hourly", weeks)
     others = held.join(fresh.select(*dedup.WEATHER_KEYS), dedup.WEATHER_KEYS, "left_anti")
     merged = dedup.keep_first(others.unionByName(fresh), dedup.WEATHER_KEYS, dedup.weather_order())
@@ -123,16 +123,16 @@ def models(wh: Warehouse, domains: Sequence[str] = DOMAINS) -> dict[str, DataFra
     if "stocks" in domains:
         out["stg_company_financials"] = spark.table("stg_company_financials")
         for t in ("fct_company_financials", "dim_company"):
-            out[t] = wh.read(t) if wh.exists(t) else _empty_like(spark, t)
+            out[t] = wh.read(t) if wh.exists(t) else empty_model(spark, t)
     if "weather" in domains:
         out["stg_weather_hourly"] = spark.table("stg_weather_hourly")
-        out["fct_weather_hourly"] = wh.read("fct_weather_hourly") if wh.exists("fct_weather_hourly") else _empty_like(
+        out["fct_weather_hourly"] = wh.read("fct_weather_hourly") if wh.exists("fct_weather_hourly") else empty_model(
             spark, "fct_weather_hourly"
         )
     return out
 
 
-def _empty_like(spark: SparkSession, table: str) -> DataFrame:
+def empty_model(spark: SparkSession, table: str) -> DataFrame:
     """An empty frame with the columns of a mart that was never written (empty input)."""
     src = {
         "fct_company_financials": "stg_company_financials",
