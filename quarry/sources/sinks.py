@@ -35,12 +35,12 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def write_counted(df: DataFrame, path: str, mode: str) -> int:
-    """Write ``df`` as Parquet at ``path`` and return the number of rows written."""
+def write_counted(df: DataFrame, path: str, mode: str, options: dict[str, str] | None = None) -> int:
+    """Write ``df`` as Parquet at ``path``, with the writer's ``options``, and return the number of rows written."""
     obs = Observation(f"rows_{new_run_id()[:8]}")
     in_parts = PART in df.columns
     rows = df.hint("rebalance", PART) if in_parts else df
-    writer = rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
+    writer = rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.options(**options or {}).mode(mode)
     if in_parts:
         writer = writer.partitionBy(PART).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
@@ -63,7 +63,8 @@ def create_table(spark: SparkSession, table: str, path: str, df: DataFrame) -> N
         spark.conf.set(tracked, before)
 
 
-def replace_table(spark: SparkSession, df: DataFrame, table: str, location: str, keep_if_empty: bool = False) -> int:
+def replace_table(spark: SparkSession, df: DataFrame, table: str, location: str, keep_if_empty: bool = False,
+                  options: dict[str, str] | None = None) -> int:
     """Replace the contents of catalog table ``table`` with ``df`` in one switch; returns the rows written.
 
     With ``keep_if_empty``, a batch without rows leaves an existing table as it is.
@@ -72,7 +73,7 @@ def replace_table(spark: SparkSession, df: DataFrame, table: str, location: str,
     exists = spark.catalog.tableExists(table)
     if keep_if_empty and exists and df.isEmpty():
         return 0
-    n = write_counted(df, version, "errorifexists")
+    n = write_counted(df, version, "errorifexists", options)
     if exists and (PART in df.columns) == (PART in spark.table(table).columns):
         spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{version}'")
         spark.catalog.refreshTable(table)
@@ -148,11 +149,14 @@ class Warehouse:
             df = df.filter(wanted | F.col(PART).isNull() if None in parts else wanted)
         return df.drop(PART)
 
-    def replace(self, table: str, df: DataFrame, part: Column | None = None) -> int:
-        """Replace a derived table with ``df``, also when that has no rows; with ``part`` it is stored in parts."""
+    def replace(self, table: str, df: DataFrame, part: Column | None = None, options: dict[str, str] | None = None) -> int:
+        """Replace a derived table with ``df``, also when that has no rows; with ``part`` it is stored in parts.
+
+        ``options`` are passed on to the Parquet writer.
+        """
         self.exists(table)
         rows = df if part is None else df.withColumn(PART, part)
-        return replace_table(self.spark, rows, self.name(table), self.location(table))
+        return replace_table(self.spark, rows, self.name(table), self.location(table), options=options)
 
     def replace_parts(self, table: str, df: DataFrame, part: Column) -> int:
         """Replace those parts of ``table`` that ``df`` has rows of and leave the others; returns the rows written.

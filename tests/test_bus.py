@@ -1,5 +1,7 @@
 import json
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,3 +104,31 @@ def test_quarantine_keeps_neighbours(spark):
     records, bad = topics.consume_filings(msgs)
     assert sorted((r["offset"], r["ticker"]) for r in records.collect()) == [(0, "AAA"), (2, "BBB")]
     assert sorted(r["offset"] for r in bad.collect()) == [1, 5]
+
+
+def row_groups(folder):
+    """Rows and uncompressed bytes of every row group of the Parquet files in ``folder``."""
+    metas = [pq.ParquetFile(f).metadata for f in Path(folder.removeprefix("file:")).rglob("*.parquet")]
+    groups = [m.row_group(i) for m in metas for i in range(m.num_row_groups)]
+    return [(g.num_rows, g.total_byte_size) for g in groups]
+
+
+def test_long_messages_lie_in_small_row_groups(spark, tmp_path):
+    # Made-up message texts of 96,000 random-looking characters.
+    text = F.concat_ws("", F.transform(F.sequence(F.lit(1), F.lit(1500)), lambda j: F.sha2(F.concat_ws("-", "id", j), 256)))
+    packed = spark.range(0, 400, 1, 1).select(F.lit("run").alias("key"), text.alias("value"))
+    topics.send(packed, "filings-flat", folder=str(tmp_path / "topic"))
+    groups = row_groups(str(tmp_path / "topic"))
+    assert sum(n for n, _ in groups) == 400 and max(size for _, size in groups) < 20e6
+
+
+def test_messages_are_numbered_without_gaps_over_uneven_partitions(spark):
+    ids = spark.range(0, 1000, 1, 10).filter("id >= 100 and id < 117 or id >= 350 and id < 801")
+    rows = ids.select(F.col("id").cast("string").alias("ticker"), F.lit(None).cast("double").alias("value"))
+    packed = topics.pack_records(rows, ["ticker", "value"], "run", chunk_size=7).collect()
+    assert sorted(r["chunk"] for r in packed) == list(range(len(packed)))
+    assert all(1 <= r["n_records"] == len(json.loads(r["value"])) <= 7 for r in packed)
+    sent = [x for r in packed for x in json.loads(r["value"])]
+    assert sorted(int(x["ticker"]) for x in sent) == [*range(100, 117), *range(350, 801)]
+    assert all(x["value"] is None for x in sent)
+    assert topics.pack_records(rows.limit(0), ["ticker", "value"], "run").count() == 0
