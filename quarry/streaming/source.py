@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.schemas import TOPIC_MESSAGE
+from quarry.sources.topics import MESSAGE_FILES
 
 
 def topic_stream(
@@ -46,6 +47,10 @@ def table_stream(spark: SparkSession, folder: str, schema: T.StructType, max_fil
     return reader.parquet(folder)
 
 
-def land(df: DataFrame, folder: str, files: int = 1) -> None:
-    """Append ``df`` to a landing folder as ``files`` Parquet files (a producer's delivery)."""
-    df.repartition(files).write.mode("append").parquet(folder)
+def land(df: DataFrame, folder: str, files: int | None = None) -> None:
+    """Append ``df`` to a landing folder (a producer's delivery), as ``files`` Parquet files or as many as its size asks for.
+
+    Large deliveries are written by many tasks, and in small row groups, so that consumers can share out each file.
+    """
+    dealt = df.hint("rebalance") if files is None else df.repartition(files)
+    dealt.write.options(**MESSAGE_FILES).mode("append").parquet(folder)

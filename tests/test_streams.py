@@ -125,3 +125,13 @@ def test_task_alert_stream_equals_batch_with_late_events(spark, request, folder,
     acts, recs = alerts.task_alerts(events)
     expected = alerts.notifications(acts, recs)
     assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_a_large_delivery_is_landed_by_many_tasks(spark, tmp_path):
+    # Made-up rows of 64 random-looking characters.
+    rows = spark.range(0, 400_000, 1, 4).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    land(rows, str(tmp_path / "landing"))
+    landed = spark.read.parquet(str(tmp_path / "landing"))
+    sizes = [r["n"] for r in landed.groupBy(F.input_file_name()).agg(F.count("*").alias("n")).collect()]
+    assert sum(sizes) == 400_000 and max(sizes) <= 200_000
+    assert landed.distinct().count() == 400_000
