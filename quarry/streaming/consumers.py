@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.catalog import FILINGS_TOPIC, FORECAST_TOPIC
+from quarry.functions.evaluation import spread_by_size
 from quarry.operators import alerts, check_counts, dedup, gate, staging, weather_ingest
 from quarry.operators.union import union_batches
 from quarry.plans import layers
@@ -30,6 +31,14 @@ from quarry.sources import topics
 from quarry.sources.sinks import Warehouse
 from quarry.sources.tables import path_exists, read_table_or_empty
 
+# Bytes of message texts that one task decodes and keeps while a batch is handled.
+TASK_TEXT = 64 << 20
+
+
+def messages_of(df: DataFrame, topic: str) -> DataFrame:
+    """The messages of ``topic`` in a batch, in shares that do not grow with the batch."""
+    return spread_by_size(df.filter(F.col("topic") == topic), "value", ["partition", "offset"], TASK_TEXT)
+
 
 def _epoch_path(location: str, batch_id: int) -> str:
     return f"{location}/batch_id={batch_id}"
@@ -219,7 +228,7 @@ def financials_consumer(
     raw_loc = f"{root}/raw_company_financials"
 
     def handle(df: DataFrame, batch_id: int) -> int:
-        decoded = topics.decode_filings(df.filter(F.col("topic") == FILINGS_TOPIC)).persist()
+        decoded = topics.decode_filings(messages_of(df, FILINGS_TOPIC)).persist()
         try:
             write_batch(topics.quarantine(decoded), f"{root}/quarantine", batch_id)
             admitted = _gated(decoded, wh, root, batch_id) if use_gate else decoded
@@ -251,7 +260,7 @@ def financials_consumer(
 def replace_mode_consumer(stream: DataFrame, wh: Warehouse, root: str, processing_date: str | None = None) -> StreamRun:
     """Each admitted message replaces the raw table; the gate is keyed by processing date."""
     def handle(df: DataFrame, batch_id: int) -> int:
-        decoded = topics.decode_filings(df.filter(F.col("topic") == FILINGS_TOPIC)).persist()
+        decoded = topics.decode_filings(messages_of(df, FILINGS_TOPIC)).persist()
         try:
             write_batch(topics.quarantine(decoded), f"{root}/quarantine", batch_id)
             day = F.lit(processing_date).cast("date") if processing_date else F.current_date()

@@ -135,3 +135,16 @@ def test_a_large_delivery_is_landed_by_many_tasks(spark, tmp_path):
     sizes = [r["n"] for r in landed.groupBy(F.input_file_name()).agg(F.count("*").alias("n")).collect()]
     assert sum(sizes) == 400_000 and max(sizes) <= 200_000
     assert landed.distinct().count() == 400_000
+
+
+@pytest.mark.parametrize("topic,decode", [("filings-flat", "decode_filings"), ("forecast-hourly", "check_forecast_messages")])
+def test_no_task_decodes_a_large_share_of_a_batch(spark, monkeypatch, topic, decode):
+    """Messages of 3 MB in one partition are dealt out before they are decoded."""
+    # Made-up messages that hold one long text each.
+    rows = spark.range(0, 300, 1, 1).select(
+        F.lit(b"run").alias("key"), F.encode(F.repeat(F.lit("x"), 10_000), "UTF-8").alias("value"), F.lit(topic).alias("topic"),
+        F.lit(0).alias("partition"), F.col("id").alias("offset"), F.localtimestamp().alias("timestamp"))
+    monkeypatch.setattr(consumers, "TASK_TEXT", 100_000)
+    decoded = getattr(consumers.topics, decode)(consumers.messages_of(rows, topic))
+    held = decoded.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in held) == 300 and max(r["count"] for r in held) <= 30
