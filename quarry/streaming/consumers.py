@@ -157,7 +157,7 @@ def weather_consumer(
     spark = stream.sparkSession
 
     def handle(df: DataFrame, batch_id: int) -> int:
-        decoded = topics.check_forecast_messages(df.filter(F.col("topic") == FORECAST_TOPIC)).persist()
+        decoded = topics.check_forecast_messages(messages_of(df, FORECAST_TOPIC)).persist()
         try:
             write_batch(topics.quarantine(decoded), f"{root}/quarantine", batch_id)
             admitted = _gated(decoded, wh, root, batch_id) if use_gate else decoded
