@@ -38,3 +38,20 @@ def test_shares_equal_a_plain_count(spark):
 def test_a_very_long_url_is_judged(spark):
     long = "http://example.com/de/" + "/".join(f"f{i}" for i in range(300)) + "/?" + "&".join(f"k{i}=1" for i in range(300))
     assert verdicts(spark, [long] * 5 + ["http://other.museum/x/y/f7/z"]) == ["block"] * 6
+
+
+def test_matching_is_shared_out_and_takes_the_best_rule(spark):
+    names = [f"name {i}" for i in range(40)]
+    rules = [([n], "allow", 0.8 + i / 1000, 0.1) for i, n in enumerate(names)] + [
+        (["tld a", n], "block", 0.82, 0.1) for n in names] + [(["tld a", "name 3", "file x"], "allow", 0.99, 0.01)]
+    kinds = [["tld a" if i % 2 else "tld b", n, *(["file x"] if i == 3 else [])] for i, n in enumerate(names)] + [["tld a", "name other"]]
+    found = url_rules.best_verdicts(
+        spark.createDataFrame([(k,) for k in kinds], "tokens array<string>"),
+        spark.createDataFrame(rules, "tokens array<string>, verdict string, confidence double, support double"))
+    expected = {}
+    for kind in kinds:
+        fit = [(c, s, len(t), v) for t, v, c, s in rules if {*t} <= {*kind}]
+        if fit:
+            expected[tuple(kind)] = max(fit)[3]
+    assert {tuple(r["tokens"]): r["mined"] for r in found.collect()} == expected
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
