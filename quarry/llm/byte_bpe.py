@@ -8,8 +8,9 @@ changes the pairs of three positions, which are updated along their paths to
 the root. A piece of n bytes therefore takes O(n log n) steps however long it
 is. Pieces of similar length are merged side by side as the rows of one array.
 
-Texts repeat most of their words, so the ids of words seen lately are kept in
-each worker, up to a fixed number.
+Texts repeat most of their pieces, so the ids of pieces seen lately are kept in
+each worker, up to a fixed number. When there are too many, those not used since
+the last time are dropped, so that rare pieces don't push out common ones.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ SPLIT = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
 
-KEPT_WORDS = 150_000
+KEPT_PIECES = 250_000
 BLOCK_CHARS = 1_000_000
 CELLS = 1 << 18
 NO_PAIR = np.int32(np.iinfo(np.int32).max)
@@ -68,7 +69,8 @@ class Codec:
         self.pair_keys = np.append(keys, np.iinfo(np.int64).max)
         self.pair_ranks = np.array([pairs[k] for k in keys.tolist()] + [NO_PAIR], dtype=np.int32)
         self.packed = [np.int32(i).tobytes() for i in range(self.base)]
-        self.words: dict[str, bytes | None] = {}
+        self.known: dict[str, bytes] = {}
+        self.older_known: dict[str, bytes] = {}
 
     def _pair_rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each neighbouring pair; ``NO_PAIR`` where it doesn't merge or ``right`` is -1."""
@@ -151,47 +153,19 @@ class Codec:
         return [np.frombuffer(packed, dtype=np.int32) for packed in self._encode_block(texts)]
 
     def _encode_block(self, texts: Sequence[str]) -> list[bytes]:
-        """A single space between two other characters always starts a new piece, so texts are cut there
-        first and the words' ids remembered. Texts with longer runs of white space take the split pattern whole.
-        """
-        words = []
-        for text in texts:
-            first, *rest = text.split(" ")
-            words.append([first, *[" " + w for w in rest]])
-        needed = set(chain.from_iterable(words))
-        self._learn(needed)
-        if not any(self.words[w] is None for w in needed):
-            return [b"".join(map(self.words.__getitem__, w)) for w in words]
-        spaced = {i: SPLIT.findall(texts[i]) for i, w in enumerate(words) if None in map(self.words.__getitem__, w)}
-        pieces = self._merge_all(chain.from_iterable(spaced.values()))
-        return [
-            b"".join(map(pieces.__getitem__, spaced[i]) if i in spaced else map(self.words.__getitem__, w))
-            for i, w in enumerate(words)
-        ]
-
-    def _merge_all(self, pieces: Iterable[str]) -> dict[str, bytes]:
-        distinct = list(set(pieces))
-        return dict(zip(distinct, self.merge([p.encode() for p in distinct])))
+        cut = list(map(SPLIT.findall, texts))
+        self._learn(set(chain.from_iterable(cut)))
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
     def _learn(self, needed: set[str]) -> None:
-        """Remember the ids of ``needed``, or None for words next to further white space."""
-        new = [w for w in needed if w not in self.words]
-        if len(self.words) + len(new) > KEPT_WORDS:
-            self.words = {w: ids for w, ids in self.words.items() if w in needed}
-        parts = {}
-        for word in new:
-            bare = word[1:] if word[:1] == " " else word
-            if bare.isalpha():
-                parts[word] = (word,)
-            elif not word:
-                self.words[word] = b""
-            elif not bare or bare[-1].isspace() or (bare is not word and bare[0].isspace()):
-                self.words[word] = None
-            else:
-                parts[word] = SPLIT.findall(word)
-        ids = self._merge_all(chain.from_iterable(parts.values()))
-        for word, cut in parts.items():
-            self.words[word] = ids[word] if len(cut) == 1 else b"".join(map(ids.__getitem__, cut))
+        """Remember the ids of the pieces ``needed``."""
+        if len(self.known) > KEPT_PIECES:
+            self.known, self.older_known = {}, self.known
+        missing = needed.difference(self.known)
+        again = missing.intersection(self.older_known)
+        self.known.update(zip(again, map(self.older_known.__getitem__, again)))
+        new = list(missing.difference(again))
+        self.known.update(zip(new, self.merge([p.encode() for p in new])))
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that ``ids`` stand for, joined in order."""

@@ -48,6 +48,20 @@ def ranks(spark):
     return byte_bpe.read_ranks(spark)
 
 
+def test_byte_bpe_merges_common_pieces_once(ranks, monkeypatch):
+    """Common pieces stay known while rare ones come and go; all ids are those of a new codec."""
+    monkeypatch.setattr(byte_bpe, "KEPT_PIECES", 5)
+    codec, merged = byte_bpe.Codec(ranks.value), []
+    merge = codec.merge
+    monkeypatch.setattr(codec, "merge", lambda pieces: merged.extend(pieces) or merge(pieces))
+    for i in range(30):
+        text = f"qzxqueonen, qzxqueonen.\n rare{i} x{i}y{i}z"
+        fresh = byte_bpe.Codec(ranks.value) if i % 10 == 0 else codec
+        assert codec.encode([text])[0].tolist() == fresh.encode([text])[0].tolist()
+        assert codec.decode(codec.encode([text])[0]).decode() == text
+    assert merged.count(b"qzxqueonen") == merged.count(b" qzxqueonen") == 1
+
+
 def test_byte_bpe_equals_the_public_encoder_and_round_trips(spark, ranks):
     import tiktoken
 
