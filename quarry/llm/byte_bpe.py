@@ -175,13 +175,13 @@ class Codec:
         return self.piece_bytes[np.arange(sizes.sum()) + np.repeat(shift, sizes)].tobytes()
 
 
-def blocks(texts: Iterable[str | None]) -> Iterator[list[str]]:
-    """``texts`` in order, as lists of about ``BLOCK_CHARS`` characters of whole texts; null counts as empty."""
+def blocks(texts: Iterable[str | None], chars: int = BLOCK_CHARS) -> Iterator[list[str]]:
+    """``texts`` in order, as lists of about ``chars`` characters of whole texts; null counts as empty."""
     block, size = [], 0
     for text in texts:
         block.append(text or "")
         size += len(block[-1])
-        if size >= BLOCK_CHARS:
+        if size >= chars:
             yield block
             block, size = [], 0
     if block:

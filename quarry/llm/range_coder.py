@@ -10,6 +10,8 @@ A block is coded on its own: the models start empty. Its ids are laid out in
 rows of equal length that are coded side by side, one column of ids at a time.
 Each row has its own coder, while all rows share and teach the same models, so
 a column costs a fixed number of array operations however many rows there are.
+Whatever picks places in an array is kept as 64-bit numbers, which numpy takes
+without converting them first.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import numpy as np
 MAX_ROWS = 16384
 IDS_PER_ROW = 256
 PAIR_SLOTS = 1 << 19
-PAIR_STEP = np.int32(40_503)  # spreads pairs of ids over the slots
+PAIR_STEP = 40_503  # spreads pairs of ids over the slots
 SURE = 8  # levels of confidence in a guess
 MIX_BITS, COUNT_BITS = 11, 20
 TOTAL_BITS = np.uint64(MIX_BITS + COUNT_BITS)
@@ -47,15 +49,16 @@ class Mixer:
         self.counts = np.zeros(vocabulary, np.int64)
         # Per pair of confidences: how often neither guess, that of order 2, or only that of order 1 was right.
         self.outcomes = np.tile(np.array([2.0, 1.0, 1.0]), (2 * SURE * SURE, 1))
-        self.last = np.zeros(rows, np.int32)
-        self.before = np.zeros(rows, np.int32)
+        self.last = np.zeros(rows, np.int64)
+        self.before = np.zeros(rows, np.int64)
         self.news: list[tuple[np.ndarray, np.ndarray]] = []
         self.columns = 0
         self._refresh()
 
     def _refresh(self) -> None:
         """Bring the order-0 shares and the weights up to what was learnt so far."""
-        for ids, outcomes in self.news:
+        if self.news:
+            ids, outcomes = map(np.concatenate, zip(*self.news))
             self.counts += np.bincount(ids, minlength=len(self.counts))
             self.outcomes += np.bincount(outcomes, minlength=self.outcomes.size).reshape(self.outcomes.shape)
         self.news = []
@@ -73,9 +76,10 @@ class Mixer:
         """Guesses and weights for the next id of every row."""
         self.slot = (self.before * PAIR_STEP + self.last) & (PAIR_SLOTS - 1)
         self.guesses = self.after_two[self.slot], self.after_one[self.last]
-        self.two, self.one = self.guesses[0] & ID_MASK, self.guesses[1] & ID_MASK
-        self.sure = self.guesses[0] >> COUNT_BITS, self.guesses[1] >> COUNT_BITS
-        self.state = (self.two == self.one) * np.int32(SURE * SURE) + self.sure[0] * np.int32(SURE) + self.sure[1]
+        two, one = (g.astype(np.int64) for g in self.guesses)
+        self.two, self.one = two & ID_MASK, one & ID_MASK
+        self.sure = two >> COUNT_BITS, one >> COUNT_BITS
+        self.state = (self.two == self.one) * (SURE * SURE) + self.sure[0] * SURE + self.sure[1]
         self.a, self.b, self.c = self.two_weight[self.state], self.one_weight[self.state], self.rest_weight[self.state]
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,20 +97,21 @@ class Mixer:
         begin, end = self.c * self.starts[self.one], self.c * self.starts[self.one + 1] + self.b
         at = np.where(at >= end, at - self.b, np.minimum(at, begin))
         if self.owners is None:
-            self.owners = np.repeat(np.arange(len(self.counts), dtype=np.int32), np.diff(self.starts))
-        return self.owners[np.minimum(at // self.c, len(self.owners) - 1)]
+            self.owners = np.repeat(np.arange(len(self.counts)), np.diff(self.starts))
+        # Both numbers are so small that the quotient of floats, cut off, is exact; whole numbers divide much slower.
+        return self.owners[np.minimum((at / self.c).astype(np.int64), len(self.owners) - 1)]
 
     def learn(self, ids: np.ndarray) -> None:
         """Teach the models the ids that followed."""
         two_right, one_right = self.two == ids, self.one == ids
-        new = ids + NEW_GUESS
+        new = ids.astype(np.int32) + NEW_GUESS
         for table, place, guess, sure, right in (
             (self.after_two, self.slot, self.guesses[0], self.sure[0], two_right),
             (self.after_one, self.last, self.guesses[1], self.sure[1], one_right),
         ):
-            trust = TRUST[right * np.int32(SURE) + sure]
+            trust = TRUST[right * SURE + sure]
             table[place] = np.where(right | (trust < 0), guess + trust, new)
-        self.news.append((ids, self.state * np.int32(3) + np.where(two_right, np.int32(1), one_right * np.int32(2))))
+        self.news.append((ids, self.state * 3 + np.where(two_right, 1, one_right * 2)))
         self.before, self.last = self.last, ids
         self.columns += 1
         if self.columns & (self.columns - 1) == 0 or self.columns % 16 == 0:
@@ -124,7 +129,7 @@ def compress(ids: np.ndarray, vocabulary: int) -> bytes:
     if not n:
         return b""
     rows, length = _layout(n)
-    padded = np.zeros(rows * length, np.int32)
+    padded = np.zeros(rows * length, np.int64)
     padded[:n] = ids
     mixer = Mixer(vocabulary, rows)
     low, width = np.zeros(rows, np.uint64), np.full(rows, ~np.uint64(0))
@@ -176,9 +181,10 @@ def expand(coded: bytes, n: int, vocabulary: int) -> np.ndarray:
     for column in out:
         mixer.predict()
         unit = width >> TOTAL_BITS
-        column[:] = mixer.find(((code - low) // unit).view(np.int64))
-        start, share = mixer.interval(column)
-        mixer.learn(column)
+        ids = mixer.find(((code - low) // unit).view(np.int64))
+        column[:] = ids
+        start, share = mixer.interval(ids)
+        mixer.learn(ids)
         low += unit * start.view(np.uint64)
         width = unit * share.view(np.uint64)
         full = np.flatnonzero(width <= WORD_MASK)

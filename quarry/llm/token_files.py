@@ -24,6 +24,7 @@ import os
 import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -46,12 +47,15 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 1
 BLOCK_IDS = 1 << 20
 BLOCKS_PER_FILE = 16
-KEPT_WORDS = 300_000
+KEPT_PIECES = 600_000
+KEPT_WORDS = 150_000
+TEXT_CHARS = 4_000_000  # encoded at once, so that more of the words are repeats
 MAGIC = b"QTOK"
 HEAD = struct.Struct("<4sIIIQQQQ")
 
 MARKS = r"[!-&(-/:-@\[-`{-~]*"  # ASCII punctuation but the apostrophe, which may belong to a word
-LATIN_WORD = re.compile(rf"({MARKS})([a-zß-öø-ÿ]*)({MARKS})")
+# One match for each line: a word of Latin letters between punctuation, or any other word as three empty groups.
+LATIN_WORDS = re.compile(rf"^(?:({MARKS}+)([a-zß-öø-ÿ]*+)({MARKS}+)|.*)$", re.M)
 LATIN_SAMPLES = ["straße", "élève.", "(word)", "#*a--", "naïve,\"", "...", "þÿ&"]
 # Byte-level vocabularies write a byte that isn't a visible Latin-1 character as one from U+0100 on, in order.
 VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -103,10 +107,11 @@ def unpack_blocks(content: bytes) -> Iterator[Block]:
 class WordEncoder:
     """Token ids by a tokenizer that never joins ids across white space.
 
-    Each block's distinct words are looked up or encoded once, and the texts
-    then put together from their ids. Words are remembered up to a fixed number
-    per worker. Words of common Latin letters and punctuation skip the slow
-    general preparation, if the tokenizer is found to lower-case and cut them.
+    The distinct words of many texts are encoded once, and the texts then put
+    together from their ids. Words of common Latin letters and punctuation skip
+    the slow general preparation, if the tokenizer is found to lower-case and
+    cut them; their pieces are remembered, as are all other words, up to a fixed
+    number per worker.
     """
 
     def __init__(self, definition: str):
@@ -115,40 +120,39 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.model = self.tokenizer.model
         self.vocabulary = self.tokenizer.get_vocab_size()
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        self.piece = lru_cache(KEPT_WORDS)(self._piece)
-        self.latin = [self._by_pieces(w) for w in LATIN_SAMPLES] == self._whole(LATIN_SAMPLES)
+        self.piece = lru_cache(KEPT_PIECES)(self._piece)
+        self.latin = self._by_pieces(LATIN_SAMPLES) == self._whole(LATIN_SAMPLES)
 
     def _piece(self, piece: str) -> bytes:
-        visible = piece.encode().decode("latin-1").translate(VISIBLE_BYTES)
-        return np.array([t.id for t in self.tokenizer.model.tokenize(visible)], np.int32).tobytes()
+        visible = piece if piece.isascii() else piece.encode().decode("latin-1").translate(VISIBLE_BYTES)
+        return array("i", [t.id for t in self.model.tokenize(visible)]).tobytes()
 
-    def _by_pieces(self, word: str) -> bytes | None:
-        """Ids of a word of Latin letters between punctuation; None for any other."""
-        cut = LATIN_WORD.fullmatch(word)
-        return None if cut is None else b"".join([self.piece(p) for p in cut.groups() if p])
+    def _by_pieces(self, words: list[str]) -> list[bytes | None]:
+        """Ids of each word of Latin letters between punctuation; None for any other."""
+        piece, cuts = self.piece, LATIN_WORDS.findall("\n".join(words).lower()) if words else []
+        return [piece(a) + piece(b) + piece(c) if a or b or c else None for a, b, c in cuts]
 
     def _whole(self, words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.int32).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return [array("i", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def _ids(self, words: list[str]) -> list[bytes]:
         """Ids of distinct ``words``."""
-        found = list(map(self.words.get, words))
-        unseen = [i for i, ids in enumerate(found) if ids is None]
-        if len(self.words) + len(unseen) > KEPT_WORDS:
+        found = self._by_pieces(words) if self.latin else [None] * len(words)
+        others = [i for i, ids in enumerate(found) if ids is None]
+        if len(self.words) + len(others) > KEPT_WORDS:
             self.older, self.words = self.words, {}
-        rest = []
-        for i in unseen:
-            ids = self.older.get(words[i])
-            if ids is None and self.latin:
-                ids = self._by_pieces(words[i].lower())
+        new = []
+        for i in others:
+            ids = self.words.get(words[i], self.older.get(words[i]))
             if ids is None:
-                rest.append(i)
+                new.append(i)
             else:
                 found[i] = self.words[words[i]] = ids
-        for i, ids in zip(rest, self._whole([words[i] for i in rest])):
+        for i, ids in zip(new, self._whole([words[i] for i in new])):
             found[i] = self.words[words[i]] = ids
         return found
 
@@ -156,7 +160,7 @@ class WordEncoder:
         """Packed 32-bit ids of whole texts."""
         cut = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
         coded = cut.flatten().dictionary_encode()
-        ids = self._ids(coded.dictionary.to_pylist())
+        ids = self._ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         starts, at = np.cumsum(sizes) - sizes, coded.indices.to_numpy()
         counts = sizes[at]
@@ -195,7 +199,7 @@ def write_token_files(docs: DataFrame, tokenizer, path: str, end_id: int = END_I
         doc_ids, documents, size = [], [], 0
         for batch in batches:
             names = (None if d is None else int(d) for d in batch["doc_id"])
-            for texts in blocks(batch["text"]):
+            for texts in blocks(batch["text"], TEXT_CHARS):
                 for ids in encoder.encode(texts):
                     doc_ids.append(next(names))
                     documents.append(ids + end)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import numpy as np
 import pytest
@@ -90,3 +91,14 @@ def test_null_and_repeated_ids_keep_their_rows(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert read_back(spark, spark.createDataFrame([], "doc_id long, text string")) == []
+
+
+def test_long_runs_of_punctuation_take_time_in_proportion():
+    """Made-up words: a run of marks that ends in a digit fits no word of letters, wherever it is cut."""
+    encoder = files.WordEncoder(open(os.path.join(os.environ["TOKENIZER_DIR"], files.VOCABULARY_FILE), encoding="utf-8").read())
+    words = ["-" * 60_000 + "5", "(word),", "ÉLÈVE!", "don't", "x2", "..."]
+    began = time.process_time()
+    found = encoder.encode([" ".join(words), "", "\n(WORD),"])
+    assert time.process_time() - began < 5
+    whole = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in (" ".join(words), "", "(word),")]
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in found] == whole
