@@ -21,12 +21,13 @@ repeated tasks leave no partial or double files.
 from __future__ import annotations
 
 import os
-import re
 import struct
 import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -47,19 +48,26 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 1
 BLOCK_IDS = 1 << 20
 BLOCKS_PER_FILE = 16
-KEPT_PIECES = 600_000
-KEPT_WORDS = 150_000
+KEPT_IDS = 3_000_000
 TEXT_CHARS = 4_000_000  # encoded at once, so that more of the words are repeats
 MAGIC = b"QTOK"
 HEAD = struct.Struct("<4sIIIQQQQ")
 
-MARKS = r"[!-&(-/:-@\[-`{-~]*"  # ASCII punctuation but the apostrophe, which may belong to a word
-# One match for each line: a word of Latin letters between punctuation, or any other word as three empty groups.
-LATIN_WORDS = re.compile(rf"^(?:({MARKS}+)([a-zß-öø-ÿ]*+)({MARKS}+)|.*)$", re.M)
-LATIN_SAMPLES = ["straße", "élève.", "(word)", "#*a--", "naïve,\"", "...", "þÿ&"]
+# The kind of each UTF-8 byte of a word: 1 in common Latin letters, 2 in ASCII punctuation but the apostrophe, which may
+# belong to a word, 0 in anything else. Of the first bytes of longer characters only 0xC3 isn't 0, so all others are noticed.
+KINDS = np.zeros(256, np.uint8)
+KINDS[[b for b in range(0x21, 0x7F) if not chr(b).isalnum() and chr(b) != "'"]] = 2
+KINDS[[*range(0x41, 0x5B), *range(0x61, 0x7B), 0xC3, *range(0x80, 0xC0)]] = 1
+KINDS[[0x97, 0xB7]] = 0  # the signs for times and divided by
+LATIN_BYTES = np.flatnonzero(KINDS).astype(np.uint8).tobytes()
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[[*range(0x41, 0x5B), *range(0x80, 0x9F)]] += 0x20
+LATIN_SAMPLES = ["Straße", "ÉLÈVE.", "(word)", "#*a--", "naïve,\"", "...", "þÿ&", "e.g.,x", "@À_Þ"]
 # Byte-level vocabularies write a byte that isn't a visible Latin-1 character as one from U+0100 on, in order.
-VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-VISIBLE_BYTES = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in VISIBLE)}
+VISIBLE = np.arange(256, dtype="<u2")
+HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+VISIBLE[HIDDEN] = range(0x100, 0x100 + len(HIDDEN))
+VISIBLE[ord("\n")] = ord("\n")  # stands between pieces
 
 
 class Block(NamedTuple):
@@ -104,14 +112,27 @@ def unpack_blocks(content: bytes) -> Iterator[Block]:
         at = end + 1
 
 
+def gather(ids: np.ndarray, sizes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the entries ``at``, one after another, and where each begins and the last one ends.
+
+    ``ids`` holds those of all entries in order, ``sizes`` how many each has.
+    """
+    counts = sizes[at]
+    stops = np.append(0, np.cumsum(counts))
+    places = np.repeat((np.cumsum(sizes) - sizes)[at] - stops[:-1], counts)
+    places += np.arange(stops[-1])
+    return ids[places], stops
+
+
 class WordEncoder:
     """Token ids by a tokenizer that never joins ids across white space.
 
     The distinct words of many texts are encoded once, and the texts then put
     together from their ids. Words of common Latin letters and punctuation skip
     the slow general preparation, if the tokenizer is found to lower-case and
-    cut them; their pieces are remembered, as are all other words, up to a fixed
-    number per worker.
+    cut them: they are put together from their runs of letters or punctuation.
+    The ids of runs and of all other words are kept for later texts, up to a
+    fixed number per worker.
     """
 
     def __init__(self, definition: str):
@@ -122,53 +143,64 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.model = self.tokenizer.model
         self.vocabulary = self.tokenizer.get_vocab_size()
-        self.words: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-        self.piece = lru_cache(KEPT_PIECES)(self._piece)
-        self.latin = self._by_pieces(LATIN_SAMPLES) == self._whole(LATIN_SAMPLES)
-
-    def _piece(self, piece: str) -> bytes:
-        visible = piece if piece.isascii() else piece.encode().decode("latin-1").translate(VISIBLE_BYTES)
-        return array("i", [t.id for t in self.model.tokenize(visible)]).tobytes()
-
-    def _by_pieces(self, words: list[str]) -> list[bytes | None]:
-        """Ids of each word of Latin letters between punctuation; None for any other."""
-        piece, cuts = self.piece, LATIN_WORDS.findall("\n".join(words).lower()) if words else []
-        return [piece(a) + piece(b) + piece(c) if a or b or c else None for a, b, c in cuts]
-
-    def _whole(self, words: list[str]) -> list[bytes]:
-        return [array("i", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    def _ids(self, words: list[str]) -> list[bytes]:
-        """Ids of distinct ``words``."""
-        found = self._by_pieces(words) if self.latin else [None] * len(words)
-        others = [i for i, ids in enumerate(found) if ids is None]
-        if len(self.words) + len(others) > KEPT_WORDS:
-            self.older, self.words = self.words, {}
-        new = []
-        for i in others:
-            ids = self.words.get(words[i], self.older.get(words[i]))
-            if ids is None:
-                new.append(i)
-            else:
-                found[i] = self.words[words[i]] = ids
-        for i, ids in zip(new, self._whole([words[i] for i in new])):
-            found[i] = self.words[words[i]] = ids
-        return found
+        self.latin = True
+        self._forget()
+        whole = [array("i", e.ids).tobytes() for e in self._whole(LATIN_SAMPLES)]
+        self.latin = self.encode(LATIN_SAMPLES) == whole
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[bytes, int] = {}
+        self.ids, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
+
+    def _whole(self, words: list[str]) -> list:
+        return self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+
+    def _pieces(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Runs of Latin words in lower case and all other words whole, in order, and the number of each word's first piece.
+
+        The last number is that of all pieces.
+        """
+        _, edges, content = words.buffers()
+        edges = np.frombuffer(edges, np.int64, len(words) + 1)
+        content = np.frombuffer(content or b"", np.uint8, edges[-1])
+        kinds = KINDS[content] if self.latin else np.zeros(len(content), np.uint8)
+        others = np.append(0, np.cumsum(kinds == 0))[edges]
+        kinds[np.repeat(np.diff(others) > 0, np.diff(edges))] = 0
+        content = np.where(kinds == 0, content, LOWER[content])
+        cut = np.zeros(len(content) + 1, bool)
+        cut[1:-1] = kinds[1:] != kinds[:-1]
+        cut[edges] = True
+        cuts = np.flatnonzero(cut)
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(content)])
+        return pieces, np.searchsorted(cuts, edges)
+
+    def _learn(self, pieces: list[bytes]) -> None:
+        """Keep the ids of distinct new ``pieces``."""
+        others = [p for p in pieces if not self.latin or p.translate(None, LATIN_BYTES)]
+        runs = [p for p in pieces if not p.translate(None, LATIN_BYTES)] if self.latin else []
+        visible = VISIBLE[np.frombuffer(b"\n".join(runs), np.uint8)].tobytes().decode("utf-16-le")
+        tokens = list(map(self.model.tokenize, visible.split("\n"))) if runs else []
+        words = [e.ids for e in self._whole([p.decode() for p in others])]
+        ids = [*map(attrgetter("id"), chain.from_iterable(tokens)), *chain.from_iterable(words)]
+        self.known.update(zip(runs + others, range(len(self.known), len(self.known) + len(pieces))))
+        self.ids = np.append(self.ids, np.array(ids, np.int32))
+        self.sizes = np.append(self.sizes, np.array([*map(len, tokens), *map(len, words)], np.int64))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed 32-bit ids of whole texts."""
         cut = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
-        coded = cut.flatten().dictionary_encode()
-        ids = self._ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        starts, at = np.cumsum(sizes) - sizes, coded.indices.to_numpy()
-        counts = sizes[at]
-        stops = np.append(0, np.cumsum(counts))
-        places = np.repeat(starts[at] - stops[:-1], counts)
-        places += np.arange(stops[-1])
-        packed = np.frombuffer(b"".join(ids), np.int32)[places].tobytes()
-        ends = (4 * stops[cut.offsets.to_numpy()]).tolist()
+        words = cut.flatten().dictionary_encode()
+        pieces, edges = self._pieces(words.dictionary)
+        pieces = pieces.dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self.ids) + len(self.sizes) > KEPT_IDS:
+            self._forget()
+        self._learn([p for p in distinct if p not in self.known])
+        numbers = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
+        ids, stops = gather(self.ids, self.sizes, numbers[pieces.indices.to_numpy()])
+        ids, stops = gather(ids, np.diff(stops[edges]), words.indices.to_numpy())
+        packed, ends = ids.tobytes(), (4 * stops[cut.offsets.to_numpy()]).tolist()
         return [packed[i:j] for i, j in zip(ends, ends[1:])]
 
 

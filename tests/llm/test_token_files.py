@@ -102,3 +102,32 @@ def test_long_runs_of_punctuation_take_time_in_proportion():
     assert time.process_time() - began < 5
     whole = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in (" ".join(words), "", "(word),")]
     assert [np.frombuffer(ids, np.int32).tolist() for ids in found] == whole
+
+
+@pytest.fixture(scope="module")
+def definition():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], files.VOCABULARY_FILE), encoding="utf-8") as f:
+        return f.read()
+
+
+def assert_encoded_as_whole_texts(encoder, texts):
+    whole = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in encoder.encode(texts)] == whole
+
+
+def test_latin_words_skip_the_general_preparation(definition, monkeypatch):
+    encoder = files.WordEncoder(definition)
+    general, prepare = [], encoder._whole
+    monkeypatch.setattr(encoder, "_whole", lambda words: general.extend(words) or prepare(words))
+    assert_encoded_as_whole_texts(encoder, ["e.g.,this and/or THAT", "(Élan)--vital Don't", "and/or 3×4 a÷b"])
+    assert sorted(general) == ["3×4", "Don't", "a÷b"]
+
+
+def test_words_of_any_characters_match_whole_texts(definition, monkeypatch):
+    """Made-up texts of characters that are prepared in different ways, with little room for known words."""
+    monkeypatch.setattr(files, "KEPT_IDS", 50)
+    encoder = files.WordEncoder(definition)
+    made = np.random.default_rng(11)
+    signs = list("aBzÀÞßÿ×÷'.,-_~!s3²µªİKſΣςж中😀\u0301\u00a0\u0085\x1c\x00\x7f \n\t")
+    for _ in range(60):
+        assert_encoded_as_whole_texts(encoder, ["".join(made.choice(signs, n)) for n in made.integers(0, 40, 20)])
